@@ -13,7 +13,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import marts, reports
+from . import schemas as S
+from .operators import extracts, marts, quality, reports, upsert
+from .plans import batch_audit
+from .runtime import new_work_dir
+from .sources import table_store
 from .sources.warehouse import Tables
 
 # The instant and look-back used by the slice reports.
@@ -167,3 +171,93 @@ def approx_session_revenue_quantiles(spark: SparkSession, tables_dir: str) -> Da
     totals = marts.sum_of_transactions_in_session(
         t.user_sessions, marts.transactions_in_usd(t.payments, t.exchange_rates))
     return reports.approx_revenue_quantiles(totals)
+
+
+# Staged extracts and checks --------------------------------------------------
+
+def cast_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.cast_sessions(_t(spark, tables_dir).session_extracts)
+
+
+def cast_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.cast_events(_t(spark, tables_dir).event_extracts)
+
+
+def tag_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return extracts.tag_project(t.session_extracts, t.event_extracts)
+
+
+def union_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.union_projects(_t(spark, tables_dir).session_extracts)
+
+
+def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.not_null_violations(t.session_extracts, t.event_extracts)
+
+
+def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.domain_violations(t.session_extracts, t.event_extracts)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.duplicate_keys(t.session_extracts, t.event_extracts)
+
+
+def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.orphan_events(t.event_extracts, t.site_pages)
+
+
+def late_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.late_extract_rows(t.session_extracts, t.event_extracts)
+
+
+def stale_session_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.stale_session_updates(t.user_sessions, t.session_extracts)
+
+
+def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refusing reasons per batch; the refused batches' staged rows are stored
+    unchanged with their reasons next to the summary."""
+    t = _t(spark, tables_dir)
+    work = new_work_dir(spark, "extract_quarantine")
+    summary = quality.extract_quarantine(t.session_extracts, t.event_extracts, t.site_pages)
+    table_store.write_table(summary, f"{work}/batches")
+    stored = table_store.read_table(spark, f"{work}/batches")
+    table_store.write_table(
+        quality.quarantined_rows(t.session_extracts, stored), f"{work}/session_rows")
+    table_store.write_table(
+        quality.quarantined_rows(t.event_extracts, stored), f"{work}/event_rows")
+    return stored.select("extract_id", "connection_id", "extracted_at", "reason", "offending_rows")
+
+
+def load_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return batch_audit.load_batch_audit(
+        t.user_sessions, t.session_extracts, t.event_extracts, t.site_pages)
+
+
+def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All valid staged session rows merged into the stored sessions; the
+    merged table is written to a new folder, never over its own input."""
+    t = _t(spark, tables_dir)
+    merged = upsert.upsert(t.user_sessions, extracts.cast_sessions(t.session_extracts),
+                           S.SESSION_KEY, S.SESSIONS.names)
+    path = f"{new_work_dir(spark, 'upsert_sessions')}/user_sessions"
+    table_store.write_user_table(merged, path)
+    return table_store.read_table(spark, path, S.SESSIONS)
+
+
+def upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    merged = upsert.upsert(t.site_events, extracts.cast_events(t.event_extracts),
+                           S.EVENT_KEY, S.EVENTS.names)
+    path = f"{new_work_dir(spark, 'upsert_events')}/site_events"
+    table_store.write_user_table(merged, path)
+    return table_store.read_table(spark, path, S.EVENTS)

@@ -17,7 +17,11 @@ def test_job_matches_sql(spark, mid_dir, name):
 
 
 @pytest.mark.parametrize("name", ["session_analytics", "session_mart_full",
-                                  "user_sessions_with_events_count", "session_overlaps"])
+                                  "user_sessions_with_events_count", "session_overlaps",
+                                  "cast_sessions", "cast_events", "domain_violations",
+                                  "not_null_violations", "duplicate_keys", "orphan_events",
+                                  "late_extract_rows", "stale_session_updates",
+                                  "upsert_sessions", "upsert_events", "tag_project"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, odd_dir, reference_sql(name))
