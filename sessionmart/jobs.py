@@ -17,7 +17,7 @@ from . import schemas as S
 from .operators import extracts, marts, quality, reports, upsert
 from .plans import batch_audit
 from .runtime import new_work_dir
-from .sources import table_store
+from .sources import catalog, csv_stage, table_store
 from .sources.warehouse import Tables
 
 # The instant and look-back used by the slice reports.
@@ -261,3 +261,66 @@ def upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'upsert_events')}/site_events"
     table_store.write_user_table(merged, path)
     return table_store.read_table(spark, path, S.EVENTS)
+
+
+# Staging, raw and typed tables ---------------------------------------------
+
+def csv_stage_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every batch of both extract tables as CSV file groups and report
+    the rows each written group holds, read back from the files."""
+    t = _t(spark, tables_dir)
+    root = f"{new_work_dir(spark, 'csv_stage')}/staged"
+    csv_stage.stage_batches(t.session_extracts, root, "sessions")
+    csv_stage.stage_batches(t.event_extracts, root, "events")
+    return csv_stage.staged_groups(spark, root)
+
+
+def csv_stage_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged session files read back, one row per staged line, as text."""
+    t = _t(spark, tables_dir)
+    root = f"{new_work_dir(spark, 'csv_stage')}/staged"
+    csv_stage.stage_batches(t.session_extracts, root, "sessions")
+    return csv_stage.read_staged(spark, root, "sessions").select(
+        "project", "extract_id", "line_no", *S.SESSION_FIELDS)
+
+
+def raw_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw sessions table after every staged batch was loaded in order,
+    each load replacing only its own project's partition."""
+    t = _t(spark, tables_dir)
+    path = f"{new_work_dir(spark, 'raw_tables')}/user_sessions_raw"
+    typed = extracts.cast_sessions(t.session_extracts)
+    latest = table_store.latest_batch_per_project(typed, t.session_extracts)
+    table_store.load_raw_batch(latest.drop("extracted_at"), path)
+    return table_store.read_table(spark, path).select(
+        *S.SESSIONS.names, "extract_id", "line_no")
+
+
+def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the typed source and warehouse tables in a new database, load
+    the given warehouse tables into them, and list each table with its key,
+    column count and row count."""
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    database = f"sessionmart_{uuid.uuid4().hex[:8]}"
+    root = new_work_dir(spark, "typed_tables")
+    catalog.create_typed_tables(spark, database, root)
+    t = _t(spark, tables_dir)
+    loads = {
+        "user_sessions": t.user_sessions, "events": t.site_events, "pages": t.site_pages,
+        "transactions": t.payments, "exchange_rates": t.exchange_rates,
+    }
+    for name, df in loads.items():
+        columns = spark.table(f"{database}.{name}").columns
+        df.select(*columns).write.insertInto(f"{database}.{name}")
+    parts = []
+    for name, (schema, key) in {**S.SOURCE_TABLES, **S.WAREHOUSE_TABLES}.items():
+        parts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("primary_key"),
+            F.lit(len(schema.fields)).alias("columns"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

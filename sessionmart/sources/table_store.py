@@ -60,3 +60,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     must not be read from ``path`` itself."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def latest_batch_per_project(typed_sessions: DataFrame, session_extracts: DataFrame) -> DataFrame:
+    """Typed rows of each project's latest staged batch time (every batch with
+    that ``extracted_at``), as a sequence of per-project replacements leaves
+    the raw table: each load replaces its project's rows only."""
+    from ..operators.extracts import project_tag
+
+    latest = session_extracts.groupBy(project_tag().alias("project")).agg(
+        F.max("extracted_at").alias("extracted_at"))
+    return typed_sessions.join(latest, ["project", "extracted_at"])
+
+
+def load_raw_batch(batch: DataFrame, path: str) -> None:
+    """Replace the raw rows of the projects present in ``batch``; other
+    projects keep their own latest batch."""
+    replace_partitions(batch, path, ["project"])
