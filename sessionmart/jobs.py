@@ -14,10 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas as S
-from .operators import extracts, marts, quality, reports, upsert
+from .operators import extracts, marts, quality, reports, upsert, weather
 from .plans import batch_audit
 from .runtime import new_work_dir
-from .sources import catalog, csv_stage, table_store
+from .sources import catalog, csv_stage, readings_store, table_store
 from .sources.warehouse import Tables
 
 # The instant and look-back used by the slice reports.
@@ -324,3 +324,86 @@ def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Weather ---------------------------------------------------------------------
+
+# The day used by the single-day weather queries, and the instant after which
+# readings of that day count as late arrivals.
+HISTORY_DAY = "2026_03_15"
+READ_DAY = "2026_03_20"
+
+
+def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.rejected_payloads(_t(spark, tables_dir).weather_payloads)
+
+
+def parse_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.parse_weather(_t(spark, tables_dir).weather_payloads)
+
+
+def primary_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.primary_condition(_t(spark, tables_dir).weather_payloads)
+
+
+def epoch_to_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.epoch_to_datetime_of(_t(spark, tables_dir).weather_payloads, "UTC")
+
+
+def day_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.day_stamp_of(_t(spark, tables_dir).weather_payloads)
+
+
+def temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.temperature_readings(_t(spark, tables_dir).weather_payloads)
+
+
+def wind_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.wind_readings(_t(spark, tables_dir).weather_payloads)
+
+
+def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_daily_summary(_t(spark, tables_dir).weather_payloads)
+
+
+def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A day's temperature history (fetched before the next midnight) with the
+    readings of that day that arrived later appended, duplicates kept."""
+    from datetime import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    obs = weather.observations(_t(spark, tables_dir).weather_payloads)
+    cut = (_dt.strptime(HISTORY_DAY, "%Y_%m_%d") + timedelta(days=1)).isoformat(sep=" ")
+    cutoff = F.lit(cut).cast("timestamp_ntz")
+    stored = weather.as_stored(
+        weather.temperature_series(obs.where(F.col("fetched_at") < cutoff)),
+        weather.TEMPERATURE_COLUMNS).where(F.col("day") == HISTORY_DAY)
+    late = weather.as_stored(
+        weather.temperature_series(obs.where(F.col("fetched_at") >= cutoff)),
+        weather.TEMPERATURE_COLUMNS).where(F.col("day") == HISTORY_DAY)
+    return weather.append_readings(stored, late).drop("day")
+
+
+def _sink_readings(spark: SparkSession, tables_dir: str) -> str:
+    obs = weather.observations(_t(spark, tables_dir).weather_payloads)
+    root = f"{new_work_dir(spark, 'weather_series')}/series"
+    readings_store.append_series(
+        weather.as_stored(weather.temperature_series(obs), weather.TEMPERATURE_COLUMNS),
+        root, "temperature")
+    readings_store.append_series(
+        weather.as_stored(weather.wind_series(obs), weather.WIND_COLUMNS), root, "wind")
+    return root
+
+
+def daily_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store both series partitioned by location and day; return the stored
+    temperature dataset."""
+    root = _sink_readings(spark, tables_dir)
+    return readings_store.read_series(spark, root, "temperature")
+
+
+def parquet_read_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored day of the temperature series (empty when nothing is stored)."""
+    root = _sink_readings(spark, tables_dir)
+    return readings_store.read_day(spark, root, "temperature", READ_DAY)
