@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas as S
 from .operators import extracts, marts, quality, reports, upsert, weather
-from .plans import batch_audit
+from .plans import batch_audit, refresh
 from .runtime import new_work_dir
 from .sources import catalog, csv_stage, readings_store, table_store
 from .sources.warehouse import Tables
+from .streaming import session_load, weather_load
 
 # The instant and look-back used by the slice reports.
 SLICE_AS_OF = datetime(2026, 3, 28, 0, 0, 0)
@@ -228,8 +229,7 @@ def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     work = new_work_dir(spark, "extract_quarantine")
     summary = quality.extract_quarantine(t.session_extracts, t.event_extracts, t.site_pages)
-    table_store.write_table(summary, f"{work}/batches")
-    stored = table_store.read_table(spark, f"{work}/batches")
+    stored = table_store.store(summary, f"{work}/batches")
     table_store.write_table(
         quality.quarantined_rows(t.session_extracts, stored), f"{work}/session_rows")
     table_store.write_table(
@@ -407,3 +407,65 @@ def parquet_read_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stored day of the temperature series (empty when nothing is stored)."""
     root = _sink_readings(spark, tables_dir)
     return readings_store.read_day(spark, root, "temperature", READ_DAY)
+
+
+# Streaming loads -------------------------------------------------------------
+
+SESSION_EXTRACTS_GLOB = "session_extracts.parquet"
+EVENT_EXTRACTS_GLOB = "event_extracts.parquet"
+WEATHER_PAYLOADS_GLOB = "weather_payloads.parquet"
+
+# Completed loads of this process, by tables folder: the four load queries
+# report different tables of the same run, so the run happens once.
+_session_loads: dict[tuple[str, str], session_load.Warehouse] = {}
+
+
+def _session_load(spark: SparkSession, tables_dir: str) -> session_load.Warehouse:
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _session_loads:
+        t = _t(spark, tables_dir)
+        _session_loads[key] = session_load.run_session_load(
+            spark, tables_dir, new_work_dir(spark, "session_load"),
+            sessions=t.user_sessions, events=t.site_events, pages=t.site_pages,
+            payments=t.payments, rates=t.exchange_rates,
+            session_glob=SESSION_EXTRACTS_GLOB, event_glob=EVENT_EXTRACTS_GLOB)
+    return _session_loads[key]
+
+
+def incremental_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every staged batch into the warehouse; the final sessions table."""
+    return session_load.final_sessions(spark, _session_load(spark, tables_dir))
+
+
+def incremental_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final events table the same load leaves behind."""
+    return session_load.final_events(spark, _session_load(spark, tables_dir))
+
+
+def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-session event counts as stored after the load's last batch."""
+    return session_load.final_mart(
+        spark, _session_load(spark, tables_dir), "user_sessions_with_events_count")
+
+
+def streaming_session_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue mart as stored after the load's last batch."""
+    return session_load.final_mart(spark, _session_load(spark, tables_dir), "session_analytics")
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and store all six marts from the given tables; the stored
+    revenue mart."""
+    t = _t(spark, tables_dir)
+    return refresh.refresh_marts(
+        spark, t.user_sessions, t.site_events, t.payments, t.exchange_rates,
+        f"{new_work_dir(spark, 'marts')}/marts")
+
+
+def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every landed response into the series store; the stored
+    temperature series."""
+    work = new_work_dir(spark, "weather_load")
+    weather_load.run_weather_load(
+        spark, tables_dir, f"{work}/series", f"{work}/checkpoint", glob=WEATHER_PAYLOADS_GLOB)
+    return weather_load.stored_series(spark, f"{work}/series", "temperature")

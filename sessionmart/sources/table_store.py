@@ -32,7 +32,7 @@ def user_bucket(buckets: int = DEFAULT_USER_BUCKETS, column: str = "user_id") ->
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -77,3 +77,11 @@ def load_raw_batch(batch: DataFrame, path: str) -> None:
     """Replace the raw rows of the projects present in ``batch``; other
     projects keep their own latest batch."""
     replace_partitions(batch, path, ["project"])
+
+
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the stored copy, read
+    with the written schema so that an empty result reads back too.  Later
+    steps read the stored copy, which also cuts the lineage."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
