@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 USER_BUCKET = "user_bucket"
-# Hash buckets per project: enough to keep each partition's rewrite small at
-# scale, few enough to keep the file count per project moderate.
-DEFAULT_USER_BUCKETS = 64
+# Hash buckets per project.  Each bucket is one partition folder and the unit
+# an upsert rewrites, so size it to the table: about one bucket per few
+# hundred MB of a project's rows (thousands on a large cluster).
+DEFAULT_USER_BUCKETS = 16
 
 
 def user_bucket(buckets: int = DEFAULT_USER_BUCKETS, column: str = "user_id") -> Column:
@@ -38,10 +39,18 @@ def write_table(
     writer.parquet(path)
 
 
+def clustered_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one output partition gathered in one task, so each partition
+    folder gets one file instead of one per input task."""
+    return df.repartition(*[F.col(c) for c in partition_by])
+
+
 def write_user_table(df: DataFrame, path: str, buckets: int = DEFAULT_USER_BUCKETS) -> None:
     """Write a table keyed by (project, user_id, ...) partitioned by project
     and user bucket, replacing whatever was at ``path``."""
-    write_table(df.withColumn(USER_BUCKET, user_bucket(buckets)), path, ["project", USER_BUCKET])
+    parts = ["project", USER_BUCKET]
+    write_table(clustered_for_write(df.withColumn(USER_BUCKET, user_bucket(buckets)), parts),
+                path, parts)
 
 
 def read_table(
@@ -58,7 +67,8 @@ def read_table(
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay.  ``df``
     must not be read from ``path`` itself."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(df, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -157,7 +157,9 @@ def apply_upsert(
         current = read_stored(spark, wh, name).where(part.isin(touched))
         merged = merge_versioned(current, incoming, key, columns)
         table_store.write_table(
-            merged.withColumn(table_store.USER_BUCKET, table_store.user_bucket(buckets)),
+            table_store.clustered_for_write(
+                merged.withColumn(table_store.USER_BUCKET, table_store.user_bucket(buckets)),
+                PARTITIONS),
             staging, PARTITIONS)
     staged = spark.read.schema(stored_schema(name)).parquet(staging)
     table_store.replace_partitions(staged, wh.table(name), PARTITIONS)

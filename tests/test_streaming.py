@@ -88,7 +88,7 @@ def test_session_load_restart_and_replay(spark, small_dir):
     # Replaying a micro-batch (as after a failure before its commit) changes nothing.
     t = Tables(spark, small_dir)
     handler = session_load.make_batch_handler(
-        spark, wh, t.site_pages, t.payments, t.exchange_rates, 64, 3600)
+        spark, wh, t.site_pages, t.payments, t.exchange_rates, 16, 3600)
     lines = session_load.extracts.entity_lines(t.session_extracts, t.event_extracts)
     handler(lines, 10_000)
     handler(lines, 10_000)
