@@ -469,3 +469,12 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     weather_load.run_weather_load(
         spark, tables_dir, f"{work}/series", f"{work}/checkpoint", glob=WEATHER_PAYLOADS_GLOB)
     return weather_load.stored_series(spark, f"{work}/series", "temperature")
+
+
+def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.event_name_variants(_t(spark, tables_dir).site_events)
+
+
+def currency_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.currency_text_variants(t.payments, t.exchange_rates)

@@ -126,3 +126,41 @@ def approx_revenue_quantiles(totals: DataFrame, accuracy: int = 10000) -> DataFr
         "project", "sessions",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def event_name_variants(events: DataFrame) -> DataFrame:
+    """Event names that are spelled several ways, differing only in case or
+    surrounding spaces ('Page_View', 'page_view', 'click '): per normalized
+    name, its spellings and its number of events.  The set of
+    spellings is collected map-side, so a very common name costs no more
+    than its number of spellings."""
+    normalized = F.lower(F.trim(F.col("event_name")))
+    return (
+        events.groupBy(normalized.alias("normalized_name"))
+        .agg(F.array_sort(F.collect_set("event_name")).alias("spellings"),
+             F.count(F.lit(1)).alias("events"))
+        .where(F.size("spellings") > 1)
+    )
+
+
+def currency_text_variants(payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Currency texts of unconverted payments ('usd', 'EUR '), with how many
+    of their payments (and what amount) would convert if the text were
+    upper-cased and trimmed -- the revenue lost to spelling alone."""
+    unconverted = unconverted_transactions(payments, rates).withColumn(
+        "normalized_currency", F.upper(F.trim(F.col("currency"))))
+    r = rates.where(F.col("currency_to") == F.lit("USD")).select(
+        F.col("currency_from").alias("_cur"), F.col("currency_date").alias("_day"),
+        F.lit(True).alias("_rate"))
+    cond = (F.col("normalized_currency") == F.col("_cur")) & (
+        calendar_date("created_at") == F.col("_day"))
+    return (
+        unconverted.join(r, cond, "left")
+        .groupBy("currency", "normalized_currency")
+        .agg(F.count(F.lit(1)).alias("payments"),
+             F.sum("amount").cast("decimal(28,4)").alias("amount"),
+             F.count_if(F.col("_rate").isNotNull()).alias("recoverable_payments"),
+             F.sum(F.when(F.col("_rate").isNotNull(), F.col("amount"))).cast("decimal(28,4)")
+             .alias("recoverable_amount"))
+        .where(F.col("currency") != F.col("normalized_currency"))
+    )

@@ -39,18 +39,23 @@ def write_table(
     writer.parquet(path)
 
 
-def clustered_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of one output partition gathered in one task, so each partition
-    folder gets one file instead of one per input task."""
-    return df.repartition(*[F.col(c) for c in partition_by])
+def clustered_for_write(
+    df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows range-partitioned by the output partition columns, then
+    ``spread_by`` (the row key): each task writes a contiguous run of
+    partition folders, so a folder gets one or a few files instead of one per
+    input task, and the sampled range bounds split a heavy folder (a hot
+    user's bucket) over several tasks instead of sending it to one."""
+    return df.repartitionByRange(*[F.col(c) for c in (*partition_by, *spread_by)])
 
 
 def write_user_table(df: DataFrame, path: str, buckets: int = DEFAULT_USER_BUCKETS) -> None:
     """Write a table keyed by (project, user_id, ...) partitioned by project
     and user bucket, replacing whatever was at ``path``."""
     parts = ["project", USER_BUCKET]
-    write_table(clustered_for_write(df.withColumn(USER_BUCKET, user_bucket(buckets)), parts),
-                path, parts)
+    write_table(clustered_for_write(df.withColumn(USER_BUCKET, user_bucket(buckets)), parts,
+                                    ["user_id", "id"]), path, parts)
 
 
 def read_table(
@@ -64,10 +69,12 @@ def read_table(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()
+) -> None:
     """Overwrite only the partitions present in ``df``; others stay.  ``df``
     must not be read from ``path`` itself."""
-    (clustered_for_write(df, partition_by).write.mode("overwrite")
+    (clustered_for_write(df, partition_by, spread_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

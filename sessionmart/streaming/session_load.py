@@ -159,10 +159,10 @@ def apply_upsert(
         table_store.write_table(
             table_store.clustered_for_write(
                 merged.withColumn(table_store.USER_BUCKET, table_store.user_bucket(buckets)),
-                PARTITIONS),
+                PARTITIONS, ["user_id", "id"]),
             staging, PARTITIONS)
     staged = spark.read.schema(stored_schema(name)).parquet(staging)
-    table_store.replace_partitions(staged, wh.table(name), PARTITIONS)
+    table_store.replace_partitions(staged, wh.table(name), PARTITIONS, ["user_id", "id"])
     return True
 
 
