@@ -1,0 +1,231 @@
+"""Incremental maintenance of the session marts after a load batch.
+
+A full rebuild reads every session, event and payment.  After a load batch
+only some users changed, and a mart row depends on few inputs:
+
+* event counts and dollar totals of a session depend on its own user's
+  sessions, events and converted payments, so they are recomputed for the
+  touched users ``T`` (project, user_id) only;
+* the first successful payment per (project, session id) ranks all users
+  holding that id, so it is recomputed for the ids ``G`` held by touched
+  users, over every holder of those ids and their payments;
+* a revenue-mart row depends on its session's total and on the first-payment
+  rows of its (project, id), so it is recomputed for sessions of ``T`` and
+  sessions holding an id in ``G``.
+
+Each mart is partitioned (by project and a hash bucket of user_id, or of the
+session id for the first-payment tables).  Replacing rows rewrites only the
+partitions holding affected keys, through a staging folder named after the
+micro-batch; a replayed micro-batch reapplies a complete staging folder or
+recomputes from the current tables, so it is idempotent.  The result equals
+a full rebuild (``plans.refresh``) of the same tables.
+
+Conversions (``transactions_in_usd``) depend only on payments and rates, which
+a load batch does not change; they are rebuilt with the full refresh.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import schemas as S
+from ..operators import marts
+from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
+from ..sources import fs, table_store
+
+K = S.SESSION_KEY
+U = S.USER_KEY
+ID_KEY = ["project", "id"]
+USER_BUCKET = table_store.USER_BUCKET
+ID_BUCKET = "id_bucket"
+
+
+def _schema(*fields: tuple[str, S.T.DataType]) -> S.T.StructType:
+    return S.T.StructType([S.T.StructField(n, t) for n, t in fields])
+
+
+# Mart schemas, columns in their contract order.
+SCHEMAS = {
+    "transactions_in_usd": _schema(
+        ("amount_in_usd", S.USD_AMOUNT), ("success", S.BOOL), ("currency", S.STRING),
+        ("created_at", S.NTZ), ("user_id", S.LONG), ("id", S.LONG), ("project", S.STRING)),
+    "user_sessions_with_events_count": _schema(
+        ("project", S.STRING), ("user_id", S.LONG), ("id", S.LONG),
+        ("amount_of_events_in_session", S.LONG)),
+    "first_successful_transaction": _schema(
+        ("user_id", S.LONG), ("project", S.STRING), ("id", S.LONG), ("created_at", S.NTZ)),
+    "first_successful_transaction_in_usd": _schema(
+        ("user_id", S.LONG), ("project", S.STRING), ("id", S.LONG), ("created_at", S.NTZ)),
+    "sum_of_transactions_in_session": _schema(
+        ("user_id", S.LONG), ("id", S.LONG), ("project", S.STRING), ("sum_in_usd", S.USD_TOTAL)),
+    "session_analytics": _schema(
+        ("project", S.STRING), ("id", S.LONG), ("user_id", S.LONG), ("sum_in_usd", S.USD_TOTAL),
+        ("first_successful_transaction", S.NTZ), ("first_successful_transaction_in_usd", S.NTZ)),
+}
+COLUMNS = {name: schema.names for name, schema in SCHEMAS.items()}
+PARTITIONING = {
+    "transactions_in_usd": (),
+    "user_sessions_with_events_count": ("project", USER_BUCKET),
+    "first_successful_transaction": ("project", ID_BUCKET),
+    "first_successful_transaction_in_usd": ("project", ID_BUCKET),
+    "sum_of_transactions_in_session": ("project", USER_BUCKET),
+    "session_analytics": ("project", USER_BUCKET),
+}
+
+
+def _bucket_column(name: str, buckets: int) -> tuple[str, Column] | None:
+    parts = PARTITIONING[name]
+    if USER_BUCKET in parts:
+        return USER_BUCKET, table_store.user_bucket(buckets, "user_id")
+    if ID_BUCKET in parts:
+        return ID_BUCKET, table_store.user_bucket(buckets, "id")
+    return None
+
+
+def _with_partitions(name: str, df: DataFrame, buckets: int) -> DataFrame:
+    bucket = _bucket_column(name, buckets)
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+    return df if bucket is None else df.withColumn(bucket[0], bucket[1])
+
+
+def mart_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def stored_schema(name: str) -> S.T.StructType:
+    """A mart's columns plus its partition columns, so that stored partition
+    values are read as written and an empty mart reads without inference."""
+    extra = [S.T.StructField(c, S.INT) for c in PARTITIONING[name] if c != "project"]
+    return S.T.StructType(SCHEMAS[name].fields + extra)
+
+
+def _read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(stored_schema(name)).parquet(path)
+
+
+def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored mart, its own columns only."""
+    return _read_stored(spark, mart_path(root, name), name).select(*COLUMNS[name])
+
+
+def _store(name: str, df: DataFrame, root: str, buckets: int) -> DataFrame:
+    parts = PARTITIONING[name]
+    out = _with_partitions(name, df, buckets)
+    if parts:
+        out = table_store.clustered_for_write(out, parts)
+    stored = table_store.store(out, mart_path(root, name), parts)
+    return stored.select(*COLUMNS[name])
+
+
+def build_all(
+    spark: SparkSession, sessions: DataFrame, events: DataFrame, payments: DataFrame,
+    rates: DataFrame, root: str, buckets: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Full build of the six marts in the partitioned layout."""
+    usd = _store("transactions_in_usd", marts.transactions_in_usd(payments, rates), root, buckets)
+    _store("user_sessions_with_events_count",
+           marts.user_sessions_with_events_count(sessions, events, bucket_seconds), root, buckets)
+    first = _store("first_successful_transaction",
+                   marts.first_successful_transaction(sessions, payments), root, buckets)
+    first_usd = _store("first_successful_transaction_in_usd",
+                       marts.first_successful_transaction_in_usd(sessions, payments), root, buckets)
+    totals = _store("sum_of_transactions_in_session",
+                    marts.sum_of_transactions_in_session(sessions, usd, bucket_seconds),
+                    root, buckets)
+    return _store("session_analytics", marts.session_analytics_from(totals, first, first_usd),
+                  root, buckets)
+
+
+def _part_key(cols: Sequence[str]) -> Column:
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
+
+
+def replace_rows(
+    spark: SparkSession, root: str, name: str, new_rows: DataFrame, affected: DataFrame,
+    key: Sequence[str], staging: str, buckets: int,
+) -> None:
+    """Replace the rows of mart ``name`` whose ``key`` is in ``affected`` by
+    ``new_rows``, rewriting only the partitions that hold affected keys."""
+    parts = list(PARTITIONING[name])
+    bucket_name, bucket = _bucket_column(name, buckets)
+    affected = affected.select(*key).distinct().withColumn(bucket_name, bucket)
+    # At most projects x buckets values: small whatever the batch size.
+    touched = [r[0] for r in affected.select(_part_key(parts)).distinct().collect()]
+    if not touched:
+        return
+    if not fs.is_complete(spark, staging):
+        current = _read_stored(spark, mart_path(root, name), name).where(
+            _part_key(parts).isin(touched))
+        kept = current.join(affected.select(*key), list(key), "left_anti").select(
+            *COLUMNS[name], bucket_name)
+        fresh = _with_partitions(name, new_rows, buckets).select(*COLUMNS[name], bucket_name)
+        table_store.write_table(
+            table_store.clustered_for_write(kept.unionByName(fresh), parts), staging, parts)
+    staged = _read_stored(spark, staging, name).select(*COLUMNS[name], bucket_name)
+    table_store.replace_partitions(staged, mart_path(root, name), parts)
+
+
+# Above this share of touched partitions a full rebuild does less work.
+FULL_REBUILD_SHARE = 0.5
+
+
+def touched_share(spark: SparkSession, t: DataFrame, sessions_path: str, buckets: int) -> float:
+    """Share of the stored sessions' (project, user bucket) partitions that
+    hold a touched user."""
+    projects = [d for d in fs.list_dirs(spark, sessions_path) if d.startswith("project=")]
+    total = max(len(projects), 1) * buckets
+    touched = t.select("project", table_store.user_bucket(buckets).alias("b")).distinct().count()
+    return touched / total
+
+
+def refresh_touched(
+    spark: SparkSession, sessions: DataFrame, events: DataFrame, payments: DataFrame,
+    rates: DataFrame, touched_users: DataFrame, root: str, staging_root: str, batch_id: int,
+    buckets: int, sessions_path: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> None:
+    """Bring the stored marts up to date after the users in ``touched_users``
+    (project, user_id) changed in ``sessions`` or ``events``.  The touched
+    users, their sessions and every holder of their session ids are stored
+    once per batch, so each mart's update reads them instead of recomputing
+    them.  When most partitions are touched, the marts are rebuilt in full."""
+
+    def staging(name: str) -> str:
+        return f"{staging_root}/{name}/batch={batch_id}"
+
+    t = table_store.store(touched_users.select(*U).distinct(), staging("touched_users"))
+    if touched_share(spark, t, sessions_path, buckets) >= FULL_REBUILD_SHARE:
+        build_all(spark, sessions, events, payments, rates, root, buckets, bucket_seconds)
+        return
+
+    s_t = table_store.store(sessions.join(t, U, "left_semi"), staging("touched_sessions"))
+    ids = s_t.select(*ID_KEY).distinct()
+    holders = table_store.store(sessions.join(ids, ID_KEY, "left_semi"), staging("id_holders"))
+
+    usd_t = read_mart(spark, root, "transactions_in_usd").join(t, U, "left_semi")
+    replace_rows(spark, root, "user_sessions_with_events_count",
+                 marts.user_sessions_with_events_count(
+                     s_t, events.join(t, U, "left_semi"), bucket_seconds),
+                 t, U, staging("user_sessions_with_events_count"), buckets)
+    replace_rows(spark, root, "sum_of_transactions_in_session",
+                 marts.sum_of_transactions_in_session(s_t, usd_t, bucket_seconds),
+                 t, U, staging("sum_of_transactions_in_session"), buckets)
+
+    holder_payments = payments.join(holders.select(*U).distinct(), U, "left_semi")
+    replace_rows(spark, root, "first_successful_transaction",
+                 marts.first_successful_transaction(holders, holder_payments),
+                 ids, ID_KEY, staging("first_successful_transaction"), buckets)
+    replace_rows(spark, root, "first_successful_transaction_in_usd",
+                 marts.first_successful_transaction_in_usd(holders, holder_payments),
+                 ids, ID_KEY, staging("first_successful_transaction_in_usd"), buckets)
+
+    affected = holders.select(*K).distinct()
+    totals = read_mart(spark, root, "sum_of_transactions_in_session").join(affected, K, "left_semi")
+    first = read_mart(spark, root, "first_successful_transaction").join(ids, ID_KEY, "left_semi")
+    first_usd = read_mart(spark, root, "first_successful_transaction_in_usd").join(
+        ids, ID_KEY, "left_semi")
+    replace_rows(spark, root, "session_analytics",
+                 marts.session_analytics_from(totals, first, first_usd),
+                 affected, K, staging("session_analytics"), buckets)

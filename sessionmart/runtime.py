@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Partition folder names are read back as written text (a project tag of
+    # digits stays text); readers that need other types pass a schema.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 

@@ -39,15 +39,23 @@ def write_table(
     writer.parquet(path)
 
 
+# Tasks a heavy partition folder is spread over when a row key is given.
+WRITE_SPREAD = 8
+
+
 def clustered_for_write(
-    df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = ()
+    df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = (),
+    spread: int = WRITE_SPREAD,
 ) -> DataFrame:
-    """Rows range-partitioned by the output partition columns, then
-    ``spread_by`` (the row key): each task writes a contiguous run of
-    partition folders, so a folder gets one or a few files instead of one per
-    input task, and the sampled range bounds split a heavy folder (a hot
-    user's bucket) over several tasks instead of sending it to one."""
-    return df.repartitionByRange(*[F.col(c) for c in (*partition_by, *spread_by)])
+    """Rows clustered by the output partition columns, so a folder gets one
+    or a few files instead of one per input task.  With ``spread_by`` (the
+    row key), a salt from the key splits each folder over up to ``spread``
+    tasks, so a heavy folder (a hot user's bucket) is not written by one
+    task; no sampling pass is needed, unlike range partitioning."""
+    cols = [F.col(c) for c in partition_by]
+    if spread_by:
+        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(spread)))
+    return df.repartition(*cols)
 
 
 def write_user_table(df: DataFrame, path: str, buckets: int = DEFAULT_USER_BUCKETS) -> None:
@@ -69,12 +77,11 @@ def read_table(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay.  ``df``
-    must not be read from ``path`` itself."""
-    (clustered_for_write(df, partition_by, spread_by).write.mode("overwrite")
+    must not be read from ``path`` itself.  Rows are written as they come:
+    data read from a clustered staging folder keeps its few files per folder."""
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

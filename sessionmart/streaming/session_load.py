@@ -11,7 +11,8 @@ lines.  Each micro-batch, in ``foreachBatch``:
 2. casts the lines of accepted batches and upserts them into the stored
    sessions and events tables (incoming row wins; the latest staged version
    per key wins, ordered by ``extracted_at``, ``extract_id``, ``line_no``);
-3. rebuilds the six marts from the stored tables.
+3. brings the six marts up to date for the users the batch touched
+   (``plans.incremental``), which gives the same tables as a full rebuild.
 
 Warehouse tables are partitioned by ``project`` and a hash bucket of
 ``user_id``.  An upsert reads only the partitions its batch touches, writes
@@ -41,7 +42,7 @@ from .. import schemas as S
 from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
 from ..operators.upsert import APPLIED_VERSION_COLUMNS, merge_versioned
-from ..plans.refresh import read_mart, refresh_marts
+from ..plans import incremental
 from ..sources import fs, table_store
 
 SESSIONS_TABLE = "user_sessions"
@@ -112,20 +113,58 @@ def _store_with_versions(df: DataFrame, path: str, buckets: int) -> None:
     table_store.write_user_table(df.select(*df.columns, *versions), path, buckets)
 
 
+# Target rows of the largest table per (project, user bucket) folder, and the
+# bounds on buckets per project.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
+
+def choose_buckets(largest_rows: int, projects: int) -> int:
+    """Buckets per project so that a folder of the largest table holds about
+    ``ROWS_PER_BUCKET`` rows."""
+    per_project = largest_rows / max(projects, 1)
+    return int(min(MAX_BUCKETS, max(1, -(-per_project // ROWS_PER_BUCKET))))
+
+
+def stored_buckets(spark: SparkSession, wh: Warehouse) -> int:
+    """The bucket count the warehouse was seeded with."""
+    return spark.read.parquet(wh.seeded_marker).first()["buckets"]
+
+
 def seed(
     spark: SparkSession, wh: Warehouse, sessions: DataFrame, events: DataFrame,
-    payments: DataFrame, rates: DataFrame, buckets: int, bucket_seconds: int,
-) -> None:
-    """Write the stored state the stream starts from, unless a previous run
-    finished doing so.  The marker is written last; the stream only starts
-    after it, so re-seeding never discards applied batches."""
+    buckets: int | None = None,
+) -> int:
+    """Write the stored tables the stream starts from, unless a previous run
+    finished doing so; returns the bucket count of the layout.  Without
+    ``buckets``, it follows the size of the events table.  The marker (which
+    records the bucket count) is written last; the stream only starts after
+    it, so re-seeding never discards applied batches.  The marts are built by
+    the first micro-batch (or ``ensure_marts``)."""
     if fs.is_complete(spark, wh.seeded_marker):
-        return
+        return stored_buckets(spark, wh)
+    if buckets is None:
+        counts = events.groupBy("project").count().collect()
+        buckets = choose_buckets(sum(r["count"] for r in counts), len(counts))
     _store_with_versions(sessions.select(*S.SESSIONS.names), wh.table(SESSIONS_TABLE), buckets)
     _store_with_versions(events.select(*S.EVENTS.names), wh.table(EVENTS_TABLE), buckets)
-    refresh_marts(spark, read_sessions(spark, wh), read_events(spark, wh), payments, rates,
-                  wh.marts, bucket_seconds)
-    spark.range(1).write.mode("overwrite").parquet(wh.seeded_marker)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
+        wh.seeded_marker)
+    return buckets
+
+
+def marts_built(spark: SparkSession, wh: Warehouse) -> bool:
+    return fs.is_complete(spark, f"{wh.marts}/session_analytics")
+
+
+def ensure_marts(
+    spark: SparkSession, wh: Warehouse, payments: DataFrame, rates: DataFrame, buckets: int,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> None:
+    """Build the marts in full from the stored tables if no batch has yet."""
+    if not marts_built(spark, wh):
+        incremental.build_all(spark, read_sessions(spark, wh), read_events(spark, wh), payments,
+                              rates, wh.marts, buckets, bucket_seconds)
 
 
 def _partition_key(project: str, bucket: int) -> str:
@@ -162,7 +201,7 @@ def apply_upsert(
                 PARTITIONS, ["user_id", "id"]),
             staging, PARTITIONS)
     staged = spark.read.schema(stored_schema(name)).parquet(staging)
-    table_store.replace_partitions(staged, wh.table(name), PARTITIONS, ["user_id", "id"])
+    table_store.replace_partitions(staged, wh.table(name), PARTITIONS)
     return True
 
 
@@ -176,8 +215,13 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def make_batch_handler(
     spark: SparkSession, wh: Warehouse, pages: DataFrame, payments: DataFrame, rates: DataFrame,
-    buckets: int, bucket_seconds: int,
+    buckets: int | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ):
+    """The ``foreachBatch`` function of the load; ``buckets`` defaults to the
+    warehouse's own layout."""
+    if buckets is None:
+        buckets = stored_buckets(spark, wh)
+
     def handle(lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         try:
@@ -195,9 +239,15 @@ def make_batch_handler(
                                    S.SESSIONS.names, batch_id, buckets)
             changed |= apply_upsert(spark, wh, EVENTS_TABLE, ok_events, S.EVENT_KEY,
                                     S.EVENTS.names, batch_id, buckets)
-            if changed:
-                refresh_marts(spark, read_sessions(spark, wh), read_events(spark, wh),
-                              payments, rates, wh.marts, bucket_seconds)
+            if not marts_built(spark, wh):
+                ensure_marts(spark, wh, payments, rates, buckets, bucket_seconds)
+            elif changed:
+                touched = ok_sessions.select(*S.USER_KEY).unionByName(
+                    ok_events.select(*S.USER_KEY))
+                incremental.refresh_touched(
+                    spark, read_sessions(spark, wh), read_events(spark, wh), payments, rates,
+                    touched, wh.marts, f"{wh.root}/staging/marts", batch_id, buckets,
+                    wh.table(SESSIONS_TABLE), bucket_seconds)
         finally:
             lines.unpersist()
 
@@ -235,14 +285,16 @@ def start_session_load(
     event_glob: str = "event_extracts*.parquet",
     once: bool = True,
     max_files_per_trigger: int | None = None,
-    buckets: int = table_store.DEFAULT_USER_BUCKETS,
+    buckets: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ):
     """Start the load.  ``once`` processes everything landed so far and stops
     (``availableNow``); otherwise it runs every ten minutes.  ``sessions`` and
-    ``events`` seed the warehouse on the first run only."""
+    ``events`` seed the warehouse on the first run only; ``buckets`` (user
+    buckets per project) is then fixed for the warehouse's lifetime and, when
+    not given, follows the size of the events table."""
     wh = Warehouse(warehouse_root.rstrip("/"))
-    seed(spark, wh, sessions, events, payments, rates, buckets, bucket_seconds)
+    buckets = seed(spark, wh, sessions, events, buckets)
     stream = extract_stream(spark, landing_dir, session_glob, event_glob, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(
         make_batch_handler(spark, wh, pages, payments, rates, buckets, bucket_seconds))
@@ -252,10 +304,14 @@ def start_session_load(
 
 
 def run_session_load(spark: SparkSession, landing_dir: str, warehouse_root: str, **kwargs) -> Warehouse:
-    """Run the load once over everything landed and wait for it."""
+    """Run the load once over everything landed, wait for it, and make sure
+    the marts exist even when nothing new had landed."""
     query = start_session_load(spark, landing_dir, warehouse_root, **kwargs)
     query.awaitTermination()
-    return Warehouse(warehouse_root.rstrip("/"))
+    wh = Warehouse(warehouse_root.rstrip("/"))
+    ensure_marts(spark, wh, kwargs["payments"], kwargs["rates"], stored_buckets(spark, wh),
+                 kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))
+    return wh
 
 
 def final_sessions(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -267,4 +323,4 @@ def final_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def final_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return read_mart(spark, wh.marts, name)
+    return incremental.read_mart(spark, wh.marts, name)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from sessionmart.plans import incremental
 from sessionmart.sources.warehouse import Tables
 from sessionmart.sql import reference_sql
 from sessionmart.streaming import session_load, weather_load
@@ -53,11 +54,16 @@ def _load(spark, src_dir, landing, root, **kwargs):
         pages=t.site_pages, payments=t.payments, rates=t.exchange_rates, **kwargs)
 
 
-@pytest.mark.parametrize("reverse", [False, True])
-def test_session_load_in_pieces_matches_one_shot(spark, small_dir, reverse):
+@pytest.mark.parametrize("reverse,incremental_marts", [(False, False), (True, True)])
+def test_session_load_in_pieces_matches_one_shot(
+        spark, small_dir, monkeypatch, reverse, incremental_marts):
+    if incremental_marts:
+        # Never fall back to a full rebuild: every batch updates touched rows only.
+        monkeypatch.setattr(incremental, "FULL_REBUILD_SHARE", 1.01)
     landing = _landing(small_dir, reverse)
     root = tempfile.mkdtemp(prefix="warehouse-")
-    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1)
+    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1,
+               buckets=16 if incremental_marts else None)
     assert_same(session_load.final_sessions(spark, wh), small_dir,
                 reference_sql("incremental_session_load"))
     assert_same(session_load.final_events(spark, wh), small_dir,
@@ -88,7 +94,7 @@ def test_session_load_restart_and_replay(spark, small_dir):
     # Replaying a micro-batch (as after a failure before its commit) changes nothing.
     t = Tables(spark, small_dir)
     handler = session_load.make_batch_handler(
-        spark, wh, t.site_pages, t.payments, t.exchange_rates, 16, 3600)
+        spark, wh, t.site_pages, t.payments, t.exchange_rates)
     lines = session_load.extracts.entity_lines(t.session_extracts, t.event_extracts)
     handler(lines, 10_000)
     handler(lines, 10_000)
@@ -98,6 +104,13 @@ def test_session_load_restart_and_replay(spark, small_dir):
                 reference_sql("incremental_event_load"))
 
 
+def test_bucket_count_follows_table_size():
+    assert session_load.choose_buckets(0, 3) == 1
+    assert session_load.choose_buckets(6_000_000, 3) == 1
+    assert session_load.choose_buckets(6_000_001, 3) == 2
+    assert session_load.choose_buckets(10**15, 3) == session_load.MAX_BUCKETS
+
+
 def test_weather_load_restart_keeps_every_reading_once(spark, mid_dir):
     staged = tempfile.mkdtemp(prefix="staged-")
     paths = _split(mid_dir, "weather_payloads", staged, "payload_id", PARTS)
