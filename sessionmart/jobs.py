@@ -250,7 +250,8 @@ def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = upsert.upsert(t.user_sessions, extracts.cast_sessions(t.session_extracts),
                            S.SESSION_KEY, S.SESSIONS.names)
     path = f"{new_work_dir(spark, 'upsert_sessions')}/user_sessions"
-    table_store.write_user_table(merged, path)
+    # The row count of a Parquet table comes from file footers, not a scan.
+    table_store.write_user_table(merged, path, table_store.choose_buckets(t.user_sessions.count()))
     return table_store.read_table(spark, path, S.SESSIONS)
 
 
@@ -259,7 +260,7 @@ def upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = upsert.upsert(t.site_events, extracts.cast_events(t.event_extracts),
                            S.EVENT_KEY, S.EVENTS.names)
     path = f"{new_work_dir(spark, 'upsert_events')}/site_events"
-    table_store.write_user_table(merged, path)
+    table_store.write_user_table(merged, path, table_store.choose_buckets(t.site_events.count()))
     return table_store.read_table(spark, path, S.EVENTS)
 
 

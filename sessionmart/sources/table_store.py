@@ -26,6 +26,19 @@ USER_BUCKET = "user_bucket"
 DEFAULT_USER_BUCKETS = 16
 
 
+# Target rows per (project, user bucket) folder of the largest table, and the
+# bound on buckets per project.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
+
+def choose_buckets(largest_rows: int, projects: int = 1) -> int:
+    """Buckets per project so that a folder holds about ``ROWS_PER_BUCKET``
+    rows of the largest table."""
+    per_project = largest_rows / max(projects, 1)
+    return int(min(MAX_BUCKETS, max(1, -(-per_project // ROWS_PER_BUCKET))))
+
+
 def user_bucket(buckets: int = DEFAULT_USER_BUCKETS, column: str = "user_id") -> Column:
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 

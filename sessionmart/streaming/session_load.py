@@ -113,17 +113,9 @@ def _store_with_versions(df: DataFrame, path: str, buckets: int) -> None:
     table_store.write_user_table(df.select(*df.columns, *versions), path, buckets)
 
 
-# Target rows of the largest table per (project, user bucket) folder, and the
-# bounds on buckets per project.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-
-
-def choose_buckets(largest_rows: int, projects: int) -> int:
-    """Buckets per project so that a folder of the largest table holds about
-    ``ROWS_PER_BUCKET`` rows."""
-    per_project = largest_rows / max(projects, 1)
-    return int(min(MAX_BUCKETS, max(1, -(-per_project // ROWS_PER_BUCKET))))
+ROWS_PER_BUCKET = table_store.ROWS_PER_BUCKET
+MAX_BUCKETS = table_store.MAX_BUCKETS
+choose_buckets = table_store.choose_buckets
 
 
 def stored_buckets(spark: SparkSession, wh: Warehouse) -> int:
