@@ -50,15 +50,21 @@ def merge_versioned(
     """Upsert ``batch`` (typed staged rows with version columns) into ``target``
     (``columns`` plus optional applied-version columns).  Returns ``columns``
     plus the applied-version columns, one row per key of either side."""
-    payload = [c for c in columns if c not in key]
     if not set(_APPLIED) <= set(target.columns):
         target = target.select(*columns, *[F.lit(None).cast(t).alias(a) for a, t in
                                             zip(_APPLIED, ("timestamp_ntz", "long", "int"))])
     incoming = batch.select(*columns, *[F.col(c).alias(a) for c, a in zip(VERSION_COLUMNS, _APPLIED)])
-    both = target.select(*columns, *_APPLIED).unionByName(incoming)
+    return resolve_latest(target.select(*columns, *_APPLIED).unionByName(incoming), key, columns)
+
+
+def resolve_latest(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key from rows that carry applied-version columns: the row
+    with the highest version (rows without a version lose to every staged
+    row).  Returns ``columns`` plus the applied-version columns."""
+    payload = [c for c in columns if c not in key]
     best = F.max(F.struct(_version(_APPLIED).alias("_v"), *[F.col(c) for c in _APPLIED],
                           *[F.col(c) for c in payload]))
-    return both.groupBy(*key).agg(best.alias("_w")).select(
+    return rows.groupBy(*key).agg(best.alias("_w")).select(
         *[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns],
         *[F.col(f"_w.{a}").alias(a) for a in _APPLIED],
     )

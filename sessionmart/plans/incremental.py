@@ -172,11 +172,9 @@ def replace_rows(
 FULL_REBUILD_SHARE = 0.5
 
 
-def touched_share(spark: SparkSession, t: DataFrame, sessions_path: str, buckets: int) -> float:
-    """Share of the stored sessions' (project, user bucket) partitions that
-    hold a touched user."""
-    projects = [d for d in fs.list_dirs(spark, sessions_path) if d.startswith("project=")]
-    total = max(len(projects), 1) * buckets
+def touched_share(t: DataFrame, projects: int, buckets: int) -> float:
+    """Share of the (project, user bucket) partitions that hold a touched user."""
+    total = max(projects, 1) * buckets
     touched = t.select("project", table_store.user_bucket(buckets).alias("b")).distinct().count()
     return touched / total
 
@@ -184,7 +182,7 @@ def touched_share(spark: SparkSession, t: DataFrame, sessions_path: str, buckets
 def refresh_touched(
     spark: SparkSession, sessions: DataFrame, events: DataFrame, payments: DataFrame,
     rates: DataFrame, touched_users: DataFrame, root: str, staging_root: str, batch_id: int,
-    buckets: int, sessions_path: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    buckets: int, projects: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> None:
     """Bring the stored marts up to date after the users in ``touched_users``
     (project, user_id) changed in ``sessions`` or ``events``.  The touched
@@ -196,7 +194,7 @@ def refresh_touched(
         return f"{staging_root}/{name}/batch={batch_id}"
 
     t = table_store.store(touched_users.select(*U).distinct(), staging("touched_users"))
-    if touched_share(spark, t, sessions_path, buckets) >= FULL_REBUILD_SHARE:
+    if touched_share(t, projects, buckets) >= FULL_REBUILD_SHARE:
         build_all(spark, sessions, events, payments, rates, root, buckets, bucket_seconds)
         return
 

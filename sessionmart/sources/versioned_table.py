@@ -1,0 +1,149 @@
+"""A keyed warehouse table stored as a base plus one delta per load batch.
+
+Layout under the table's root::
+
+    base/gen=<g>/project=<p>/user_bucket=<b>/   full table, generation g
+    deltas/batch=<n>/                            latest staged row per key of batch n
+    generations/gen=<g>/                         commit marker: g and the last
+                                                 delta batch folded into it
+
+An upsert writes only its own batch's winning rows (with the staged version
+that wrote them) as a new delta folder, so a ten-minute batch costs as much
+as the batch, not as the table.  Readers resolve the latest version per key
+over the base and the deltas after it; a key's versions meet in one
+aggregation that reduces them map-side.  Every so many batches, ``compact``
+folds the deltas into a new base generation and commits it with a new marker
+folder.
+
+Nothing is ever overwritten in place: a replayed batch rewrites its own delta
+folder with the same rows, and a compaction interrupted before its marker
+leaves the previous generation and all deltas readable, which resolve to the
+same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .. import schemas as S
+from ..operators.upsert import APPLIED_VERSION_COLUMNS, latest_per_key, resolve_latest
+from . import fs, table_store
+
+VERSION_TYPES = (S.NTZ, S.LONG, S.INT)
+PARTITIONS = ("project", table_store.USER_BUCKET)
+# Deltas after which a compaction folds them into a new base (six hours of
+# ten-minute batches).
+DEFAULT_COMPACT_AFTER = 36
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 key: Sequence[str], buckets: int):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.columns = schema.names
+        self.buckets = buckets
+
+    # Layout ---------------------------------------------------------------
+
+    def base_path(self, gen: int) -> str:
+        return f"{self.root}/base/gen={gen}"
+
+    def delta_path(self, batch_id: int) -> str:
+        return f"{self.root}/deltas/batch={batch_id}"
+
+    def marker_path(self, gen: int) -> str:
+        return f"{self.root}/generations/gen={gen}"
+
+    def versioned_schema(self) -> T.StructType:
+        return T.StructType(
+            [T.StructField(f.name, f.dataType) for f in self.schema.fields]
+            + [T.StructField(c, t) for c, t in zip(APPLIED_VERSION_COLUMNS, VERSION_TYPES)])
+
+    def base_schema(self) -> T.StructType:
+        return T.StructType(self.versioned_schema().fields
+                            + [T.StructField(table_store.USER_BUCKET, S.INT)])
+
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        names = fs.list_dirs(self.spark, f"{self.root}/{folder}")
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+    def generation(self) -> tuple[int, int]:
+        """The committed base generation and the last delta batch it holds."""
+        gens = [g for g in self._numbered("generations", "gen=")
+                if fs.is_complete(self.spark, self.marker_path(g))]
+        if not gens:
+            raise FileNotFoundError(f"no committed generation under {self.root}")
+        row = self.spark.read.parquet(self.marker_path(gens[-1])).first()
+        return row["gen"], row["upto_batch"]
+
+    def exists(self) -> bool:
+        return any(fs.is_complete(self.spark, self.marker_path(g))
+                   for g in self._numbered("generations", "gen="))
+
+    def live_deltas(self) -> list[int]:
+        _gen, upto = self.generation()
+        return [b for b in self._numbered("deltas", "batch=")
+                if b > upto and fs.is_complete(self.spark, self.delta_path(b))]
+
+    def project_count(self) -> int:
+        gen, _upto = self.generation()
+        return sum(1 for d in fs.list_dirs(self.spark, self.base_path(gen))
+                   if d.startswith("project="))
+
+    # Writing ----------------------------------------------------------------
+
+    def _write_base(self, rows: DataFrame, gen: int, upto_batch: int) -> None:
+        out = rows.select(*self.versioned_schema().names).withColumn(
+            table_store.USER_BUCKET, table_store.user_bucket(self.buckets))
+        table_store.write_table(
+            table_store.clustered_for_write(out, PARTITIONS, self.key), self.base_path(gen),
+            PARTITIONS)
+        self.spark.createDataFrame([(gen, upto_batch)], "gen int, upto_batch long") \
+            .write.mode("overwrite").parquet(self.marker_path(gen))
+
+    def create(self, rows: DataFrame) -> None:
+        """Write generation 0 from rows that have never been staged."""
+        versions = [F.lit(None).cast(t).alias(c)
+                    for c, t in zip(APPLIED_VERSION_COLUMNS, VERSION_TYPES)]
+        self._write_base(rows.select(*self.columns, *versions), 0, -1)
+
+    def apply(self, staged: DataFrame, batch_id: int) -> None:
+        """Store the latest staged row per key of one batch as its delta.
+        ``staged`` holds the table's columns plus ``extracted_at``,
+        ``extract_id`` and ``line_no``."""
+        winners = latest_per_key(staged, self.key, self.columns)
+        table_store.write_table(winners.select(*self.versioned_schema().names),
+                                self.delta_path(batch_id))
+
+    def compact(self) -> None:
+        """Fold every live delta into a new base generation."""
+        gen, _upto = self.generation()
+        live = self.live_deltas()
+        if not live:
+            return
+        self._write_base(self.read_versions(), gen + 1, live[-1])
+
+    # Reading ----------------------------------------------------------------
+
+    def read_versions(self) -> DataFrame:
+        """The current table with applied-version columns."""
+        gen, _upto = self.generation()
+        base = self.spark.read.schema(self.base_schema()).parquet(self.base_path(gen)).select(
+            *self.versioned_schema().names)
+        live = self.live_deltas()
+        if not live:
+            return base
+        deltas = self.spark.read.schema(self.versioned_schema()).parquet(
+            *[self.delta_path(b) for b in live])
+        return resolve_latest(base.unionByName(deltas), self.key, self.columns)
+
+    def read(self) -> DataFrame:
+        """The current table, its own columns only."""
+        return self.read_versions().select(*self.columns)

@@ -14,17 +14,16 @@ lines.  Each micro-batch, in ``foreachBatch``:
 3. brings the six marts up to date for the users the batch touched
    (``plans.incremental``), which gives the same tables as a full rebuild.
 
-Warehouse tables are partitioned by ``project`` and a hash bucket of
-``user_id``.  An upsert reads only the partitions its batch touches, writes
-the merged partitions to a staging folder named after the micro-batch, and
-then replaces exactly those partitions from the staging folder, so no job
-overwrites files it is reading.  The staged copy is kept until the table
-holds it, which makes a replayed micro-batch idempotent: if its staging copy
-is complete it is simply applied again, otherwise it is recomputed from the
-unchanged table.  Stored rows remember the staged version that wrote them,
-so batches arriving late or twice leave the same table as batches applied
-once in order.  With the stream checkpoint, a restart neither repeats nor
-loses a batch.
+Warehouse tables are stored merge-on-read (``sources.versioned_table``): a
+base partitioned by ``project`` and a hash bucket of ``user_id``, plus one
+delta per micro-batch holding that batch's latest row per key.  An upsert
+writes only its delta, so its cost follows the batch, not the table; deltas
+are folded into a new base every ``compact_after`` batches.  Rows remember
+the staged version that wrote them, and readers keep the highest version per
+key, so batches arriving late or twice leave the same table as batches
+applied once in order.  Every write of a micro-batch goes to a folder named
+after it and is replaced whole on replay; with the stream checkpoint, a
+restart neither repeats nor loses a batch.
 
 A staged batch is judged within one micro-batch, so a batch's session and
 event files are expected to land together (as the staging writer does).
@@ -32,7 +31,6 @@ event files are expected to land together (as the staging writer does).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +39,12 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
-from ..operators.upsert import APPLIED_VERSION_COLUMNS, merge_versioned
 from ..plans import incremental
 from ..sources import fs, table_store
+from ..sources.versioned_table import DEFAULT_COMPACT_AFTER, VersionedTable
 
 SESSIONS_TABLE = "user_sessions"
 EVENTS_TABLE = "site_events"
-PARTITIONS = ("project", table_store.USER_BUCKET)
 TEN_MINUTES = "10 minutes"
 
 
@@ -60,9 +57,6 @@ class Warehouse:
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/staging/{name}/batch={batch_id}"
-
     def quarantine(self, batch_id: int) -> str:
         return f"{self.root}/quarantine/batch={batch_id}"
 
@@ -79,38 +73,22 @@ class Warehouse:
         return f"{self.root}/checkpoint/extracts"
 
 
-VERSION_TYPES = (S.NTZ, S.LONG, S.INT)
 TABLE_SCHEMAS = {SESSIONS_TABLE: S.SESSIONS, EVENTS_TABLE: S.EVENTS}
+TABLE_KEYS = {SESSIONS_TABLE: S.SESSION_KEY, EVENTS_TABLE: S.EVENT_KEY}
 
 
-def stored_schema(name: str) -> S.T.StructType:
-    """Columns of a stored warehouse table: the table's own, the staged
-    version that last wrote each row, and the user bucket partition."""
-    return S.T.StructType(
-        [S.T.StructField(f.name, f.dataType) for f in TABLE_SCHEMAS[name].fields]
-        + [S.T.StructField(c, t) for c, t in zip(APPLIED_VERSION_COLUMNS, VERSION_TYPES)]
-        + [S.T.StructField(table_store.USER_BUCKET, S.INT)])
-
-
-def read_stored(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A stored table with its version and partition columns.  The explicit
-    schema keeps partition values as written (no type inference) and reads an
-    empty table without error."""
-    return spark.read.schema(stored_schema(name)).parquet(wh.table(name))
+def stored_table(spark: SparkSession, wh: Warehouse, name: str, buckets: int = 1) -> VersionedTable:
+    """A warehouse table (base plus per-batch deltas); ``buckets`` only
+    matters for writes."""
+    return VersionedTable(spark, wh.table(name), TABLE_SCHEMAS[name], TABLE_KEYS[name], buckets)
 
 
 def read_sessions(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_stored(spark, wh, SESSIONS_TABLE).select(*S.SESSIONS.names)
+    return stored_table(spark, wh, SESSIONS_TABLE).read()
 
 
 def read_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_stored(spark, wh, EVENTS_TABLE).select(*S.EVENTS.names)
-
-
-def _store_with_versions(df: DataFrame, path: str, buckets: int) -> None:
-    versions = [F.lit(None).cast(t).alias(c) for c, t in
-                zip(APPLIED_VERSION_COLUMNS, VERSION_TYPES)]
-    table_store.write_user_table(df.select(*df.columns, *versions), path, buckets)
+    return stored_table(spark, wh, EVENTS_TABLE).read()
 
 
 ROWS_PER_BUCKET = table_store.ROWS_PER_BUCKET
@@ -138,8 +116,8 @@ def seed(
     if buckets is None:
         counts = events.groupBy("project").count().collect()
         buckets = choose_buckets(sum(r["count"] for r in counts), len(counts))
-    _store_with_versions(sessions.select(*S.SESSIONS.names), wh.table(SESSIONS_TABLE), buckets)
-    _store_with_versions(events.select(*S.EVENTS.names), wh.table(EVENTS_TABLE), buckets)
+    stored_table(spark, wh, SESSIONS_TABLE, buckets).create(sessions)
+    stored_table(spark, wh, EVENTS_TABLE, buckets).create(events)
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
         wh.seeded_marker)
     return buckets
@@ -159,44 +137,6 @@ def ensure_marts(
                               rates, wh.marts, buckets, bucket_seconds)
 
 
-def _partition_key(project: str, bucket: int) -> str:
-    return f"{project}\u0001{bucket}"
-
-
-def apply_upsert(
-    spark: SparkSession,
-    wh: Warehouse,
-    name: str,
-    incoming: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    batch_id: int,
-    buckets: int,
-) -> bool:
-    """Upsert typed staged rows into stored table ``name``, rewriting only the
-    touched (project, user bucket) partitions.  Returns whether anything was
-    applied."""
-    incoming = incoming.withColumn(table_store.USER_BUCKET, table_store.user_bucket(buckets))
-    # At most projects x buckets rows: small whatever the batch size.
-    touched = [_partition_key(r[0], r[1])
-               for r in incoming.select(*PARTITIONS).distinct().collect()]
-    if not touched:
-        return False
-    staging = wh.staging(name, batch_id)
-    if not fs.is_complete(spark, staging):
-        part = F.concat_ws("\u0001", F.col("project"), F.col(table_store.USER_BUCKET).cast("string"))
-        current = read_stored(spark, wh, name).where(part.isin(touched))
-        merged = merge_versioned(current, incoming, key, columns)
-        table_store.write_table(
-            table_store.clustered_for_write(
-                merged.withColumn(table_store.USER_BUCKET, table_store.user_bucket(buckets)),
-                PARTITIONS, ["user_id", "id"]),
-            staging, PARTITIONS)
-    staged = spark.read.schema(stored_schema(name)).parquet(staging)
-    table_store.replace_partitions(staged, wh.table(name), PARTITIONS)
-    return True
-
-
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The unioned stream of lines back into session and event extracts."""
     meta = [c for c, *_ in S.EXTRACT_META]
@@ -208,9 +148,11 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def make_batch_handler(
     spark: SparkSession, wh: Warehouse, pages: DataFrame, payments: DataFrame, rates: DataFrame,
     buckets: int | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    compact_after: int = DEFAULT_COMPACT_AFTER,
 ):
     """The ``foreachBatch`` function of the load; ``buckets`` defaults to the
-    warehouse's own layout."""
+    warehouse's own layout.  A table is compacted once it has
+    ``compact_after`` deltas."""
     if buckets is None:
         buckets = stored_buckets(spark, wh)
 
@@ -227,19 +169,23 @@ def make_batch_handler(
 
             ok_sessions = extracts.cast_sessions(sx).join(refused, "extract_id", "left_anti")
             ok_events = extracts.cast_events(ex).join(refused, "extract_id", "left_anti")
-            changed = apply_upsert(spark, wh, SESSIONS_TABLE, ok_sessions, S.SESSION_KEY,
-                                   S.SESSIONS.names, batch_id, buckets)
-            changed |= apply_upsert(spark, wh, EVENTS_TABLE, ok_events, S.EVENT_KEY,
-                                    S.EVENTS.names, batch_id, buckets)
-            if not marts_built(spark, wh):
-                ensure_marts(spark, wh, payments, rates, buckets, bucket_seconds)
-            elif changed:
-                touched = ok_sessions.select(*S.USER_KEY).unionByName(
-                    ok_events.select(*S.USER_KEY))
-                incremental.refresh_touched(
-                    spark, read_sessions(spark, wh), read_events(spark, wh), payments, rates,
-                    touched, wh.marts, f"{wh.root}/staging/marts", batch_id, buckets,
-                    wh.table(SESSIONS_TABLE), bucket_seconds)
+            touched = table_store.store(
+                ok_sessions.select(*S.USER_KEY).unionByName(ok_events.select(*S.USER_KEY))
+                .distinct(), f"{wh.root}/staging/touched_users/batch={batch_id}")
+            if touched.count() > 0:
+                sessions_t = stored_table(spark, wh, SESSIONS_TABLE, buckets)
+                events_t = stored_table(spark, wh, EVENTS_TABLE, buckets)
+                sessions_t.apply(ok_sessions, batch_id)
+                events_t.apply(ok_events, batch_id)
+                if marts_built(spark, wh):
+                    incremental.refresh_touched(
+                        spark, sessions_t.read(), events_t.read(), payments, rates,
+                        touched, wh.marts, f"{wh.root}/staging/marts", batch_id, buckets,
+                        sessions_t.project_count(), bucket_seconds)
+                for table in (sessions_t, events_t):
+                    if len(table.live_deltas()) >= compact_after:
+                        table.compact()
+            ensure_marts(spark, wh, payments, rates, buckets, bucket_seconds)
         finally:
             lines.unpersist()
 
@@ -279,6 +225,7 @@ def start_session_load(
     max_files_per_trigger: int | None = None,
     buckets: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    compact_after: int = DEFAULT_COMPACT_AFTER,
 ):
     """Start the load.  ``once`` processes everything landed so far and stops
     (``availableNow``); otherwise it runs every ten minutes.  ``sessions`` and
@@ -289,7 +236,8 @@ def start_session_load(
     buckets = seed(spark, wh, sessions, events, buckets)
     stream = extract_stream(spark, landing_dir, session_glob, event_glob, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(
-        make_batch_handler(spark, wh, pages, payments, rates, buckets, bucket_seconds))
+        make_batch_handler(spark, wh, pages, payments, rates, buckets, bucket_seconds,
+                           compact_after))
         .option("checkpointLocation", wh.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TEN_MINUTES)
     return writer.start()

@@ -54,16 +54,20 @@ def _load(spark, src_dir, landing, root, **kwargs):
         pages=t.site_pages, payments=t.payments, rates=t.exchange_rates, **kwargs)
 
 
-@pytest.mark.parametrize("reverse,incremental_marts", [(False, False), (True, True)])
+@pytest.mark.parametrize("reverse,incremental_marts,compact_after",
+                         [(False, False, 36), (True, True, 36), (False, True, 2)])
 def test_session_load_in_pieces_matches_one_shot(
-        spark, small_dir, monkeypatch, reverse, incremental_marts):
+        spark, small_dir, monkeypatch, reverse, incremental_marts, compact_after):
     if incremental_marts:
         # Never fall back to a full rebuild: every batch updates touched rows only.
         monkeypatch.setattr(incremental, "FULL_REBUILD_SHARE", 1.01)
     landing = _landing(small_dir, reverse)
     root = tempfile.mkdtemp(prefix="warehouse-")
     wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1,
-               buckets=16 if incremental_marts else None)
+               buckets=16 if incremental_marts else None, compact_after=compact_after)
+    if compact_after == 2:
+        gen, upto = session_load.stored_table(spark, wh, session_load.EVENTS_TABLE).generation()
+        assert gen >= 1 and upto >= 1
     assert_same(session_load.final_sessions(spark, wh), small_dir,
                 reference_sql("incremental_session_load"))
     assert_same(session_load.final_events(spark, wh), small_dir,
