@@ -179,24 +179,26 @@ def touched_share(t: DataFrame, projects: int, buckets: int) -> float:
     return touched / total
 
 
+def rebuild_is_cheaper(t: DataFrame, projects: int, buckets: int) -> bool:
+    """Whether a batch touching users ``t`` should rebuild the marts in full."""
+    return touched_share(t, projects, buckets) >= FULL_REBUILD_SHARE
+
+
 def refresh_touched(
     spark: SparkSession, sessions: DataFrame, events: DataFrame, payments: DataFrame,
-    rates: DataFrame, touched_users: DataFrame, root: str, staging_root: str, batch_id: int,
-    buckets: int, projects: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    touched_users: DataFrame, root: str, staging_root: str, batch_id: int,
+    buckets: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> None:
     """Bring the stored marts up to date after the users in ``touched_users``
     (project, user_id) changed in ``sessions`` or ``events``.  The touched
-    users, their sessions and every holder of their session ids are stored
-    once per batch, so each mart's update reads them instead of recomputing
-    them.  When most partitions are touched, the marts are rebuilt in full."""
+    users' sessions and every holder of their session ids are stored once per
+    batch, so each mart's update reads them instead of recomputing them.
+    Callers use ``build_all`` instead when ``rebuild_is_cheaper``."""
 
     def staging(name: str) -> str:
         return f"{staging_root}/{name}/batch={batch_id}"
 
-    t = table_store.store(touched_users.select(*U).distinct(), staging("touched_users"))
-    if touched_share(t, projects, buckets) >= FULL_REBUILD_SHARE:
-        build_all(spark, sessions, events, payments, rates, root, buckets, bucket_seconds)
-        return
+    t = touched_users.select(*U)
 
     s_t = table_store.store(sessions.join(t, U, "left_semi"), staging("touched_sessions"))
     ids = s_t.select(*ID_KEY).distinct()

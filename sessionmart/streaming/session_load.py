@@ -33,6 +33,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,11 +178,22 @@ def make_batch_handler(
                 events_t = stored_table(spark, wh, EVENTS_TABLE, buckets)
                 sessions_t.apply(ok_sessions, batch_id)
                 events_t.apply(ok_events, batch_id)
-                if marts_built(spark, wh):
+                if not marts_built(spark, wh) or incremental.rebuild_is_cheaper(
+                        touched, sessions_t.project_count(), buckets):
+                    # A full rebuild reads each table several times: resolve the
+                    # versions once and keep the result for the rebuild.
+                    current_sessions = sessions_t.read().persist(StorageLevel.MEMORY_AND_DISK)
+                    current_events = events_t.read().persist(StorageLevel.MEMORY_AND_DISK)
+                    try:
+                        incremental.build_all(spark, current_sessions, current_events, payments,
+                                              rates, wh.marts, buckets, bucket_seconds)
+                    finally:
+                        current_sessions.unpersist()
+                        current_events.unpersist()
+                else:
                     incremental.refresh_touched(
-                        spark, sessions_t.read(), events_t.read(), payments, rates,
-                        touched, wh.marts, f"{wh.root}/staging/marts", batch_id, buckets,
-                        sessions_t.project_count(), bucket_seconds)
+                        spark, sessions_t.read(), events_t.read(), payments, touched,
+                        wh.marts, f"{wh.root}/staging/marts", batch_id, buckets, bucket_seconds)
                 for table in (sessions_t, events_t):
                     if len(table.live_deltas()) >= compact_after:
                         table.compact()
