@@ -47,7 +47,7 @@ def _schema(*fields: tuple[str, S.T.DataType]) -> S.T.StructType:
     return S.T.StructType([S.T.StructField(n, t) for n, t in fields])
 
 
-# Mart schemas, columns in their contract order.
+# Mart schemas, columns in their published order.
 SCHEMAS = {
     "transactions_in_usd": _schema(
         ("amount_in_usd", S.USD_AMOUNT), ("success", S.BOOL), ("currency", S.STRING),

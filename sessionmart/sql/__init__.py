@@ -8,7 +8,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text stored as ``<name>.sql`` in this folder."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

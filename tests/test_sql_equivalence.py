@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sessionmart import jobs
-from sessionmart.sql import available, reference_sql
+from sessionmart.sql import available, expected_sql
 
 from .oracle import assert_same
 
@@ -13,7 +13,7 @@ from .oracle import assert_same
 @pytest.mark.parametrize("name", available())
 def test_job_matches_sql(spark, mid_dir, name):
     df = getattr(jobs, name)(spark, mid_dir)
-    assert_same(df, mid_dir, reference_sql(name))
+    assert_same(df, mid_dir, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["session_analytics", "session_mart_full",
@@ -24,4 +24,4 @@ def test_job_matches_sql(spark, mid_dir, name):
                                   "upsert_sessions", "upsert_events", "tag_project"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_same(df, odd_dir, reference_sql(name))
+    assert_same(df, odd_dir, expected_sql(name))

@@ -12,7 +12,7 @@ import pytest
 
 from sessionmart.plans import incremental
 from sessionmart.sources.warehouse import Tables
-from sessionmart.sql import reference_sql
+from sessionmart.sql import expected_sql
 from sessionmart.streaming import session_load, weather_load
 
 from .oracle import assert_same
@@ -69,13 +69,13 @@ def test_session_load_in_pieces_matches_one_shot(
         gen, upto = session_load.stored_table(spark, wh, session_load.EVENTS_TABLE).generation()
         assert gen >= 1 and upto >= 1
     assert_same(session_load.final_sessions(spark, wh), small_dir,
-                reference_sql("incremental_session_load"))
+                expected_sql("incremental_session_load"))
     assert_same(session_load.final_events(spark, wh), small_dir,
-                reference_sql("incremental_event_load"))
+                expected_sql("incremental_event_load"))
     assert_same(session_load.final_mart(spark, wh, "session_analytics"), small_dir,
-                reference_sql("streaming_session_analytics"))
+                expected_sql("streaming_session_analytics"))
     assert_same(session_load.final_mart(spark, wh, "user_sessions_with_events_count"), small_dir,
-                reference_sql("streaming_event_counts"))
+                expected_sql("streaming_event_counts"))
 
 
 def test_session_load_restart_and_replay(spark, small_dir):
@@ -92,7 +92,7 @@ def test_session_load_restart_and_replay(spark, small_dir):
             for path in paths[half]:
                 os.link(path, os.path.join(landing, os.path.basename(path)))
         wh = _load(spark, small_dir, landing, root)
-    expected = reference_sql("incremental_session_load")
+    expected = expected_sql("incremental_session_load")
     assert_same(session_load.final_sessions(spark, wh), small_dir, expected)
 
     # Replaying a micro-batch (as after a failure before its commit) changes nothing.
@@ -105,7 +105,7 @@ def test_session_load_restart_and_replay(spark, small_dir):
     handler(lines, 10_001)
     assert_same(session_load.final_sessions(spark, wh), small_dir, expected)
     assert_same(session_load.final_events(spark, wh), small_dir,
-                reference_sql("incremental_event_load"))
+                expected_sql("incremental_event_load"))
 
 
 def test_bucket_count_follows_table_size():
