@@ -109,26 +109,43 @@ def batch_info(session_extracts: DataFrame, event_extracts: DataFrame) -> DataFr
     )
 
 
+def _line_flags(df: DataFrame, entity: str, rules: dict[str, str]) -> DataFrame:
+    """One row per distinct line: whether any required field is missing,
+    whether any present value breaks its rule, and the integer key (and page
+    id for events) where valid -- all in one projection."""
+    has_null = F.lit(False)
+    has_bad = F.lit(False)
+    for f in rules:
+        has_null = has_null | F.col(f).isNull()
+        has_bad = has_bad | problem(f, rules).isNotNull()
+    page = parse_int32("page_id") if "page_id" in rules else F.lit(None).cast("long")
+    return distinct_lines(df).select(
+        F.lit(entity).alias("entity"), "extract_id", "line_no",
+        has_null.alias("has_null"), has_bad.alias("has_bad"),
+        parse_int32("user_id").alias("user_id"), parse_int32("id").alias("id"),
+        page.alias("page_id"))
+
+
 def offending_lines(
     session_extracts: DataFrame, event_extracts: DataFrame, pages: DataFrame
 ) -> DataFrame:
-    """Distinct (extract_id, entity, line_no, reason) for every line that makes
-    its batch unloadable."""
+    """(extract_id, entity, line_no, reason) for every line that makes its
+    batch unloadable; a line appears once per reason it has."""
     line = ["extract_id", "entity", "line_no"]
-    nulls = not_null_violations(session_extracts, event_extracts).select(
-        *line, F.lit(NULL_FIELD).alias("reason"))
-    bad = domain_violations(session_extracts, event_extracts).select(
-        *line, F.lit(BAD_VALUE).alias("reason"))
-    dup_keys = duplicate_keys(session_extracts, event_extracts).select(
-        "entity", "extract_id", "user_id", "id")
-    keyed = _keyed_lines(session_extracts, SESSIONS).unionByName(
-        _keyed_lines(event_extracts, EVENTS))
-    repeated = keyed.join(dup_keys, ["entity", "extract_id", "user_id", "id"]).select(
+    flags = _line_flags(session_extracts, SESSIONS, SESSION_RULES).unionByName(
+        _line_flags(event_extracts, EVENTS, EVENT_RULES))
+    nulls = flags.where("has_null").select(*line, F.lit(NULL_FIELD).alias("reason"))
+    bad = flags.where("has_bad").select(*line, F.lit(BAD_VALUE).alias("reason"))
+    keyed = flags.where(F.col("user_id").isNotNull() & F.col("id").isNotNull())
+    key = ["entity", "extract_id", "user_id", "id"]
+    repeated_keys = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = keyed.join(repeated_keys.select(*key), key, "left_semi").select(
         *line, F.lit(REPEATED_KEY).alias("reason"))
-    unknown = orphan_events(event_extracts, pages).select(
-        "extract_id", F.lit(EVENTS).alias("entity"), "line_no",
-        F.lit(UNKNOWN_PAGE).alias("reason"))
-    return nulls.unionByName(bad).unionByName(repeated).unionByName(unknown).distinct()
+    known = pages.select(F.col("id").alias("_page"))
+    unknown = flags.where(F.col("page_id").isNotNull()).join(
+        known, F.col("page_id") == F.col("_page"), "left_anti").select(
+        *line, F.lit(UNKNOWN_PAGE).alias("reason"))
+    return nulls.unionByName(bad).unionByName(repeated).unionByName(unknown)
 
 
 def extract_quarantine(
