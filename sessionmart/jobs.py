@@ -9,9 +9,11 @@ back from it.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas as S
 from .operators import extracts, marts, quality, reports, upsert, weather
@@ -301,10 +303,6 @@ def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the typed source and warehouse tables in a new database, load
     the given warehouse tables into them, and list each table with its key,
     column count and row count."""
-    import uuid
-
-    from pyspark.sql import functions as F
-
     database = f"sessionmart_{uuid.uuid4().hex[:8]}"
     root = new_work_dir(spark, "typed_tables")
     catalog.create_typed_tables(spark, database, root)
@@ -370,12 +368,8 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A day's temperature history (fetched before the next midnight) with the
     readings of that day that arrived later appended, duplicates kept."""
-    from datetime import datetime as _dt
-
-    from pyspark.sql import functions as F
-
     obs = weather.observations(_t(spark, tables_dir).weather_payloads)
-    cut = (_dt.strptime(HISTORY_DAY, "%Y_%m_%d") + timedelta(days=1)).isoformat(sep=" ")
+    cut = (datetime.strptime(HISTORY_DAY, "%Y_%m_%d") + timedelta(days=1)).isoformat(sep=" ")
     cutoff = F.lit(cut).cast("timestamp_ntz")
     stored = weather.as_stored(
         weather.temperature_series(obs.where(F.col("fetched_at") < cutoff)),
