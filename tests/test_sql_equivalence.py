@@ -21,7 +21,11 @@ def test_job_matches_sql(spark, mid_dir, name):
                                   "cast_sessions", "cast_events", "domain_violations",
                                   "not_null_violations", "duplicate_keys", "orphan_events",
                                   "late_extract_rows", "stale_session_updates",
-                                  "upsert_sessions", "upsert_events", "tag_project"])
+                                  "upsert_sessions", "upsert_events", "tag_project",
+                                  "extract_quarantine", "load_batch_audit",
+                                  "incremental_session_load", "incremental_event_load",
+                                  "streaming_event_counts", "streaming_session_analytics",
+                                  "rejected_payloads", "parse_weather"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, odd_dir, expected_sql(name))
