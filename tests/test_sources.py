@@ -62,3 +62,43 @@ def test_typed_tables_are_created_once(spark):
     props = {r.key: r.value for r in
              spark.sql("SHOW TBLPROPERTIES sessionmart_catalog_test.user_sessions").collect()}
     assert props["primary_key"] == "project,user_id,id"
+
+
+class _FlakyTransport:
+    """Made-up transport for the test: fails ``failures`` times, then answers."""
+
+    def __init__(self, failures: int, status: int = 200, error: bool = True):
+        self.failures = failures
+        self.status = status
+        self.error = error
+        self.calls = 0
+
+    def __call__(self, url, params, timeout):
+        self.calls += 1
+        if self.calls <= self.failures:
+            if self.error:
+                raise ConnectionError("made-up failure")
+            return 503, "unavailable"
+        return self.status, '{"cod": 200}'
+
+
+def test_fetch_retries_until_the_budget_is_spent():
+    from sessionmart.sources.weather_api import fetch_one
+
+    t = _FlakyTransport(9)
+    assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0) == (200, '{"cod": 200}')
+    assert t.calls == 10
+    t = _FlakyTransport(10)
+    try:
+        fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0)
+    except ConnectionError:
+        pass
+    else:
+        raise AssertionError("the tenth failure must be raised")
+    assert t.calls == 10
+    # A 5xx status is retried; after the budget its status and body are landed.
+    t = _FlakyTransport(10, error=False)
+    assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0) == (503, "unavailable")
+    # A 401 is not retried: the parser rejects its body later.
+    t = _FlakyTransport(0, status=401)
+    assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0)[0] == 401 and t.calls == 1
