@@ -1,0 +1,49 @@
+"""The merge-on-read table: deltas resolve by staged version whatever order
+they arrive in, replays change nothing, and compaction keeps the table."""
+
+from __future__ import annotations
+
+import tempfile
+from datetime import datetime
+
+from sessionmart import schemas as S
+from sessionmart.sources.versioned_table import VersionedTable
+
+T0 = datetime(2026, 3, 28, 0, 0)
+
+
+def _session(user_id, sid, page):
+    return ("p", user_id, sid, True, page, T0, T0, T0)
+
+
+def _staged(spark, extract_id, extracted_minute, rows):
+    """Made-up typed staged rows of one batch, with their version columns."""
+    at = datetime(2026, 3, 28, 0, extracted_minute)
+    data = [(*r, at, extract_id, i + 1) for i, r in enumerate(rows)]
+    schema = S.T.StructType(S.SESSIONS.fields + [
+        S.T.StructField("extracted_at", S.NTZ), S.T.StructField("extract_id", S.LONG),
+        S.T.StructField("line_no", S.INT)])
+    return spark.createDataFrame(data, schema)
+
+
+def _state(table):
+    return sorted((r.user_id, r.id, r.page_name) for r in table.read().collect())
+
+
+def test_deltas_resolve_by_version_and_survive_compaction(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-"), S.SESSIONS, S.SESSION_KEY, 2)
+    table.create(spark.createDataFrame([_session(1, 1, "base"), _session(2, 1, "base")],
+                                       S.SESSIONS))
+    later = _staged(spark, 20, 20, [_session(1, 1, "later"), _session(3, 1, "new")])
+    earlier = _staged(spark, 10, 10, [_session(1, 1, "earlier"), _session(2, 1, "earlier")])
+    table.apply(later, batch_id=0)      # the later batch lands first
+    table.apply(earlier, batch_id=1)
+    expected = [(1, 1, "later"), (2, 1, "earlier"), (3, 1, "new")]
+    assert _state(table) == expected
+    table.apply(earlier, batch_id=1)    # a replayed batch rewrites its own delta
+    assert _state(table) == expected
+    table.compact()
+    assert table.generation() == (1, 1) and table.live_deltas() == []
+    assert _state(table) == expected
+    table.apply(_staged(spark, 30, 30, [_session(2, 1, "latest")]), batch_id=2)
+    assert _state(table) == [(1, 1, "later"), (2, 1, "latest"), (3, 1, "new")]
