@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared work folder and read it back.
-
-    Later steps then depend on files that survive the loss of any executor,
-    not on the plan that made them.
-    """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from .tables import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -7,9 +7,14 @@ and derives from its output the columns named in the function's docstring.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.warehouse import table_path
+from .decontamination import benchmark_passages
 from .shingle_join import near_duplicate_groups
+from .source_mix import draw_mix, measured
+from .text_quality import prose_verdicts
+from .toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +24,31 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents grouped where 3-word shingles overlap by 90%."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=3, percent=90)
+
+
+def documents_with_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, item_id, agreement``: every benchmark item found in a document, also with words replaced."""
+    found = benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("agreement").alias("agreement"))
+
+
+def prose_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distances to the corpus's languages and the verdict for every document (see ``prose_verdicts``)."""
+    return prose_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: how many words of each document the training mix takes."""
+    docs = _table(spark, tables_dir, "documents")
+    drawn = draw_mix(docs.select("doc_id", *measured(docs)))
+    return drawn.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: a fifth of the labels is held out of training, by a hash of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    scores = toxicity_scores(_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .graph import components, stored
+from .graph import components
+from .tables import likely_in, stored
 from .words import mix, shingle_set
 
 #: Highest probability that a pair at the threshold shares no band.
@@ -219,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     large = members.groupBy("root").agg(F.sum("n").alias("total")).where(F.col("total") > local_shingles)
     members = stored(members.join(large, "root", "left").select(
         "root", "node", F.col("first_id").alias("doc_id"), F.col("total").isNotNull().alias("is_large")), "neighbours")
-    texts = members.join(docs, "doc_id")
+    texts = members.join(likely_in(docs, members), "doc_id")
     groups = texts.where("not is_large").select("root", "node", "text").groupBy("root").applyInPandas(
         _linker(shingle, percent), "node long, component long")
     if members.where("is_large").limit(1).count():
