@@ -59,14 +59,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     items = benchmark.select("item_id", _words(F.col("text")).alias("item_words")).where(
         F.size("item_words") >= longest)
     seeds = items.select("item_id", "item_words", _seeds("item_words", masks).alias("seeds")).select(
-        "item_id", "item_words", F.posexplode("seeds").alias("n", "seed")).select(
+        "item_id", "item_words", F.posexplode_outer("seeds").alias("n", "seed")).select(
         "item_id", "item_words", F.floor(F.col("n") / len(masks)).cast("int").alias("item_at"), "seed").where(
         F.col("item_at") <= F.size("item_words") - longest)
     parts = max(1, -(-seeds.count() // broadcast_seeds))
 
+    # The outer form keeps the optimizer from testing for empty arrays before the
+    # projections, where it would compute the words anew for every position.
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     texts = texts.select("doc_id", "text_hash", "words", _seeds("words", masks).alias("seeds")).select(
-        "doc_id", "text_hash", "words", F.posexplode("seeds").alias("n", "seed"))
+        "doc_id", "text_hash", "words", F.posexplode_outer("seeds").alias("n", "seed"))
     compared = F.least(F.size("item_words"), F.lit(window))
     item_from = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((compared - longest) / 2).cast("int"),
                                              F.size("item_words") - compared))

@@ -6,16 +6,25 @@ and derives from its output the columns named in the function's docstring.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import table_path
 from .decontamination import benchmark_passages
+from .domain_relevance import cross_entropy_difference
+from .passages import shared_passages
+from .pseudonyms import pseudonymized
 from .shingle_join import near_duplicate_groups
 from .source_mix import draw_mix, measured
 from .text_quality import prose_verdicts
+from .token_counts import rank_file, section_tokens
 from .toxicity import toxicity_scores
 
+#: Setting that holds the secret key of the pseudonyms, as text.
+PSEUDONYM_KEY = "spark.sessionmart.pseudonymKey"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -52,3 +61,32 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity_scores(_table(spark, tables_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def relevance_to_good_prose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-entropies of every document under a model of those labelled good and one of all (see ``domain_relevance``)."""
+    docs = _table(spark, tables_dir, "documents")
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    return cross_entropy_difference(docs, docs.join(good, "doc_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with their places in both (see ``shared_passages``)."""
+    return shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's key; without one, a new key that nobody keeps, so no pseudonym can be undone."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    return key.encode() if key else secrets.token_bytes(32)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, text, n_replaced``: every document with pseudonyms for personal data."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonymized(docs, pseudonym_key(spark), count="n_replaced")
+
+
+def tokens_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document's opening line, body and closing line (see ``section_tokens``)."""
+    return section_tokens(_table(spark, tables_dir, "documents"), rank_file())
