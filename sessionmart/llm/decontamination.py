@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import likely_in, split_likely, stored
+
 #: Compared (1) and ignored (0) word positions of a window.
 MASKS = ("1101011", "11100011")
 #: Words compared around a hit; a shorter item is compared whole.
@@ -56,41 +58,47 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     Repeated rows give one row, and a null ``doc_id`` or ``item_id`` is kept.
     """
     longest = max(map(len, masks))
-    items = benchmark.select("item_id", _words(F.col("text")).alias("item_words")).where(
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item"), _words(F.col("text")).alias("item_words")).where(
         F.size("item_words") >= longest)
-    seeds = items.select("item_id", "item_words", _seeds("item_words", masks).alias("seeds")).select(
-        "item_id", "item_words", F.posexplode_outer("seeds").alias("n", "seed")).select(
-        "item_id", "item_words", F.floor(F.col("n") / len(masks)).cast("int").alias("item_at"), "seed").where(
-        F.col("item_at") <= F.size("item_words") - longest)
+    seeds = items.select("item", F.size("item_words").alias("length"), _seeds("item_words", masks).alias("seeds")).select(
+        "item", "length", F.posexplode_outer("seeds").alias("n", "seed")).select(
+        "item", "length", F.floor(F.col("n") / len(masks)).cast("int").alias("item_at"), "seed").where(
+        F.col("item_at") <= F.col("length") - longest).distinct()
     parts = max(1, -(-seeds.count() // broadcast_seeds))
 
     # The outer form keeps the optimizer from testing for empty arrays before the
     # projections, where it would compute the words anew for every position.
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "text_hash", "words", _seeds("words", masks).alias("seeds")).select(
-        "doc_id", "text_hash", "words", F.posexplode_outer("seeds").alias("n", "seed"))
-    compared = F.least(F.size("item_words"), F.lit(window))
-    item_from = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((compared - longest) / 2).cast("int"),
-                                             F.size("item_words") - compared))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
+    found = found.select("doc_id", "text_hash", _seeds("words", masks).alias("seeds")).select(
+        "doc_id", "text_hash", F.posexplode_outer("seeds").alias("n", "seed"))
+    # Windows start at every half window, so a hit lies wholly in one of them.
+    half = window // 2
+    item_from = F.greatest(F.lit(0), F.least(F.floor(F.col("item_at") / half).cast("int") * half, F.col("length") - window))
     doc_from = F.floor(F.col("n") / len(masks)).cast("int") - F.col("item_at") + item_from
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.col("compared") - 1), lambda i: F.get(
-        "words", F.col("doc_from") + i) == F.get("item_words", F.col("item_from") + i)))
-
-    found = None
+    hits = None
     for part in range(parts):
         some = seeds.where(F.pmod(F.col("seed"), F.lit(parts)) == part) if parts > 1 else seeds
-        hits = texts.join(F.broadcast(some), "seed").select(
-            "doc_id", "text_hash", "item_id", "words", "item_words", compared.alias("compared"),
-            item_from.alias("item_from"), doc_from.alias("doc_from"))
-        hits = hits.select("doc_id", "text_hash", "item_id", (100 * equal / F.col("compared")).alias("agreement"))
-        found = hits if found is None else found.union(hits)
-    return found.where(F.col("agreement") >= agreement).groupBy("doc_id", "text_hash", "item_id").agg(
-        F.max("agreement").alias("agreement"))
+        met = found.join(F.broadcast(some), "seed").select(
+            "doc_id", "text_hash", "item", item_from.alias("item_from"), doc_from.alias("doc_from"))
+        hits = met if hits is None else hits.union(met)
+    hits = stored(hits.distinct().groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("item", "item_from", "doc_from")).alias("hits")), "seed-hits")
+
+    texts = likely_in(docs.select("doc_id", "text"), hits).withColumnRenamed("doc_id", "id")
+    beside = hits.join(texts, hits["doc_id"].eqNullSafe(texts["id"]) & (hits["text_hash"] == F.xxhash64("text"))).select(
+        "doc_id", "text_hash", "hits", _words(F.col("text")).alias("words")).select(
+        "doc_id", "text_hash", "words", F.inline("hits")).join(items, "item")
+    compared = F.least(F.size("item_words"), F.lit(window))
+    equal = F.size(F.filter(F.sequence(F.lit(0), compared - 1), lambda i: F.get(
+        "words", F.col("doc_from") + i) == F.get("item_words", F.col("item_from") + i)))
+    return beside.select("doc_id", "text_hash", "item_id", (100 * equal / compared).alias("agreement")).where(
+        F.col("agreement") >= agreement).groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    found = benchmark_passages(docs, benchmark, **settings).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
-                     & (F.xxhash64(docs["text"]) == found["found_hash"]), "left_anti")
+    found = stored(benchmark_passages(docs, benchmark, **settings), "leaks")
+    clean, others = split_likely(docs, found)
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return clean.union(others.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
+                                   & (F.xxhash64("text") == F.col("_hash")), "left_anti"))

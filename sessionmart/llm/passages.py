@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import likely_in, stored
 from .words import window_hashes, word_hashes
 
 #: Words in a seed, and seeds from which one is chosen.
 SEED_WORDS = 6
-WINDOW = 20
+WINDOW = 16
 #: Words kept before and from each seed, one byte each.
-BEFORE, AFTER = 20, 28
+BEFORE, AFTER = 24, 32
+#: Rows of the bit table (8 bytes each) that spares most unshared seeds the join.
+SEED_FILTER_ROWS = 1 << 20
 #: Points that a gap costs for each word on either side; a seed brings SEED_WORDS points.
 GAP_COST = 0.1
 #: Points by which an extension may fall below its best before it ends.
@@ -187,7 +189,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
         F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sample, columns)
     firsts = sampled.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")).where(
         "other_id < last_id").drop("last_id")
-    shared = stored(sampled.join(firsts, "seed"), "shared-seeds")
+    firsts = stored(firsts, "first-documents")
+    shared = stored(likely_in(sampled, firsts, "seed", SEED_FILTER_ROWS).join(firsts, "seed"), "shared-seeds")
     first = shared.where("doc_id = other_id").groupBy("seed").agg(F.min(F.struct("at", "words")).alias("first"))
     matches = shared.where("doc_id <> other_id").join(first, "seed").groupBy("doc_id", "other_id").agg(
         F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("other_at"), "words",

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .graph import components
-from .tables import likely_in, stored
+from .tables import likely_in, split_likely, stored
 from .words import mix, shingle_set
 
 #: Highest probability that a pair at the threshold shares no band.
@@ -250,7 +250,10 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80
 
     Rows without ``doc_id`` stay; of rows equal in ``doc_id`` and text one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    groups = stored(near_duplicate_groups(docs, shingle, percent), "near-duplicates")
+    dropped = groups.where("component_id <> doc_id").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single, others = split_likely(docs, dropped.union(repeated))
+    others = others.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = others.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
+    return single.union(others.select(*docs.columns))

@@ -23,15 +23,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` may be in ``ids(doc_id)``, to shuffle few texts in a join.
+def split_likely(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS,
+                 ) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``column`` has surely no value of ``ids``, and the others.
 
-    A bit table of fixed size is broadcast and tested against each row.  No row
-    of ``ids`` is missed; some others pass, more of them the more ids there are.
+    A bit table of fixed size is broadcast and tested against each row, so that
+    only the others have to be shuffled in an exact join.  The more ids there
+    are, the more rows are among the others without need.
     """
-    hashed = F.xxhash64("doc_id")
-    place, bit = F.pmod(hashed, F.lit(FILTER_ROWS)), F.pmod(F.shiftright(hashed, 20), F.lit(64)).cast("int")
+    hashed = F.xxhash64(column)
+    place, bit = F.pmod(hashed, F.lit(rows)), F.pmod(F.shiftright(hashed, 20), F.lit(64)).cast("int")
     bits = ids.groupBy(place.alias("_place")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    tested = docs.withColumn("_place", place).withColumn("_bit", bit).join(F.broadcast(bits), "_place")
-    return tested.where("(shiftrightunsigned(_bits, _bit) & 1) = 1").select(*docs.columns)
+    tested = docs.withColumn("_place", place).withColumn("_bit", bit).join(F.broadcast(bits), "_place", "left")
+    is_set = "(shiftrightunsigned(_bits, _bit) & 1) = 1"
+    return (tested.where(f"coalesce(not {is_set}, true)").select(*docs.columns),
+            tested.where(is_set).select(*docs.columns))
+
+
+def likely_in(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS) -> DataFrame:
+    """The rows of ``docs`` whose ``column`` may have a value of ``ids``."""
+    return split_likely(docs, ids, column, rows)[1]

@@ -27,10 +27,10 @@ COUNTERS = 50_000
 #: A word is common when it makes up at least this share of its language.
 COMMON_SHARE = 0.002
 #: Texts with fewer words say too little for their word histogram to be judged.
-MIN_WORDS_FOR_HISTOGRAM = 100
+MIN_WORDS_FOR_HISTOGRAM = 50
 #: Largest distances (0: same, 1: nothing in common) at which a text is kept.
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.72
+MAX_WORD_DISTANCE = 0.46
 
 CLASSES = ("lower", "upper", "digit", "beyond ASCII", "sentence mark", "other mark", "space", "control")
 

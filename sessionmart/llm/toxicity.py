@@ -11,12 +11,13 @@ both are held against terms learned from labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +27,13 @@ from .words import encoded
 #: Labelled documents that the terms are learned from, at most.
 TRAINING_ROWS = 10_000
 #: Lengths of word beginnings that can be terms, besides whole words.
-STEMS = (4, 5, 6)
-#: Clean documents with a term count so many times against it.
-CLEAN_WEIGHT = 5
-#: Toxic documents that a term must explain, beyond those already explained.
+STEMS = (4, 5, 6, 7)
+#: Each clean document with a term outweighs so many toxic ones.
+PURITY = 3
+#: Weight of toxic documents that a term must explain.
 LEAST_SUPPORT = 2
+#: Weight that a toxic document keeps after each term that explains it.
+EXPLAINED = 0.5
 
 #: Letters that a character can stand for in a disguised word.
 LOOK_ALIKES = {
@@ -38,12 +41,8 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "+": "t", "|": "il",
 }
 
-#: Single letters with one separator between them; letters around look-alikes; stretched letters.
-_DISGUISED = re.compile(
-    rb"(?<![^\s])[a-z0-9@$!](?:[ .*_-][a-z0-9@$!]){3,}(?![^\s.,;:?!])"
-    rb"|(?<![^\s(\"'])[0-9@$!+]{0,2}[a-z]+(?:[0-9@$!+|]{1,3}[a-z]+)+[0-9@$!+]?"
-    rb"|(?<![^\s(\"'])[0-9@$!]{1,2}[a-z]{2,}"
-    rb"|[a-z]*([a-z])\1\1[a-z]*")
+#: Letters with one separator between them.
+_SPACED = re.compile(rb"(?<!\S)[a-z0-9@$!](?:[ .*_-][a-z0-9@$!]){3,}(?![^\s.,;:?!])")
 
 _SYMBOLS = 64
 
@@ -58,6 +57,7 @@ def _character_codes() -> np.ndarray:
 
 
 _CODES = _character_codes()
+_LOOKS_ALIKE = np.isin(np.arange(256), [ord(c) for c in LOOK_ALIKES])
 #: Lower-case bytes with everything but letters, digits and non-ASCII made a space.
 _PLAIN = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
@@ -122,23 +122,44 @@ def restore(passage: str, model: np.ndarray) -> str:
     return max(best.values())[1].strip()
 
 
+def disguised(data: bytes) -> set[bytes]:
+    """Passages of a lower-case text in which words may be disguised.
+
+    These are words with a look-alike before a letter, words with a letter three
+    times in a row, and runs of single letters.
+    """
+    codes = np.frombuffer(b"   " + data + b"    ", np.uint8)
+    letter, blank = (codes >= 97) & (codes <= 122), codes <= 32
+    marks = _LOOKS_ALIKE[codes[:-1]] & letter[1:]
+    marks[:-1] |= (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]) & letter[:-2]
+    found = set()
+    for at in (np.flatnonzero(marks) - 3).tolist():
+        start = max(data.rfind(c, 0, at + 1) for c in (b" ", b"\n", b"\t")) + 1
+        end = min((e for c in (b" ", b"\n", b"\t") if (e := data.find(c, at)) >= 0), default=len(data))
+        found.add(data[start:end].strip(b".,;:?!\"'()"))
+    single = ~blank[1:-1] & (blank[:-2] | (codes[:-2] < 48)) & (blank[2:] | (codes[2:] < 48))
+    if (single[:-6] & single[2:-4] & single[4:-2] & single[6:]).any():
+        found.update(m[0] for m in _SPACED.finditer(data))
+    return found
+
+
 def _reader(model: np.ndarray):
     """A function from a text to its distinct words, written and restored."""
     @lru_cache(maxsize=100_000)
     def restored(passage: bytes) -> str:
-        return restore(passage.decode("ascii"), model)
+        return restore(passage.decode("utf-8", "replace"), model)
 
     def words(text: str | None) -> set[str]:
         data = encoded(text, fold_case=True)
         found = set(data.translate(_PLAIN).decode("utf-8", "replace").split())
-        found.update(restored(m[0]) for m in _DISGUISED.finditer(data))
+        found.update(map(restored, disguised(data)))
         return found
     return words
 
 
-def _terms_of(words: set[str]) -> set[str]:
+def _terms_of(words: set[str], stems: tuple[int, ...] = STEMS) -> set[str]:
     """Whole words, and their beginnings marked by a star."""
-    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
+    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in stems))
 
 
 def _term_reader(model: np.ndarray, only: frozenset[str] | None = None):
@@ -157,8 +178,8 @@ def learn_terms(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: int
 
     ``labels`` has ``doc_id, toxic`` (0 or 1); at most ``rows`` of them are
     used, chosen by a hash, and equal texts count once.  Terms are taken
-    greedily: the next one explains most toxic documents not explained so far,
-    at the least cost in clean ones, so words that merely occur beside it are passed over.
+    greedily, each for the toxic documents that earlier ones explain least, so
+    words that merely occur beside a toxic one are passed over.
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(
@@ -169,39 +190,60 @@ def learn_terms(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: int
     counts = texts.mapInArrow(_term_reader(model), terms).select("toxic", F.explode("terms").alias("term")).groupBy(
         "term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
     useful = {r.term: (r.bad, r.clean) for r in counts.where(
-        (F.col("bad") - CLEAN_WEIGHT * F.col("clean")) >= LEAST_SUPPORT).collect()}
+        (F.col("bad") >= LEAST_SUPPORT) & (F.col("bad") >= PURITY * F.col("clean"))).collect()}
     toxic = [set(r.terms) for r in texts.where("toxic = 1").mapInArrow(
         _term_reader(model, frozenset(useful)), terms).toLocalIterator()]
-    left = Counter(term for terms in toxic for term in terms)
+    return choose_terms(toxic, useful)
+
+
+def choose_terms(toxic: list[set[str]], useful: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """The terms that explain the toxic documents best, one after another.
+
+    ``useful`` has the numbers of toxic and of clean documents with each term.
+    """
+    holders: dict[str, list[int]] = {}
+    for number, terms in enumerate(toxic):
+        for term in terms & useful.keys():
+            holders.setdefault(term, []).append(number)
+    weight = np.ones(len(toxic))
+    gain = lambda term: weight[holders[term]].sum() - PURITY * useful[term][1]
+    waiting = [(-gain(term), term.endswith("*"), term) for term in holders]
+    heapify(waiting)
     learned: dict[str, float] = {}
-    while left:
-        gain, term = max((n - CLEAN_WEIGHT * useful[t][1], t) for t, n in left.items())
-        if gain < LEAST_SUPPORT:
-            break
+    while waiting:
+        *_, term = heappop(waiting)
+        now = gain(term)
+        if now < LEAST_SUPPORT:
+            continue
+        if waiting and -now > waiting[0][0]:  # it has lost weight since: look again later
+            heappush(waiting, (-now, term.endswith("*"), term))
+            continue
         bad, clean = useful[term]
         learned[term] = (bad + 1) / (bad + clean + 2)
-        for terms in toxic:
-            if term in terms:
-                left.subtract(terms)
-                terms.clear()
-        left = +left
+        weight[holders[term]] *= EXPLAINED
     return learned
 
 
 def _scorer(model: np.ndarray, terms: dict[str, float], usual: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _reader(model)
-        for batch in batches:
-            scores = []
-            for text in batch.column("text").to_pylist():
-                clean = 1 - usual
-                for term in _terms_of(words(text)) & terms.keys():
-                    clean *= 1 - terms[term]
-                scores.append(1 - clean)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+    """A function from texts to their scores."""
+    words = _reader(model)
+    stems = tuple({len(term) - 1 for term in terms if term.endswith("*")})
+
+    def score(texts: pa.Array) -> pa.Array:
+        scores = []
+        for text in texts.to_pylist():
+            clean = 1 - usual
+            for term in _terms_of(words(text), stems) & terms.keys():
+                clean *= 1 - terms[term]
+            scores.append(1 - clean)
+        return pa.array(scores, pa.float64())
     return score
 
 
+#: Score of a text without any learned term.
+USUAL = 0.02
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """``doc_id, score`` for each row of ``docs(doc_id, text)``: 0 to 1, toxic from 0.5 up.
 
@@ -211,13 +253,24 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     """
     model = character_model(docs)
     terms = learn_terms(docs, labels, model, rows)
-    return docs.select("doc_id", "text").mapInArrow(_scorer(model, terms, 0.02), "doc_id long, score double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(model, terms, USUAL)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), score(batch.column("text"))], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents scored under the threshold, with all their columns.
+    """The documents scored under the threshold, with all their columns (see ``toxicity_scores``)."""
+    model = character_model(docs)
+    terms = learn_terms(docs, labels, model)
+    place = docs.columns.index("text")
 
-    Rows without ``doc_id`` stay: nothing can name them.
-    """
-    toxic = toxicity_scores(docs, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(model, terms, USUAL)
+        for batch in batches:
+            yield batch.filter(pc.less(score(batch.column(place)), threshold))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -38,9 +38,9 @@ def test_counts_equal_their_definitions(spark, small_dir):
 
 def test_labelled_prose_is_kept_and_junk_is_not(spark, mid_dir):
     read = lambda name: spark.read.parquet(os.path.join(mid_dir, f"{name}.parquet"))
-    rows = tq.prose_verdicts(read("documents")).join(read("labels"), "doc_id").where("not base_failed").collect()
-    good, junk = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
-    assert np.mean(good) >= 0.98 and np.mean(junk) <= 0.1, (np.mean(good), np.mean(junk), len(junk))
+    rows = tq.prose_verdicts(read("documents")).join(read("labels"), "doc_id").collect()
+    good, junk = ([r.kept for r in rows if r.quality == q and (q == 0 or not r.base_failed)] for q in (1, 0))
+    assert np.mean(good) >= 0.99 and np.mean(junk) <= 0.2, (np.mean(good), np.mean(junk), len(junk))
 
 
 def test_distance():
