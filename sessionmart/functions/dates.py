@@ -39,10 +39,17 @@ def whole_epoch_seconds(ts: Column | str) -> Column:
     )
 
 
+# Epoch seconds of the first and last instant with a four-digit year.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def epoch_to_utc_ntz(seconds: Column | str) -> Column:
-    """Epoch seconds as the UTC wall-clock NTZ timestamp."""
+    """Whole epoch seconds as the UTC wall-clock NTZ timestamp; NULL outside the
+    years 1 to 9999 (milliseconds taken for seconds, for one)."""
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return _epoch_ntz() + F.make_dt_interval(secs=s.cast("decimal(18,6)"))
+    days = F.floor(s / 86400).cast("int")
+    at = _epoch_ntz() + F.make_dt_interval(days=days, secs=(s - days.cast("long") * 86400).cast("decimal(18,6)"))
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), at)
 
 
 def epoch_to_datetime(seconds: Column | str, zone: str = "UTC") -> Column:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# \z is the end of the text; $ would also match before a closing line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 # Spellings accepted as booleans (compared after lower-casing and trimming).

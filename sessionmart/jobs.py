@@ -20,7 +20,7 @@ from .operators import extracts, marts, quality, reports, upsert, weather
 from .plans import batch_audit, refresh
 from .runtime import new_work_dir
 from .sources import catalog, csv_stage, readings_store, table_store
-from .sources.warehouse import Tables
+from .sources.warehouse import Tables, read_table, table_path
 from .streaming import session_load, weather_load
 
 # The instant and look-back used by the slice reports.
@@ -294,9 +294,10 @@ def raw_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'raw_tables')}/user_sessions_raw"
     typed = extracts.cast_sessions(t.session_extracts)
     latest = table_store.latest_batch_per_project(typed, t.session_extracts)
-    table_store.load_raw_batch(latest.drop("extracted_at"), path)
-    return table_store.read_table(spark, path).select(
-        *S.SESSIONS.names, "extract_id", "line_no")
+    latest = latest.select(*S.SESSIONS.names, "extract_id", "line_no")
+    projects = t.session_extracts.select(extracts.project_tag().alias("project")).distinct()
+    table_store.load_raw_batch(latest, path, projects)
+    return table_store.read_raw(spark, path, latest.schema)
 
 
 def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,25 +407,12 @@ def parquet_read_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streaming loads -------------------------------------------------------------
 
-SESSION_EXTRACTS_GLOB = "session_extracts.parquet"
-EVENT_EXTRACTS_GLOB = "event_extracts.parquet"
-WEATHER_PAYLOADS_GLOB = "weather_payloads.parquet"
-
-# Completed loads of this process, by tables folder: the four load queries
-# report different tables of the same run, so the run happens once.
-_session_loads: dict[tuple[str, str], session_load.Warehouse] = {}
-
-
 def _session_load(spark: SparkSession, tables_dir: str) -> session_load.Warehouse:
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _session_loads:
-        t = _t(spark, tables_dir)
-        _session_loads[key] = session_load.run_session_load(
-            spark, tables_dir, new_work_dir(spark, "session_load"),
-            sessions=t.user_sessions, events=t.site_events, pages=t.site_pages,
-            payments=t.payments, rates=t.exchange_rates,
-            session_glob=SESSION_EXTRACTS_GLOB, event_glob=EVENT_EXTRACTS_GLOB)
-    return _session_loads[key]
+    t = _t(spark, tables_dir)
+    return session_load.run_session_load(
+        spark, table_path(tables_dir, "session_extracts"), table_path(tables_dir, "event_extracts"),
+        new_work_dir(spark, "session_load"), lambda name: read_table(spark, tables_dir, name),
+        sessions=t.user_sessions, events=t.site_events)
 
 
 def incremental_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,7 +450,7 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     temperature series."""
     work = new_work_dir(spark, "weather_load")
     weather_load.run_weather_load(
-        spark, tables_dir, f"{work}/series", f"{work}/checkpoint", glob=WEATHER_PAYLOADS_GLOB)
+        spark, table_path(tables_dir, "weather_payloads"), f"{work}/series", f"{work}/checkpoint")
     return weather_load.stored_series(spark, f"{work}/series", "temperature")
 
 

@@ -9,7 +9,8 @@ each point is tagged with its single bucket, and the join key gains the
 bucket.  A pair is produced exactly once (a point has one bucket) and only
 rows sharing a bucket are compared, so the work per task is bounded by how
 busy one user is within one bucket, and adaptive execution can still split a
-hot (key, bucket) partition.
+hot (key, bucket) partition.  Intervals of over a month are rare; they take
+buckets of ten years, so that none is repeated more than about a thousand times.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import time_bucket
+from ..functions.dates import time_bucket, whole_epoch_seconds
 
 # One hour: sessions last minutes to hours, so an interval spans few buckets.
 DEFAULT_BUCKET_SECONDS = 3600
 
+# Longest interval that takes the narrow buckets, and the width of the others.
+LONGEST_NARROW_SECONDS = 31 * 86400
+WIDE_BUCKET_SECONDS = 3652 * 86400
+
 _BUCKET = "_time_bucket"
 
 
@@ -51,13 +56,18 @@ def interval_join(
 
     Column names other than ``keys`` must not clash between the two sides.
     """
-    spans = bucket_spans(intervals, start, end, bucket_seconds)
-    tagged = points.withColumn(_BUCKET, time_bucket(at, bucket_seconds))
-    return (
-        spans.join(tagged, [*keys, _BUCKET])
-        .where(F.col(at).between(F.col(start), F.col(end)))
-        .drop(_BUCKET)
-    )
+    long = whole_epoch_seconds(end) - whole_epoch_seconds(start) > LONGEST_NARROW_SECONDS
+
+    def paired(some: DataFrame, width: int) -> DataFrame:
+        tagged = points.withColumn(_BUCKET, time_bucket(at, width))
+        return (
+            bucket_spans(some, start, end, width).join(tagged, [*keys, _BUCKET])
+            .where(F.col(at).between(F.col(start), F.col(end)))
+            .drop(_BUCKET)
+        )
+
+    return paired(intervals.where(~long), bucket_seconds).union(
+        paired(intervals.where(long), WIDE_BUCKET_SECONDS))
 
 
 def interval_self_overlaps(
@@ -71,20 +81,18 @@ def interval_self_overlaps(
     """Pairs (a, b) of rows with equal ``keys`` and ``a.ident < b.ident`` whose
     closed spans intersect.
 
-    Both rows are spread over their buckets; a pair is kept only in the bucket
-    that holds the overlap's start, so each pair appears once without a
-    distinct.  Returns keys, ``<ident>_a``, ``<ident>_b``, ``overlap_start``
-    and ``overlap_end``.
+    Two spans intersect exactly when one starts inside the other, so the starts
+    are joined as points; of a pair, the later start counts (at a tie, the
+    larger ident's), which gives each pair once.  Returns keys, ``<ident>_a``,
+    ``<ident>_b``, ``overlap_start`` and ``overlap_end``.
     """
-    spans = bucket_spans(intervals.select(*keys, ident, start, end), start, end, bucket_seconds)
-    a = spans.select(*keys, _BUCKET, *[F.col(c).alias(f"{c}_a") for c in (ident, start, end)])
-    b = spans.select(*keys, _BUCKET, *[F.col(c).alias(f"{c}_b") for c in (ident, start, end)])
-    pairs = a.join(b, [*keys, _BUCKET]).where(F.col(f"{ident}_a") < F.col(f"{ident}_b"))
-    o_start = F.greatest(F.col(f"{start}_a"), F.col(f"{start}_b"))
-    o_end = F.least(F.col(f"{end}_a"), F.col(f"{end}_b"))
+    rows = intervals.where(F.col(end) >= F.col(start)).select(*keys, ident, start, end)
+    starts = rows.select(*keys, *[F.col(c).alias(f"_{c}") for c in (ident, start, end)])
+    this, other = F.col(ident), F.col(f"_{ident}")
     return (
-        pairs.where(o_start <= o_end)
-        .where(F.col(_BUCKET) == time_bucket(o_start, bucket_seconds))
-        .select(*keys, f"{ident}_a", f"{ident}_b",
-                o_start.alias("overlap_start"), o_end.alias("overlap_end"))
+        interval_join(rows, starts, keys, start, end, f"_{start}", bucket_seconds)
+        .where((this != other) & ((F.col(start) < F.col(f"_{start}")) | (this < other)))
+        .select(*keys, F.least(this, other).alias(f"{ident}_a"), F.greatest(this, other).alias(f"{ident}_b"),
+                F.col(f"_{start}").alias("overlap_start"),
+                F.least(F.col(end), F.col(f"_{end}")).alias("overlap_end"))
     )

@@ -44,19 +44,6 @@ def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str])
     )
 
 
-def merge_versioned(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Upsert ``batch`` (typed staged rows with version columns) into ``target``
-    (``columns`` plus optional applied-version columns).  Returns ``columns``
-    plus the applied-version columns, one row per key of either side."""
-    if not set(_APPLIED) <= set(target.columns):
-        target = target.select(*columns, *[F.lit(None).cast(t).alias(a) for a, t in
-                                            zip(_APPLIED, ("timestamp_ntz", "long", "int"))])
-    incoming = batch.select(*columns, *[F.col(c).alias(a) for c, a in zip(VERSION_COLUMNS, _APPLIED)])
-    return resolve_latest(target.select(*columns, *_APPLIED).unionByName(incoming), key, columns)
-
-
 def resolve_latest(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key from rows that carry applied-version columns: the row
     with the highest version (rows without a version lose to every staged
@@ -71,8 +58,12 @@ def resolve_latest(rows: DataFrame, key: Sequence[str], columns: Sequence[str])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Upsert staged rows into a table without versions; returns ``columns``."""
-    return merge_versioned(target.select(*columns), batch, key, columns).select(*columns)
+    """Upsert staged rows into a table without versions; returns ``columns``.
+    The batch is reduced to its winners first, so the table is neither sorted
+    nor aggregated: its rows with a changed key are left out."""
+    winners = latest_per_key(batch, key, columns).select(*columns)
+    kept = target.select(*columns).join(winners.select(*key), [*key], "left_anti").select(*columns)
+    return kept.union(winners)
 
 
 APPLIED_VERSION_COLUMNS = _APPLIED

@@ -42,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
     neither is set, makes a new local folder and registers it, which is only
-    suitable for single-machine runs and tests.
+    suitable for single-machine runs and tests; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sessionmart-")
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -10,18 +10,20 @@ embedded newlines, microseconds).  The options below round-trip all of them:
 NULL is written as ``\\N`` and an empty text as ``""``; quotes are doubled;
 spaces are kept; multi-line values are read back whole; and every source
 field is read with an explicit all-text schema, so nothing is inferred.  A
-field whose text is exactly ``\\N`` would read back as NULL.
+text that is itself ``\\N`` is written with one more backslash, as is one that
+already looks so.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..functions.dates import day_stamp
 from ..operators.extracts import distinct_lines, project_tag
+from .table_store import clustered_for_write
 
 NULL_TEXT = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -60,21 +62,38 @@ def read_schema(entity: str) -> T.StructType:
            T.StructField("extract_id", S.LONG)])
 
 
+def _escaped(name: str) -> Column:
+    return F.when(F.col(name).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name)).alias(name)
+
+
+def _unescaped(name: str) -> Column:
+    return F.when(F.col(name).rlike(r"^\\\\+N\z"), F.substring(name, 2, 2**31 - 1)).otherwise(F.col(name)).alias(name)
+
+
 def stage_batches(extracts: DataFrame, root: str, entity: str) -> None:
     """Write each distinct staged line of ``entity`` into the file group of its
     project, day and batch, replacing those groups if they exist."""
-    cols = [f.name for f in file_schema(entity).fields]
+    meta = ["line_no", "connection_id", "extracted_at"]
+    cols = [*meta, *[_escaped(f) for f in ENTITY_FIELDS[entity]]]
     staged = distinct_lines(extracts).select(
         *cols, project_tag().alias("project"),
         day_stamp("extracted_at").alias("day"), "extract_id")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(staged, PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**WRITE_OPTIONS).partitionBy(*PARTITIONS).csv(f"{root}/{entity}"))
 
 
 def read_staged(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Read staged files of ``entity`` back as text, exactly as staged."""
-    return (spark.read.schema(read_schema(entity)).options(**READ_OPTIONS)
-            .csv(f"{root}/{entity}"))
+    rows = spark.read.schema(read_schema(entity)).options(**READ_OPTIONS).csv(f"{root}/{entity}")
+    return rows.select(*[_unescaped(c) if c in ENTITY_FIELDS[entity] else c for c in rows.columns])
+
+
+def land_staged(spark: SparkSession, root: str, landing_root: str) -> None:
+    """Hand staged files over to the session load: append them as the Parquet
+    extracts (``session_extracts``, ``event_extracts``) that it streams from."""
+    for entity, schema in (("sessions", S.SESSION_EXTRACTS), ("events", S.EVENT_EXTRACTS)):
+        (read_staged(spark, root, entity).select(*schema.names)
+         .write.mode("append").parquet(f"{landing_root}/{entity[:-1]}_extracts"))
 
 
 def staged_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -28,17 +28,15 @@ USER_BUCKET = "user_bucket"
 DEFAULT_USER_BUCKETS = 16
 
 
-# Target rows per (project, user bucket) folder of the largest table, and the
-# bound on buckets per project.
+# Target rows per (project, user bucket) folder of the largest table.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 def choose_buckets(largest_rows: int, projects: int = 1) -> int:
     """Buckets per project so that a folder holds about ``ROWS_PER_BUCKET``
     rows of the largest table."""
     per_project = largest_rows / max(projects, 1)
-    return int(min(MAX_BUCKETS, max(1, -(-per_project // ROWS_PER_BUCKET))))
+    return int(max(1, -(-per_project // ROWS_PER_BUCKET)))
 
 
 def user_bucket(buckets: int = DEFAULT_USER_BUCKETS, column: str = "user_id") -> Column:
@@ -76,20 +74,28 @@ def clustered_for_write(
 def write_user_table(df: DataFrame, path: str, buckets: int = DEFAULT_USER_BUCKETS) -> None:
     """Write a table keyed by (project, user_id, ...) partitioned by project
     and user bucket, replacing whatever was at ``path``."""
-    parts = ["project", USER_BUCKET]
-    write_table(clustered_for_write(df.withColumn(USER_BUCKET, user_bucket(buckets)), parts,
-                                    ["user_id", "id"]), path, parts)
+    parts = [TAG_FOLDER, USER_BUCKET]
+    rows = df.withColumn(USER_BUCKET, user_bucket(buckets)).withColumn(TAG_FOLDER, tag_folder())
+    write_table(clustered_for_write(rows, parts, ["user_id", "id"]), path, parts)
 
 
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a stored table; with ``schema``, select and cast its columns (the
-    partition columns are dropped unless the schema names them)."""
-    df = spark.read.parquet(path)
+    """Read a stored table; with ``schema``, its columns and types as written,
+    so an empty table reads back and a tag of digits stays text."""
     if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+# Partition folder of the tag; the tag itself stays a column of the files, since
+# a folder name cannot tell an empty tag from none.
+TAG_FOLDER = "project_folder"
+
+
+def tag_folder() -> Column:
+    return F.coalesce(F.nullif("project", F.lit("")), F.lit("_"))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -110,10 +116,22 @@ def latest_batch_per_project(typed_sessions: DataFrame, session_extracts: DataFr
     return typed_sessions.join(latest, ["project", "extracted_at"])
 
 
-def load_raw_batch(batch: DataFrame, path: str) -> None:
-    """Replace the raw rows of the projects present in ``batch``; other
-    projects keep their own latest batch."""
-    replace_partitions(batch, path, ["project"])
+def load_raw_batch(batch: DataFrame, path: str, projects: DataFrame | None = None) -> None:
+    """Replace the raw rows of each project in ``batch``; other projects keep
+    their own latest batch.  A project of ``projects(project)`` without a row in
+    ``batch`` has staged no valid row: its old rows go."""
+    folder = tag_folder().alias(TAG_FOLDER)
+    rows = batch.select("*", folder)
+    if projects is not None:
+        # One row of nulls makes the folder be replaced; readers pass over it.
+        empty = projects.join(batch.select("project").distinct(), "project", "left_anti").select(folder).distinct()
+        rows = rows.unionByName(empty, allowMissingColumns=True)
+    replace_partitions(rows, path, [TAG_FOLDER])
+
+
+def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The raw table that ``load_raw_batch`` keeps."""
+    return read_table(spark, path, schema).where(F.col("project").isNotNull())
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Layout under the table's root::
 
-    base/gen=<g>/project=<p>/user_bucket=<b>/   full table, generation g
-    deltas/batch=<n>/                            latest staged row per key of batch n
+    base/gen=<g>/project_folder=<p>/user_bucket=<b>/  full table, generation g
+    deltas/batch=<n>/                            latest row per key and staged batch
     generations/gen=<g>/                         commit marker: g and the last
                                                  delta batch folded into it
 
@@ -34,7 +34,7 @@ from ..operators.upsert import APPLIED_VERSION_COLUMNS, latest_per_key, resolve_
 from . import fs, table_store
 
 VERSION_TYPES = (S.NTZ, S.LONG, S.INT)
-PARTITIONS = ("project", table_store.USER_BUCKET)
+PARTITIONS = (table_store.TAG_FOLDER, table_store.USER_BUCKET)
 # Deltas after which a compaction folds them into a new base (six hours of
 # ten-minute batches).
 DEFAULT_COMPACT_AFTER = 36
@@ -66,10 +66,6 @@ class VersionedTable:
             [T.StructField(f.name, f.dataType) for f in self.schema.fields]
             + [T.StructField(c, t) for c, t in zip(APPLIED_VERSION_COLUMNS, VERSION_TYPES)])
 
-    def base_schema(self) -> T.StructType:
-        return T.StructType(self.versioned_schema().fields
-                            + [T.StructField(table_store.USER_BUCKET, S.INT)])
-
     def _numbered(self, folder: str, prefix: str) -> list[int]:
         names = fs.list_dirs(self.spark, f"{self.root}/{folder}")
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
@@ -92,16 +88,12 @@ class VersionedTable:
         return [b for b in self._numbered("deltas", "batch=")
                 if b > upto and fs.is_complete(self.spark, self.delta_path(b))]
 
-    def project_count(self) -> int:
-        gen, _upto = self.generation()
-        return sum(1 for d in fs.list_dirs(self.spark, self.base_path(gen))
-                   if d.startswith("project="))
-
     # Writing ----------------------------------------------------------------
 
     def _write_base(self, rows: DataFrame, gen: int, upto_batch: int) -> None:
         out = rows.select(*self.versioned_schema().names).withColumn(
-            table_store.USER_BUCKET, table_store.user_bucket(self.buckets))
+            table_store.USER_BUCKET, table_store.user_bucket(self.buckets)).withColumn(
+            table_store.TAG_FOLDER, table_store.tag_folder())
         table_store.write_table(
             table_store.clustered_for_write(out, PARTITIONS, self.key), self.base_path(gen),
             PARTITIONS)
@@ -115,35 +107,61 @@ class VersionedTable:
         self._write_base(rows.select(*self.columns, *versions), 0, -1)
 
     def apply(self, staged: DataFrame, batch_id: int) -> None:
-        """Store the latest staged row per key of one batch as its delta.
+        """Store the latest row per key of each staged batch as a delta.
         ``staged`` holds the table's columns plus ``extracted_at``,
         ``extract_id`` and ``line_no``."""
-        winners = latest_per_key(staged, self.key, self.columns)
+        key = [*self.key, "staged_in"]
+        winners = latest_per_key(staged.withColumn("staged_in", F.col("extract_id")), key, [*self.columns, "staged_in"])
         table_store.write_table(winners.select(*self.versioned_schema().names),
                                 self.delta_path(batch_id))
 
-    def compact(self) -> None:
-        """Fold every live delta into a new base generation."""
-        gen, _upto = self.generation()
+    def compact(self, refused: DataFrame | None = None, keep: int = 0) -> None:
+        """Fold the live deltas but for the latest ``keep`` into a new base
+        generation, without the rows of ``refused(extract_id)``."""
+        gen, upto = self.generation()
         live = self.live_deltas()
-        if not live:
+        folded = live[:len(live) - keep]
+        if not folded:
             return
-        self._write_base(self.read_versions(), gen + 1, live[-1])
+        self._write_base(self.read_versions(refused, folded), gen + 1, folded[-1])
+
+    def obsolete_paths(self) -> list[str]:
+        """Folders that neither the current nor the previous generation reads.
+        Nothing is removed here: the storage's own clean-up job may do so."""
+        gen, _upto = self.generation()
+        if not gen:
+            return []
+        before = self.spark.read.parquet(self.marker_path(gen - 1)).first()["upto_batch"]
+        return [self.base_path(g) for g in self._numbered("base", "gen=") if g < gen - 1] + [
+            self.delta_path(b) for b in self._numbered("deltas", "batch=") if b <= before]
 
     # Reading ----------------------------------------------------------------
 
-    def read_versions(self) -> DataFrame:
-        """The current table with applied-version columns."""
+    def read_versions(self, refused: DataFrame | None = None, deltas: Sequence[int] | None = None) -> DataFrame:
+        """The current table with applied-version columns, from the base and
+        the given deltas (all live ones), without the rows of ``refused(extract_id)``."""
         gen, _upto = self.generation()
-        base = self.spark.read.schema(self.base_schema()).parquet(self.base_path(gen)).select(
+        base = self.spark.read.schema(self.versioned_schema()).parquet(self.base_path(gen)).select(
             *self.versioned_schema().names)
-        live = self.live_deltas()
+        live = self.live_deltas() if deltas is None else deltas
         if not live:
             return base
-        deltas = self.spark.read.schema(self.versioned_schema()).parquet(
+        rows = self.spark.read.schema(self.versioned_schema()).parquet(
             *[self.delta_path(b) for b in live])
-        return resolve_latest(base.unionByName(deltas), self.key, self.columns)
-
-    def read(self) -> DataFrame:
+        if refused is not None:
+            out = refused.select(F.col("extract_id").alias("applied_extract_id")).distinct()
+            rows = rows.join(out, "applied_extract_id", "left_anti").select(*rows.columns)
+        return self._with_changes(base, rows)
+
+    def _with_changes(self, base: DataFrame, rows: DataFrame) -> DataFrame:
+        """The deltas' latest rows, and the base rows that no delta touches.
+        Only base rows with a changed key are compared by version."""
+        latest = resolve_latest(rows, self.key, self.columns)
+        changed = latest.select(*self.key)
+        untouched = base.join(changed, self.key, "left_anti").select(*base.columns)
+        beside = base.join(changed, self.key, "left_semi").select(*base.columns)
+        return untouched.unionByName(resolve_latest(beside.unionByName(latest), self.key, self.columns))
+
+    def read(self, refused: DataFrame | None = None) -> DataFrame:
         """The current table, its own columns only."""
-        return self.read_versions().select(*self.columns)
+        return self.read_versions(refused).select(*self.columns)

@@ -1,11 +1,13 @@
 """Fetching current weather for a table of locations.
 
 Requests run on the executors: the locations are spread over ``partitions``
-tasks (which also bounds how many requests run at once), each task opens one
+tasks (by default as many as a shuffle has; their number bounds how many
+requests run at once), each task opens one
 HTTP session and asks for each of its locations in metric units.  A failed
 request (an exception, HTTP 429 or 5xx) is retried up to ``attempts`` times,
-``wait_seconds`` apart; an exception on the last attempt is raised, a last
-429/5xx is landed with its status so the parser rejects it later.  Every
+``wait_seconds`` apart.  A last 429/5xx is landed with its status, and an
+exception on the last attempt with status 0 and its kind as the body: the
+parser rejects both later, and no location costs another its answer.  Every
 request has a timeout.  The API key travels only inside the request and is
 never stored or returned.
 
@@ -23,7 +25,10 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Status landed for a location that gave no answer.
+UNREACHABLE = 0
 DEFAULT_ATTEMPTS = 10
 DEFAULT_WAIT_SECONDS = 10.0
 DEFAULT_TIMEOUT_SECONDS = 30.0
@@ -58,9 +63,9 @@ def fetch_one(
     for attempt in range(1, attempts + 1):
         try:
             last = transport(url, params, timeout)
-        except Exception:
+        except Exception as error:
             if attempt == attempts:
-                raise
+                return UNREACHABLE, type(error).__name__
         else:
             if not _retryable(last[0]) or attempt == attempts:
                 return last
@@ -73,7 +78,7 @@ def fetch_weather(
     url: str,
     api_key: str,
     transport: Transport = http_transport,
-    partitions: int = 4,
+    partitions: int | None = None,
     attempts: int = DEFAULT_ATTEMPTS,
     wait_seconds: float = DEFAULT_WAIT_SECONDS,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
@@ -97,14 +102,16 @@ def fetch_weather(
 
     return (
         locations.select("location_id", "location", "latitude", "longitude")
-        .repartition(partitions, "location_id")
+        .repartition(*([partitions] if partitions else []), "location_id")
         .mapInPandas(fetch_partition, LANDED_SCHEMA)
     )
 
 
 def land(landed: DataFrame, path: str) -> None:
-    """Write fetched responses once; later steps read this copy."""
-    landed.write.mode("append").parquet(path)
+    """Write fetched responses once, as the payloads table that the weather load
+    streams from; later steps read this copy."""
+    payload_id = F.xxhash64("location_id", "fetched_at").alias("payload_id")
+    landed.select(payload_id, "*").write.mode("append").parquet(path)
 
 
 __all__ = ["fetch_weather", "fetch_one", "http_transport", "land"]

@@ -4,33 +4,29 @@ Both extract tables are read as file streams with an explicit schema (batch
 metadata typed, every source field text) and unioned into one stream of
 lines.  Each micro-batch, in ``foreachBatch``:
 
-1. checks every staged batch (one ``extract_id`` across both tables) it
-   contains -- missing required fields, values that do not fit, keys repeated
-   within the batch, unknown pages -- and stores refused batches' rows with
-   their reasons under ``quarantine/``;
-2. casts the lines of accepted batches and upserts them into the stored
+1. lands its lines, and takes all lines landed so far of every staged batch
+   (one ``extract_id`` across both tables) that it holds a line of, so a batch
+   whose files arrive apart is still judged whole;
+2. checks these batches -- missing required fields, values that do not fit,
+   keys repeated within the batch, unknown pages -- and stores refused batches'
+   rows with their reasons under ``quarantine/``;
+3. casts the lines of accepted batches and upserts them into the stored
    sessions and events tables (incoming row wins; the latest staged version
    per key wins, ordered by ``extracted_at``, ``extract_id``, ``line_no``);
-3. brings the six marts up to date for the users the batch touched
-   (``plans.incremental``), which gives the same tables as a full rebuild.
-
-Warehouse tables are stored merge-on-read (``sources.versioned_table``): a
-base partitioned by ``project`` and a hash bucket of ``user_id``, plus one
-delta per micro-batch holding that batch's latest row per key.  An upsert
-writes only its delta, so its cost follows the batch, not the table; deltas
-are folded into a new base every ``compact_after`` batches.  Rows remember
-the staged version that wrote them, and readers keep the highest version per
-key, so batches arriving late or twice leave the same table as batches
-applied once in order.  Every write of a micro-batch goes to a folder named
-after it and is replaced whole on replay; with the stream checkpoint, a
-restart neither repeats nor loses a batch.
-
-A staged batch is judged within one micro-batch, so a batch's session and
-event files are expected to land together (as the staging writer does).
+4. rebuilds the six marts from the stored tables and from the payments, rates
+   and pages as they stand at that moment.
+
+Warehouse tables are stored merge-on-read (``sources.versioned_table``).  A
+batch that was accepted before its last file arrived, and is refused then, is
+taken out again: readers pass over the rows of batches whose latest verdict is
+a refusal.  Every write of a micro-batch goes to a folder named after it and is
+replaced whole on replay; with the stream checkpoint, a restart neither repeats
+nor loses a batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,7 +36,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
-from ..plans import incremental
+from ..plans import refresh
 from ..sources import fs, table_store
 from ..sources.versioned_table import DEFAULT_COMPACT_AFTER, VersionedTable
 
@@ -48,6 +44,13 @@ SESSIONS_TABLE = "user_sessions"
 EVENTS_TABLE = "site_events"
 TEN_MINUTES = "10 minutes"
 
+# Gives a reference table (site_pages, payments, exchange_rates) as it stands now.
+CurrentTable = Callable[[str], DataFrame]
+
+TABLE_SCHEMAS = {SESSIONS_TABLE: S.SESSIONS, EVENTS_TABLE: S.EVENTS}
+TABLE_KEYS = {SESSIONS_TABLE: S.SESSION_KEY, EVENTS_TABLE: S.EVENT_KEY}
+VERDICT_SCHEMA = "extract_id long, refused boolean, judged long"
+
 
 @dataclass
 class Warehouse:
@@ -58,6 +61,12 @@ class Warehouse:
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def landed(self, batch_id: int | str) -> str:
+        return f"{self.root}/landed/batch={batch_id}"
+
+    def verdicts(self, batch_id: int | str) -> str:
+        return f"{self.root}/verdicts/batch={batch_id}"
+
     def quarantine(self, batch_id: int) -> str:
         return f"{self.root}/quarantine/batch={batch_id}"
 
@@ -74,8 +83,13 @@ class Warehouse:
         return f"{self.root}/checkpoint/extracts"
 
 
-TABLE_SCHEMAS = {SESSIONS_TABLE: S.SESSIONS, EVENTS_TABLE: S.EVENTS}
-TABLE_KEYS = {SESSIONS_TABLE: S.SESSION_KEY, EVENTS_TABLE: S.EVENT_KEY}
+def refused_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """``extract_id`` of the staged batches whose latest verdict is a refusal."""
+    if not fs.list_dirs(spark, f"{wh.root}/verdicts"):
+        return spark.createDataFrame([], "extract_id long")
+    verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(wh.verdicts("*"))
+    return verdicts.groupBy("extract_id").agg(F.max_by("refused", "judged").alias("refused")).where(
+        "refused").select("extract_id")
 
 
 def stored_table(spark: SparkSession, wh: Warehouse, name: str, buckets: int = 1) -> VersionedTable:
@@ -84,17 +98,9 @@ def stored_table(spark: SparkSession, wh: Warehouse, name: str, buckets: int = 1
     return VersionedTable(spark, wh.table(name), TABLE_SCHEMAS[name], TABLE_KEYS[name], buckets)
 
 
-def read_sessions(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return stored_table(spark, wh, SESSIONS_TABLE).read()
-
-
-def read_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return stored_table(spark, wh, EVENTS_TABLE).read()
-
-
-ROWS_PER_BUCKET = table_store.ROWS_PER_BUCKET
-MAX_BUCKETS = table_store.MAX_BUCKETS
-choose_buckets = table_store.choose_buckets
+def read_current(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """A warehouse table without the rows of refused batches."""
+    return stored_table(spark, wh, name).read(refused_batches(spark, wh))
 
 
 def stored_buckets(spark: SparkSession, wh: Warehouse) -> int:
@@ -110,13 +116,12 @@ def seed(
     finished doing so; returns the bucket count of the layout.  Without
     ``buckets``, it follows the size of the events table.  The marker (which
     records the bucket count) is written last; the stream only starts after
-    it, so re-seeding never discards applied batches.  The marts are built by
-    the first micro-batch (or ``ensure_marts``)."""
+    it, so re-seeding never discards applied batches."""
     if fs.is_complete(spark, wh.seeded_marker):
         return stored_buckets(spark, wh)
     if buckets is None:
-        counts = events.groupBy("project").count().collect()
-        buckets = choose_buckets(sum(r["count"] for r in counts), len(counts))
+        size = events.agg(F.count("*").alias("rows"), F.countDistinct("project").alias("projects")).first()
+        buckets = table_store.choose_buckets(size["rows"], size["projects"])
     stored_table(spark, wh, SESSIONS_TABLE, buckets).create(sessions)
     stored_table(spark, wh, EVENTS_TABLE, buckets).create(events)
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
@@ -124,18 +129,19 @@ def seed(
     return buckets
 
 
-def marts_built(spark: SparkSession, wh: Warehouse) -> bool:
-    return fs.is_complete(spark, f"{wh.marts}/session_analytics")
-
-
-def ensure_marts(
-    spark: SparkSession, wh: Warehouse, payments: DataFrame, rates: DataFrame, buckets: int,
+def rebuild_marts(
+    spark: SparkSession, wh: Warehouse, current: CurrentTable,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> None:
-    """Build the marts in full from the stored tables if no batch has yet."""
-    if not marts_built(spark, wh):
-        incremental.build_all(spark, read_sessions(spark, wh), read_events(spark, wh), payments,
-                              rates, wh.marts, buckets, bucket_seconds)
+    """Rebuild all six marts from the tables as they stand."""
+    tables = [read_current(spark, wh, name).persist(StorageLevel.MEMORY_AND_DISK)
+              for name in (SESSIONS_TABLE, EVENTS_TABLE)]
+    try:
+        refresh.refresh_marts(spark, *tables, current("payments"), current("exchange_rates"),
+                              wh.marts, bucket_seconds)
+    finally:
+        for table in tables:
+            table.unpersist()
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,58 +152,53 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sessions, events
 
 
+def whole_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Land the lines of a micro-batch and return every line landed so far of
+    the staged batches they belong to.  The batches' id range limits the scan."""
+    new = table_store.store(lines, wh.landed(batch_id))
+    ids = new.select("extract_id").distinct()
+    low, high = ids.agg(F.min("extract_id"), F.max("extract_id")).first()
+    if low is None:
+        return new
+    landed = spark.read.schema(lines.schema).parquet(wh.landed("*"))
+    return landed.where(F.col("extract_id").between(low, high)).join(ids, "extract_id", "left_semi").select(*lines.columns)
+
+
 def make_batch_handler(
-    spark: SparkSession, wh: Warehouse, pages: DataFrame, payments: DataFrame, rates: DataFrame,
+    spark: SparkSession, wh: Warehouse, current: CurrentTable,
     buckets: int | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     compact_after: int = DEFAULT_COMPACT_AFTER,
 ):
     """The ``foreachBatch`` function of the load; ``buckets`` defaults to the
-    warehouse's own layout.  A table is compacted once it has
-    ``compact_after`` deltas."""
+    warehouse's own layout.  A table is compacted once it has twice
+    ``compact_after`` deltas; the latest ``compact_after`` stay as they are, so
+    that their batches can still be taken out."""
     if buckets is None:
         buckets = stored_buckets(spark, wh)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
+        lines = whole_batches(spark, wh, lines, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sx, ex = split_lines(lines)
             qpath = wh.quarantine(batch_id)
-            refused_q = table_store.store(
-                quality.extract_quarantine(sx, ex, pages), f"{qpath}/batches")
-            table_store.write_table(quality.quarantined_rows(sx, refused_q), f"{qpath}/session_rows")
-            table_store.write_table(quality.quarantined_rows(ex, refused_q), f"{qpath}/event_rows")
-            refused = refused_q.select("extract_id").distinct()
-
-            ok_sessions = extracts.cast_sessions(sx).join(refused, "extract_id", "left_anti")
-            ok_events = extracts.cast_events(ex).join(refused, "extract_id", "left_anti")
-            touched = table_store.store(
-                ok_sessions.select(*S.USER_KEY).unionByName(ok_events.select(*S.USER_KEY))
-                .distinct(), f"{wh.root}/staging/touched_users/batch={batch_id}")
-            if touched.count() > 0:
-                sessions_t = stored_table(spark, wh, SESSIONS_TABLE, buckets)
-                events_t = stored_table(spark, wh, EVENTS_TABLE, buckets)
-                sessions_t.apply(ok_sessions, batch_id)
-                events_t.apply(ok_events, batch_id)
-                if not marts_built(spark, wh) or incremental.rebuild_is_cheaper(
-                        touched, sessions_t.project_count(), buckets):
-                    # A full rebuild reads each table several times: resolve the
-                    # versions once and keep the result for the rebuild.
-                    current_sessions = sessions_t.read().persist(StorageLevel.MEMORY_AND_DISK)
-                    current_events = events_t.read().persist(StorageLevel.MEMORY_AND_DISK)
-                    try:
-                        incremental.build_all(spark, current_sessions, current_events, payments,
-                                              rates, wh.marts, buckets, bucket_seconds)
-                    finally:
-                        current_sessions.unpersist()
-                        current_events.unpersist()
-                else:
-                    incremental.refresh_touched(
-                        spark, sessions_t.read(), events_t.read(), payments, touched,
-                        wh.marts, f"{wh.root}/staging/marts", batch_id, buckets, bucket_seconds)
-                for table in (sessions_t, events_t):
-                    if len(table.live_deltas()) >= compact_after:
-                        table.compact()
-            ensure_marts(spark, wh, payments, rates, buckets, bucket_seconds)
+            found = table_store.store(
+                quality.extract_quarantine(sx, ex, current("site_pages")), f"{qpath}/batches")
+            table_store.write_table(quality.quarantined_rows(sx, found), f"{qpath}/session_rows")
+            table_store.write_table(quality.quarantined_rows(ex, found), f"{qpath}/event_rows")
+            refused = found.select("extract_id").distinct()
+            verdicts = lines.select("extract_id").distinct().join(
+                refused.withColumn("refused", F.lit(True)), "extract_id", "left").select(
+                "extract_id", F.coalesce("refused", F.lit(False)).alias("refused"),
+                F.lit(batch_id).cast("long").alias("judged"))
+            for name, typed in ((SESSIONS_TABLE, extracts.cast_sessions(sx)), (EVENTS_TABLE, extracts.cast_events(ex))):
+                stored_table(spark, wh, name, buckets).apply(
+                    typed.join(refused, "extract_id", "left_anti"), batch_id)
+            table_store.write_table(verdicts, wh.verdicts(batch_id))
+            rebuild_marts(spark, wh, current, bucket_seconds)
+            for name in (SESSIONS_TABLE, EVENTS_TABLE):
+                table = stored_table(spark, wh, name, buckets)
+                if len(table.live_deltas()) >= 2 * compact_after:
+                    table.compact(refused_batches(spark, wh), keep=compact_after)
         finally:
             lines.unpersist()
 
@@ -205,34 +206,31 @@ def make_batch_handler(
 
 
 def extract_stream(
-    spark: SparkSession, landing_dir: str, session_glob: str, event_glob: str,
+    spark: SparkSession, session_path: str, event_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Both extract tables as one stream of lines with an ``entity`` column;
     optionally at most ``max_files_per_trigger`` new files per table per
-    micro-batch."""
+    micro-batch.  A path is a Parquet file, a folder of part files or a pattern."""
 
-    def read(schema: S.T.StructType, glob: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    def read(schema: S.T.StructType, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(landing_dir)
+        return reader.parquet(path)
 
-    return extracts.entity_lines(read(S.SESSION_EXTRACTS, session_glob),
-                                 read(S.EVENT_EXTRACTS, event_glob))
+    return extracts.entity_lines(read(S.SESSION_EXTRACTS, session_path),
+                                 read(S.EVENT_EXTRACTS, event_path))
 
 
 def start_session_load(
     spark: SparkSession,
-    landing_dir: str,
+    session_path: str,
+    event_path: str,
     warehouse_root: str,
     sessions: DataFrame,
     events: DataFrame,
-    pages: DataFrame,
-    payments: DataFrame,
-    rates: DataFrame,
-    session_glob: str = "session_extracts*.parquet",
-    event_glob: str = "event_extracts*.parquet",
+    current: CurrentTable,
     once: bool = True,
     max_files_per_trigger: int | None = None,
     buckets: int | None = None,
@@ -246,33 +244,34 @@ def start_session_load(
     not given, follows the size of the events table."""
     wh = Warehouse(warehouse_root.rstrip("/"))
     buckets = seed(spark, wh, sessions, events, buckets)
-    stream = extract_stream(spark, landing_dir, session_glob, event_glob, max_files_per_trigger)
+    stream = extract_stream(spark, session_path, event_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(
-        make_batch_handler(spark, wh, pages, payments, rates, buckets, bucket_seconds,
-                           compact_after))
+        make_batch_handler(spark, wh, current, buckets, bucket_seconds, compact_after))
         .option("checkpointLocation", wh.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TEN_MINUTES)
     return writer.start()
 
 
-def run_session_load(spark: SparkSession, landing_dir: str, warehouse_root: str, **kwargs) -> Warehouse:
-    """Run the load once over everything landed, wait for it, and make sure
-    the marts exist even when nothing new had landed."""
-    query = start_session_load(spark, landing_dir, warehouse_root, **kwargs)
+def run_session_load(spark: SparkSession, session_path: str, event_path: str, warehouse_root: str,
+                     current: CurrentTable, **kwargs) -> Warehouse:
+    """Run the load once over everything landed and wait for it.  When nothing
+    new had landed, the marts are still rebuilt, as payments, rates or pages
+    may have changed."""
+    query = start_session_load(spark, session_path, event_path, warehouse_root, current=current, **kwargs)
     query.awaitTermination()
     wh = Warehouse(warehouse_root.rstrip("/"))
-    ensure_marts(spark, wh, kwargs["payments"], kwargs["rates"], stored_buckets(spark, wh),
-                 kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))
+    if query.lastProgress is None or not query.lastProgress["numInputRows"]:
+        rebuild_marts(spark, wh, current, kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))
     return wh
 
 
 def final_sessions(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_sessions(spark, wh)
+    return read_current(spark, wh, SESSIONS_TABLE)
 
 
 def final_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_events(spark, wh)
+    return read_current(spark, wh, EVENTS_TABLE)
 
 
 def final_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return incremental.read_mart(spark, wh.marts, name)
+    return refresh.read_mart(spark, wh.marts, name)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from sessionmart import schemas as S
 from sessionmart.jobs import SLICE_AS_OF
 from sessionmart.operators import extracts, marts, reports, upsert
+from sessionmart.operators.interval_join import interval_join, interval_self_overlaps
 from sessionmart.sources.warehouse import Tables
 
 from .oracle import rows_of_df
@@ -35,16 +36,18 @@ ROWS = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 3), st.integers(0, 5
 def test_upsert_is_idempotent_and_order_free(spark, rows):
     staged = spark.createDataFrame(_staged_rows(rows), S.SESSION_EXTRACTS)
     typed = extracts.cast_sessions(staged)
-    empty = spark.createDataFrame([], S.SESSIONS)
     cols = S.SESSIONS.names
-    once = upsert.merge_versioned(empty, typed, S.SESSION_KEY, cols)
-    twice = upsert.merge_versioned(once, typed, S.SESSION_KEY, cols)
-    assert rows_of_df(once, cols) == rows_of_df(twice, cols)
+
+    def apply(table, batch):
+        winners = upsert.latest_per_key(batch, S.SESSION_KEY, cols)
+        return upsert.resolve_latest(winners if table is None else table.unionByName(winners), S.SESSION_KEY, cols)
+
+    once = apply(None, typed)
+    assert rows_of_df(once, cols) == rows_of_df(apply(once, typed), cols)
     # Applying the batches one at a time, in reverse order, gives the same table.
-    table = empty
+    table = None
     for extract_id in sorted({r[0] for r in rows}, reverse=True):
-        table = upsert.merge_versioned(
-            table, typed.where(typed.extract_id == extract_id), S.SESSION_KEY, cols)
+        table = apply(table, typed.where(typed.extract_id == extract_id))
     assert rows_of_df(table, cols) == rows_of_df(once, cols)
     keys = [tuple(r) for r in once.select(*S.SESSION_KEY).collect()]
     assert len(keys) == len(set(keys))
@@ -63,7 +66,7 @@ def test_fixed_timestamp_rules(spark):
     # Made-up staged values for the test.
     values = ["2026-03-28", "2026-03-28 10:00:00", "2026-03-28 10:00:00.123456",
               "2026-02-30 10:00:00", "not-a-time", "2026-03-28T10:00:00", " 2026-03-28",
-              "2026-03-28 10:00:00.1234567", "2026-03-28 24:00:00"]
+              "2026-03-28 10:00:00.1234567", "2026-03-28 24:00:00", "2026-03-28\n"]
     rows = [(1, i + 1, "c", datetime(2026, 3, 28), "1", "1", "t", "p", v, v, v)
             for i, v in enumerate(values)]
     typed = extracts.cast_sessions(spark.createDataFrame(rows, S.SESSION_EXTRACTS))
@@ -72,8 +75,9 @@ def test_fixed_timestamp_rules(spark):
 
 def test_integer_and_boolean_rules(spark):
     ids = ["7", "007", "-1", "2147483647", "-2147483648", "2147483648", "99999999999",
-           "12.0", "1e6", " 7", "", "0000000000000000000001"]
-    bools = ["True", "t", "FALSE", "on", "1", "yes", "maybe", " n ", "OFF", "", "2", "y"]
+           "12.0", "1e6", " 7", "", "0000000000000000000001",
+           "42\n", "42\r", "42\u2028"]
+    bools = ["True", "t", "FALSE", "on", "1", "yes", "maybe", " n ", "OFF", "", "2", "y", "t", "t", "t"]
     rows = [(1, i + 1, "c", datetime(2026, 3, 28), v, "1", b, "p",
              "2026-03-28", "2026-03-28", "2026-03-28") for i, (v, b) in enumerate(zip(ids, bools))]
     typed = {r.line_no: (r.user_id, r.active) for r in
@@ -95,3 +99,18 @@ def test_slice_filter_reaches_the_scan(spark, mid_dir):
     plan = reports.recent_events(events, SLICE_AS_OF, timedelta(days=1))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at" in plan
+
+
+def test_long_intervals_are_not_repeated_without_limit(spark):
+    at = lambda *day: datetime(*day)
+    spans = [(1, 1, at(1, 1, 1), at(9999, 12, 31)), (1, 2, at(2026, 1, 1), at(2026, 3, 1)),
+             (1, 3, at(2026, 2, 1, 5), at(2026, 2, 1, 6)), (1, 4, at(2026, 5, 1), at(2026, 4, 1)), (2, 5, at(2026, 1, 1), at(2026, 1, 1))]
+    intervals = spark.createDataFrame(spans, "u long, id long, s timestamp_ntz, e timestamp_ntz")
+    moments = [(1, at(2026, 2, 1, 5)), (1, at(2026, 2, 1, 6)), (1, at(2026, 3, 1, 1)), (2, at(2026, 1, 1))]
+    points = spark.createDataFrame(moments, "u long, t timestamp_ntz")
+    got = sorted((r.id, r.t) for r in interval_join(intervals, points, ["u"], "s", "e", "t").collect())
+    assert got == sorted((i, t) for u, i, s, e in spans for v, t in moments if u == v and s <= t <= e)
+    pairs = interval_self_overlaps(intervals, ["u"], "id", "s", "e").collect()
+    assert sorted((r.id_a, r.id_b, r.overlap_start, r.overlap_end) for r in pairs) == [
+        (1, 2, at(2026, 1, 1), at(2026, 3, 1)), (1, 3, at(2026, 2, 1, 5), at(2026, 2, 1, 6)),
+        (2, 3, at(2026, 2, 1, 5), at(2026, 2, 1, 6))]

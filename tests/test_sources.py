@@ -7,7 +7,7 @@ import tempfile
 from datetime import datetime
 
 from sessionmart import schemas as S
-from sessionmart.sources import catalog, csv_stage, readings_store
+from sessionmart.sources import catalog, csv_stage, readings_store, table_store
 from sessionmart.sources.jdbc import jdbc_options
 
 
@@ -24,7 +24,7 @@ def test_csv_stage_round_trip_is_lossless(spark):
     ts = datetime(2026, 3, 28, 1, 30, 0, 123456)
     # Made-up staged values for the test, covering what plain CSV loses.
     values = [None, "", " ", "  padded  ", "NA", "null", "00123", 'q"uo,te\nnew line',
-              "ünïcödé ✓", "2026-03-28 01:18:10.000001", "\t tab"]
+              "ünïcödé ✓", "2026-03-28 01:18:10.000001", "\t tab", "\\N", "\\\\N", "\\n"]
     rows = [(1, i + 1, "lumen_app_connection", ts, v, v, v, v, v, v, v)
             for i, v in enumerate(values)]
     root = tempfile.mkdtemp(prefix="csv-")
@@ -89,12 +89,7 @@ def test_fetch_retries_until_the_budget_is_spent():
     assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0) == (200, '{"cod": 200}')
     assert t.calls == 10
     t = _FlakyTransport(10)
-    try:
-        fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0)
-    except ConnectionError:
-        pass
-    else:
-        raise AssertionError("the tenth failure must be raised")
+    assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0) == (0, "ConnectionError")
     assert t.calls == 10
     # A 5xx status is retried; after the budget its status and body are landed.
     t = _FlakyTransport(10, error=False)
@@ -102,3 +97,21 @@ def test_fetch_retries_until_the_budget_is_spent():
     # A 401 is not retried: the parser rejects its body later.
     t = _FlakyTransport(0, status=401)
     assert fetch_one(t, "offline://weather", {}, 10, 0.0, 1.0)[0] == 401 and t.calls == 1
+
+
+def test_raw_rows_are_replaced_by_project_and_tags_kept(spark):
+    at = datetime(2026, 3, 28)
+    session = lambda tag, user_id: (tag, user_id, 1, True, "home", at, at, at)
+    path = tempfile.mkdtemp(prefix="raw-") + "/table"
+    tags = ["0012345678", "0012345679", ""]
+    projects = lambda names: spark.createDataFrame([(n,) for n in names], "project string")
+    table_store.load_raw_batch(spark.createDataFrame([session(t, 1) for t in tags], S.SESSIONS), path, projects(tags))
+    kept = lambda: sorted((r.project, r.user_id) for r in table_store.read_raw(spark, path, S.SESSIONS).collect())
+    assert kept() == [("", 1), ("0012345678", 1), ("0012345679", 1)]
+    # One project's next batch has a valid row, another's has none.
+    table_store.load_raw_batch(spark.createDataFrame([session(tags[0], 2)], S.SESSIONS), path, projects(tags[:2]))
+    assert kept() == [("", 1), ("0012345678", 2)]
+    table_store.write_user_table(spark.createDataFrame([session(t, 1) for t in tags], S.SESSIONS), f"{path}2", 2)
+    assert {r.project for r in table_store.read_table(spark, f"{path}2", S.SESSIONS).collect()} == set(tags)
+    table_store.write_user_table(spark.createDataFrame([], S.SESSIONS), f"{path}3", 2)
+    assert table_store.read_table(spark, f"{path}3", S.SESSIONS).count() == 0

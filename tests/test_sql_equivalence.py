@@ -16,15 +16,14 @@ def test_job_matches_sql(spark, mid_dir, name):
     assert_same(df, mid_dir, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", ["session_analytics", "session_mart_full",
-                                  "user_sessions_with_events_count", "session_overlaps",
+@pytest.mark.parametrize("name", ["user_sessions_with_events_count", "session_overlaps",
                                   "cast_sessions", "cast_events", "domain_violations",
                                   "not_null_violations", "duplicate_keys", "orphan_events",
                                   "late_extract_rows", "stale_session_updates",
                                   "upsert_sessions", "upsert_events", "tag_project",
                                   "extract_quarantine", "load_batch_audit",
                                   "incremental_session_load", "incremental_event_load",
-                                  "streaming_event_counts", "streaming_session_analytics",
+                                  "streaming_event_counts",
                                   "rejected_payloads", "parse_weather"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)

@@ -5,13 +5,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from sessionmart.plans import incremental
-from sessionmart.sources.warehouse import Tables
+from sessionmart import schemas as S
+from sessionmart.operators import marts, weather
+from sessionmart.sources import csv_stage, table_store, weather_api
+from sessionmart.sources.warehouse import Tables, read_table
 from sessionmart.sql import expected_sql
 from sessionmart.streaming import session_load, weather_load
 
@@ -47,72 +52,140 @@ def _landing(src_dir: str, reverse: bool) -> str:
     return dst
 
 
-def _load(spark, src_dir, landing, root, **kwargs):
-    t = Tables(spark, src_dir)
+def _load(spark, src_dir, landing, root, current=None, **kwargs):
+    if "sessions" not in kwargs:
+        t = Tables(spark, src_dir)
+        kwargs |= {"sessions": t.user_sessions, "events": t.site_events}
     return session_load.run_session_load(
-        spark, landing, root, sessions=t.user_sessions, events=t.site_events,
-        pages=t.site_pages, payments=t.payments, rates=t.exchange_rates, **kwargs)
+        spark, f"{landing}/session_extracts*", f"{landing}/event_extracts*", root,
+        current or (lambda name: read_table(spark, src_dir, name)), **kwargs)
 
 
-@pytest.mark.parametrize("reverse,incremental_marts,compact_after",
-                         [(False, False, 36), (True, True, 36), (False, True, 2)])
-def test_session_load_in_pieces_matches_one_shot(
-        spark, small_dir, monkeypatch, reverse, incremental_marts, compact_after):
-    if incremental_marts:
-        # Never fall back to a full rebuild: every batch updates touched rows only.
-        monkeypatch.setattr(incremental, "FULL_REBUILD_SHARE", 1.01)
+def _rows(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def _assert_marts_equal_a_rebuild(spark, wh, payments, rates):
+    sessions, events = session_load.final_sessions(spark, wh), session_load.final_events(spark, wh)
+    assert _rows(session_load.final_mart(spark, wh, "session_analytics")) == _rows(
+        marts.session_analytics(sessions, payments, rates))
+    assert _rows(session_load.final_mart(spark, wh, "user_sessions_with_events_count")) == _rows(
+        marts.user_sessions_with_events_count(sessions, events))
+
+
+@pytest.mark.parametrize("reverse,compact_after", [(False, 36), (True, 1)])
+def test_session_load_in_pieces_matches_one_shot(spark, small_dir, reverse, compact_after):
     landing = _landing(small_dir, reverse)
     root = tempfile.mkdtemp(prefix="warehouse-")
-    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1,
-               buckets=16 if incremental_marts else None, compact_after=compact_after)
-    if compact_after == 2:
-        gen, upto = session_load.stored_table(spark, wh, session_load.EVENTS_TABLE).generation()
-        assert gen >= 1 and upto >= 1
-    assert_same(session_load.final_sessions(spark, wh), small_dir,
-                expected_sql("incremental_session_load"))
-    assert_same(session_load.final_events(spark, wh), small_dir,
-                expected_sql("incremental_event_load"))
-    assert_same(session_load.final_mart(spark, wh, "session_analytics"), small_dir,
-                expected_sql("streaming_session_analytics"))
-    assert_same(session_load.final_mart(spark, wh, "user_sessions_with_events_count"), small_dir,
-                expected_sql("streaming_event_counts"))
-
-
-def test_session_load_restart_and_replay(spark, small_dir):
-    src = pq.read_table(os.path.join(small_dir, "session_extracts.parquet"))
-    assert src.num_rows > 0
-    landing = tempfile.mkdtemp(prefix="landing-")
-    staged = tempfile.mkdtemp(prefix="staged-")
-    files = {n: _split(small_dir, n, staged, "extract_id", PARTS)
-             for n in ("session_extracts", "event_extracts")}
+    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1, buckets=3, compact_after=compact_after)
+    if compact_after == 1:
+        assert session_load.stored_table(spark, wh, session_load.EVENTS_TABLE).generation()[0] >= 1
+    assert_same(session_load.final_sessions(spark, wh), small_dir, expected_sql("incremental_session_load"))
+    assert_same(session_load.final_events(spark, wh), small_dir, expected_sql("incremental_event_load"))
+    t = Tables(spark, small_dir)
+    _assert_marts_equal_a_rebuild(spark, wh, t.payments, t.exchange_rates)
+
+
+AT = datetime(2026, 3, 28, 1, 0)
+SCHEMAS = {"session_extracts": S.SESSION_EXTRACTS, "event_extracts": S.EVENT_EXTRACTS}
+
+
+def _session_line(extract_id, user_id, page="home"):
+    """A made-up staged session."""
+    start, end = "2026-03-27 10:00:00", "2026-03-27 11:00:00"
+    return (extract_id, 1, "lumen_app_connection", AT, user_id, "1", "true", page, end, start, end)
+
+
+def _event_line(extract_id, line_no, user_id, name="click", page_id="1"):
+    """A made-up staged event inside that session."""
+    return (extract_id, line_no, "lumen_app_connection", AT, user_id, str(line_no), name, page_id, "2026-03-27 10:30:00")
+
+
+def test_batches_are_judged_whole_and_marts_follow_every_table(spark):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
+    tables = {
+        "payments": [("lumen_app_", 1, 1, datetime(2026, 3, 27, 10, 5), Decimal(10), "EUR", True)],
+        "exchange_rates": [("EUR", "USD", Decimal(2), date(2026, 3, 27))],
+        "site_pages": [(1, "home", AT)],
+    }
+    schemas = {"payments": S.PAYMENTS, "exchange_rates": S.RATES, "site_pages": S.PAGES}
+    current = lambda name: spark.createDataFrame(tables[name], schemas[name])
+    empty = {"sessions": spark.createDataFrame([], S.SESSIONS), "events": spark.createDataFrame([], S.EVENTS)}
+
+    def load(**lines):
+        for name in SCHEMAS:
+            spark.createDataFrame(lines.get(name, []), SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{landing}/{name}")
+        wh = _load(spark, None, landing, root, current, **empty)
+        _assert_marts_equal_a_rebuild(spark, wh, current("payments"), current("exchange_rates"))
+        return (wh, {r.user_id for r in session_load.final_sessions(spark, wh).collect()},
+                {r.user_id: r.sum_in_usd for r in session_load.final_mart(spark, wh, "session_analytics").collect()})
+
+    _wh, users, totals = load(session_extracts=[_session_line(7, "1"), _session_line(8, "2")],
+                              event_extracts=[_event_line(7, 1, "1")])
+    assert users == {1, 2} and totals == {1: 20}
+    # The rest of batch 8 arrives later and lacks a name: none of its rows stays.
+    tables["payments"].append(("lumen_app_", 2, 1, datetime(2026, 3, 27, 10, 6), Decimal(5), "EUR", True))
+    wh, users, totals = load(event_extracts=[_event_line(8, 1, "2", name=None)])
+    assert users == {1} and totals == {1: 30}
+    assert {r.extract_id for r in session_load.refused_batches(spark, wh).collect()} == {8}
+    # A page and a rate that came since count for the next batch.
+    tables["site_pages"].append((9, "new", AT))
+    tables["exchange_rates"][0] = ("EUR", "USD", Decimal(3), date(2026, 3, 27))
+    wh, users, totals = load(event_extracts=[_event_line(9, 1, "1", page_id="9")])
+    assert totals == {1: 45} and session_load.final_events(spark, wh).count() == 1
+    # Nothing new has landed, but a payment is gone.
+    del tables["payments"][0]
+    assert _load(spark, None, landing, root, current, **empty) and {
+        r.sum_in_usd for r in session_load.final_mart(spark, wh, "session_analytics").collect()} == {15}
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, small_dir):
     root = tempfile.mkdtemp(prefix="warehouse-")
-    # First run sees half the files, the restart sees the rest.
-    for half in (slice(0, PARTS // 2), slice(PARTS // 2, PARTS)):
-        for paths in files.values():
-            for path in paths[half]:
-                os.link(path, os.path.join(landing, os.path.basename(path)))
-        wh = _load(spark, small_dir, landing, root)
-    expected = expected_sql("incremental_session_load")
-    assert_same(session_load.final_sessions(spark, wh), small_dir, expected)
-
-    # Replaying a micro-batch (as after a failure before its commit) changes nothing.
+    wh = _load(spark, small_dir, small_dir, root)
     t = Tables(spark, small_dir)
-    handler = session_load.make_batch_handler(
-        spark, wh, t.site_pages, t.payments, t.exchange_rates)
+    handler = session_load.make_batch_handler(spark, wh, lambda name: read_table(spark, small_dir, name))
     lines = session_load.extracts.entity_lines(t.session_extracts, t.event_extracts)
     handler(lines, 10_000)
     handler(lines, 10_000)
-    handler(lines, 10_001)
-    assert_same(session_load.final_sessions(spark, wh), small_dir, expected)
-    assert_same(session_load.final_events(spark, wh), small_dir,
-                expected_sql("incremental_event_load"))
+    assert_same(session_load.final_sessions(spark, wh), small_dir, expected_sql("incremental_session_load"))
+    assert_same(session_load.final_events(spark, wh), small_dir, expected_sql("incremental_event_load"))
+
+
+def test_staged_csv_feeds_the_session_load(spark, small_dir):
+    t, work = Tables(spark, small_dir), tempfile.mkdtemp(prefix="staged-")
+    csv_stage.stage_batches(t.session_extracts, f"{work}/csv", "sessions")
+    csv_stage.stage_batches(t.event_extracts, f"{work}/csv", "events")
+    csv_stage.land_staged(spark, f"{work}/csv", f"{work}/landing")
+    wh = _load(spark, small_dir, f"{work}/landing", f"{work}/warehouse")
+    assert_same(session_load.final_sessions(spark, wh), small_dir, expected_sql("incremental_session_load"))
 
 
 def test_bucket_count_follows_table_size():
-    assert session_load.choose_buckets(0, 3) == 1
-    assert session_load.choose_buckets(6_000_000, 3) == 1
-    assert session_load.choose_buckets(6_000_001, 3) == 2
-    assert session_load.choose_buckets(10**15, 3) == session_load.MAX_BUCKETS
+    assert table_store.choose_buckets(0, 3) == 1
+    assert table_store.choose_buckets(6_000_000, 3) == 1
+    assert table_store.choose_buckets(6_000_001, 3) == 2
+
+
+class _DeadAt:
+    """Made-up weather service for the test: one location never answers."""
+
+    def __call__(self, url, params, timeout):
+        if params["lat"] == 2.0:
+            raise ConnectionError("made-up failure")
+        return 200, ('{"coord": {"lat": 1, "lon": 1}, "weather": [{"main": "Clear", "description": "clear"}], '
+                     '"main": {"temp": 4.5}, "dt": 1772409600}')
+
+
+def test_fetched_responses_feed_the_weather_load(spark):
+    work = tempfile.mkdtemp(prefix="weather-")
+    places = spark.createDataFrame([(i, f"place {i}", float(i), 0.0) for i in (1, 2, 3)],
+                                   "location_id long, location string, latitude double, longitude double")
+    fetched = weather_api.fetch_weather(places, "offline://weather", "made-up-key", _DeadAt(), attempts=2, wait_seconds=0)
+    weather_api.land(fetched, f"{work}/landing")
+    weather_load.run_weather_load(spark, f"{work}/landing", f"{work}/series", f"{work}/ck")
+    stored = weather_load.stored_series(spark, f"{work}/series", "temperature").collect()
+    assert sorted((r.location, r.day, r.temp) for r in stored) == [(1, "2026_03_02", 4.5), (3, "2026_03_02", 4.5)]
+    assert [(r.location_id, r.status) for r in weather_load.stored_rejects(spark, f"{work}/series").collect()] == [(2, 0)]
 
 
 def test_weather_load_restart_keeps_every_reading_once(spark, mid_dir):
@@ -122,16 +195,14 @@ def test_weather_load_restart_keeps_every_reading_once(spark, mid_dir):
     work = tempfile.mkdtemp(prefix="weather-")
     for path in paths[:2]:
         os.link(path, os.path.join(landing, os.path.basename(path)))
-    weather_load.run_weather_load(spark, landing, f"{work}/series", f"{work}/ck")
-    weather_load.run_weather_load(spark, landing, f"{work}/series", f"{work}/ck")
+    weather_load.run_weather_load(spark, f"{landing}/weather_payloads*", f"{work}/series", f"{work}/ck")
+    weather_load.run_weather_load(spark, f"{landing}/weather_payloads*", f"{work}/series", f"{work}/ck")
     for path in paths[2:]:
         os.link(path, os.path.join(landing, os.path.basename(path)))
-    weather_load.run_weather_load(spark, landing, f"{work}/series", f"{work}/ck",
+    weather_load.run_weather_load(spark, f"{landing}/weather_payloads*", f"{work}/series", f"{work}/ck",
                                   max_files_per_trigger=1)
     stored = weather_load.stored_series(spark, f"{work}/series", "temperature")
     payloads = spark.read.parquet(os.path.join(mid_dir, "weather_payloads.parquet"))
-    from sessionmart.operators import weather
-
     expected = weather.as_stored(
         weather.temperature_series(weather.observations(payloads)), weather.TEMPERATURE_COLUMNS)
     cols = stored.columns

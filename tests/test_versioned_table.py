@@ -47,3 +47,18 @@ def test_deltas_resolve_by_version_and_survive_compaction(spark):
     assert _state(table) == expected
     table.apply(_staged(spark, 30, 30, [_session(2, 1, "latest")]), batch_id=2)
     assert _state(table) == [(1, 1, "later"), (2, 1, "latest"), (3, 1, "new")]
+
+
+def test_refused_batches_are_taken_out_and_recent_deltas_stay(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-"), S.SESSIONS, S.SESSION_KEY, 2)
+    table.create(spark.createDataFrame([_session(1, 1, "base")], S.SESSIONS))
+    both = _staged(spark, 10, 10, [_session(1, 1, "good")]).union(_staged(spark, 11, 20, [_session(1, 1, "bad")]))
+    table.apply(both, batch_id=0)
+    table.apply(_staged(spark, 12, 30, [_session(2, 1, "next")]), batch_id=1)
+    refused = spark.createDataFrame([(11,)], "extract_id long")
+    pages = lambda df: sorted(r.page_name for r in df.collect())
+    assert pages(table.read()) == ["bad", "next"] and pages(table.read(refused)) == ["good", "next"]
+    table.compact(refused, keep=1)
+    assert table.live_deltas() == [1] and pages(table.read(refused)) == ["good", "next"]
+    table.compact(refused)
+    assert [p.split("/")[-1] for p in table.obsolete_paths()] == ["gen=0", "batch=0"]
