@@ -156,6 +156,25 @@ def session_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.session_overlaps(_t(spark, tables_dir).user_sessions)
 
 
+def revenue_by_session_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.revenue_by_session_page(t.user_sessions, t.payments, t.exchange_rates)
+
+
+def payment_session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.payment_session_attribution(t.user_sessions, t.payments, t.exchange_rates)
+
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_user_retention(_t(spark, tables_dir).user_sessions)
+
+
+def session_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.session_load_lag(t.session_extracts, t.event_extracts, t.site_pages, t.batch_loads)
+
+
 def top_users_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_users_by_events(_t(spark, tables_dir).site_events)
 

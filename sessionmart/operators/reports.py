@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.dates import calendar_date
+from ..functions.dates import calendar_date, whole_epoch_seconds
 from ..functions.money import exact_sum
-from .interval_join import DEFAULT_BUCKET_SECONDS, interval_self_overlaps
-from .marts import successful_transactions, transactions_in_usd, unconverted_transactions
+from .extracts import project_tag
+from .interval_join import DEFAULT_BUCKET_SECONDS, interval_join, interval_self_overlaps
+from .marts import (
+    successful_transactions,
+    sum_of_transactions_in_session,
+    transactions_in_usd,
+    unconverted_transactions,
+)
+from .quality import extract_quarantine
 
 
 def _ntz(value: datetime | str):
@@ -164,3 +171,94 @@ def currency_text_variants(payments: DataFrame, rates: DataFrame) -> DataFrame:
              .alias("recoverable_amount"))
         .where(F.col("currency") != F.col("normalized_currency"))
     )
+
+
+def revenue_by_session_page(sessions: DataFrame, payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per project and page: its sessions and users, how many sessions have a
+    converted payment, and their revenue (a payment inside two overlapping
+    sessions counts in both)."""
+    totals = sum_of_transactions_in_session(sessions, transactions_in_usd(payments, rates))
+    return (
+        sessions.select(*S.SESSION_KEY, "page_name").join(totals, S.SESSION_KEY, "left")
+        .groupBy("project", "page_name")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+            F.count("sum_in_usd").alias("paying_sessions"),
+            F.coalesce(exact_sum("sum_in_usd"), F.lit(0)).cast("decimal(38,12)").alias("revenue_usd"),
+        )
+        .select("project", "page_name", "sessions", "users", "paying_sessions",
+                (F.col("paying_sessions") / F.col("sessions")).alias("conversion_rate"), "revenue_usd")
+    )
+
+
+def payment_session_attribution(sessions: DataFrame, payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each successful converted payment with the one session it is credited
+    to: of its user's sessions that hold its time, the one that started last
+    (at a tie, the largest id); none when there is no such session.  Revenue by
+    session then adds up to total revenue even where sessions overlap."""
+    paid = successful_transactions(transactions_in_usd(payments, rates)).select(
+        "project", F.col("id").alias("payment_id"), "user_id", "created_at", "amount_in_usd")
+    spans = sessions.select(*S.USER_KEY, F.col("id").alias("session_id"),
+                            F.col("created_at").alias("_start"), F.col("updated_at").alias("_end"))
+    key = ["project", "payment_id", "user_id"]
+    credited = (
+        interval_join(spans, paid.select(*key, "created_at"), S.USER_KEY, "_start", "_end", "created_at")
+        .groupBy(*key).agg(F.max(F.struct("_start", "session_id")).alias("_last"))
+        .select(*key, F.col("_last.session_id").alias("session_id"))
+    )
+    return paid.join(credited, key, "left").select(
+        *key, "created_at", "amount_in_usd", "session_id")
+
+
+def weekly_user_retention(sessions: DataFrame) -> DataFrame:
+    """Per project and week of first visit, the users who start a session in
+    each later week.  Weeks start on Monday."""
+    weeks = sessions.select(*S.USER_KEY, F.trunc("created_at", "week").alias("week")).distinct()
+    first = weeks.groupBy(*S.USER_KEY).agg(F.min("week").alias("cohort_week"))
+    sizes = first.groupBy("project", "cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    number = (F.datediff("week", "cohort_week") / 7).cast("int")
+    return (
+        weeks.join(first, S.USER_KEY)
+        .groupBy("project", "cohort_week", number.alias("week_number"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .join(sizes, ["project", "cohort_week"])
+        .select("project", "cohort_week", "week_number", "active_users", "cohort_users",
+                (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+    )
+
+
+# A batch should be in the warehouse before the next one is cut.
+LATE_SECONDS = 600
+
+
+def _seconds_between(start: str, end: str):
+    """Exact seconds from one NTZ timestamp to another, with the fraction."""
+    minutes = [whole_epoch_seconds(c) - F.second(c) for c in (end, start)]
+    rest = [F.date_part(F.lit("SECOND"), F.col(c)) for c in (end, start)]
+    return ((minutes[0] - minutes[1]) + (rest[0] - rest[1])).cast("double")
+
+
+def session_load_lag(
+    session_extracts: DataFrame, event_extracts: DataFrame, pages: DataFrame, loads: DataFrame,
+) -> DataFrame:
+    """Per project and hour, how long after its cut-off each accepted batch
+    first reached the warehouse.  ``loads`` is the log of load attempts; broken
+    off attempts and later reloads do not count."""
+    batches = session_extracts.select("extract_id", "connection_id", "extracted_at").union(
+        event_extracts.select("extract_id", "connection_id", "extracted_at")).groupBy("extract_id").agg(
+        F.min("connection_id").alias("connection_id"), F.min("extracted_at").alias("extracted_at"))
+    refused = extract_quarantine(session_extracts, event_extracts, pages).select("extract_id")
+    loaded = loads.groupBy("extract_id").agg(F.min("finished_at").alias("loaded_at"))
+    accepted = batches.join(refused, "extract_id", "left_anti").join(loaded, "extract_id", "left")
+    lag = F.col("_lag")
+    return (
+        accepted.withColumn("_lag", _seconds_between("extracted_at", "loaded_at"))
+        .groupBy(project_tag().alias("project"), F.date_trunc("hour", "extracted_at").cast("timestamp_ntz").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("accepted_batches"), F.count(lag).alias("loaded_batches"),
+            F.count_if(lag > LATE_SECONDS).alias("late_batches"),
+            F.min(lag).alias("min_lag_seconds"), F.avg(lag).alias("avg_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )

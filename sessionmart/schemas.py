@@ -63,6 +63,12 @@ EVENT_FIELDS = ("user_id", "id", "event_name", "page_id", "created_at")
 SESSION_EXTRACTS = _struct(*EXTRACT_META, *((f, STRING, True) for f in SESSION_FIELDS))
 EVENT_EXTRACTS = _struct(*EXTRACT_META, *((f, STRING, True) for f in EVENT_FIELDS))
 
+# The scheduler's log of attempts to load a staged batch.
+BATCH_LOADS = _struct(
+    ("load_id", LONG, False), ("extract_id", LONG, False), ("started_at", NTZ, False),
+    ("finished_at", NTZ, True),
+)
+
 # Weather.
 WEATHER_LOCATIONS = _struct(
     ("location_id", LONG, False), ("location", STRING, False),

@@ -21,6 +21,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "exchange_rates": S.RATES,
     "session_extracts": S.SESSION_EXTRACTS,
     "event_extracts": S.EVENT_EXTRACTS,
+    "batch_loads": S.BATCH_LOADS,
     "weather_locations": S.WEATHER_LOCATIONS,
     "weather_payloads": S.WEATHER_PAYLOADS,
 }
