@@ -217,7 +217,7 @@ def extract_stream(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return reader.parquet(fs.stream_pattern(path))
 
     return extracts.entity_lines(read(S.SESSION_EXTRACTS, session_path),
                                  read(S.EVENT_EXTRACTS, event_path))

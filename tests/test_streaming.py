@@ -52,12 +52,12 @@ def _landing(src_dir: str, reverse: bool) -> str:
     return dst
 
 
-def _load(spark, src_dir, landing, root, current=None, **kwargs):
+def _load(spark, src_dir, landing, root, current=None, end="*", **kwargs):
     if "sessions" not in kwargs:
         t = Tables(spark, src_dir)
         kwargs |= {"sessions": t.user_sessions, "events": t.site_events}
     return session_load.run_session_load(
-        spark, f"{landing}/session_extracts*", f"{landing}/event_extracts*", root,
+        spark, f"{landing}/session_extracts{end}", f"{landing}/event_extracts{end}", root,
         current or (lambda name: read_table(spark, src_dir, name)), **kwargs)
 
 
@@ -115,7 +115,7 @@ def test_batches_are_judged_whole_and_marts_follow_every_table(spark):
     def load(**lines):
         for name in SCHEMAS:
             spark.createDataFrame(lines.get(name, []), SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{landing}/{name}")
-        wh = _load(spark, None, landing, root, current, **empty)
+        wh = _load(spark, None, landing, root, current, end="", **empty)
         _assert_marts_equal_a_rebuild(spark, wh, current("payments"), current("exchange_rates"))
         return (wh, {r.user_id for r in session_load.final_sessions(spark, wh).collect()},
                 {r.user_id: r.sum_in_usd for r in session_load.final_mart(spark, wh, "session_analytics").collect()})
@@ -135,7 +135,7 @@ def test_batches_are_judged_whole_and_marts_follow_every_table(spark):
     assert totals == {1: 45} and session_load.final_events(spark, wh).count() == 1
     # Nothing new has landed, but a payment is gone.
     del tables["payments"][0]
-    assert _load(spark, None, landing, root, current, **empty) and {
+    assert _load(spark, None, landing, root, current, end="", **empty) and {
         r.sum_in_usd for r in session_load.final_mart(spark, wh, "session_analytics").collect()} == {15}
 
 
