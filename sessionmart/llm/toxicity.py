@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
-from .words import encoded
+from .words import PIECE_BYTES, encoded
 
 #: Labelled documents that the terms are learned from, at most.
 TRAINING_ROWS = 10_000
@@ -49,7 +49,7 @@ _SYMBOLS = 64
 
 def _character_codes() -> np.ndarray:
     """Code of each byte: 0 between words, 1-26 letters, 27 digits, 28-63 parts of other characters."""
-    table = np.zeros(256, np.int64)
+    table = np.zeros(256, np.uint8)
     table[ord("a"):ord("z") + 1] = np.arange(1, 27)
     table[ord("0"):ord("9") + 1] = 27
     table[128:] = 28 + np.arange(128) % 36
@@ -67,7 +67,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         texts = [encoded(text, fold_case=True) for text in batch.column("text").to_pylist()]
         codes = _CODES[np.frombuffer(b"  " + b"  ".join(texts) + b"  ", np.uint8)]
-        total += np.bincount((codes[:-2] * _SYMBOLS + codes[1:-1]) * _SYMBOLS + codes[2:], minlength=len(total))
+        for at in range(0, len(codes) - 2, PIECE_BYTES):
+            piece = codes[at:at + PIECE_BYTES + 2].astype(np.int64)
+            total += np.bincount((piece[:-2] * _SYMBOLS + piece[1:-1]) * _SYMBOLS + piece[2:], minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["trigram", "n"])
 
