@@ -134,11 +134,10 @@ def disguised(data: bytes) -> set[bytes]:
     letter, blank = (codes >= 97) & (codes <= 122), codes <= 32
     marks = _LOOKS_ALIKE[codes[:-1]] & letter[1:]
     marks[:-1] |= (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]) & letter[:-2]
-    found = set()
-    for at in (np.flatnonzero(marks) - 3).tolist():
-        start = max(data.rfind(c, 0, at + 1) for c in (b" ", b"\n", b"\t")) + 1
-        end = min((e for c in (b" ", b"\n", b"\t") if (e := data.find(c, at)) >= 0), default=len(data))
-        found.add(data[start:end].strip(b".,;:?!\"'()"))
+    hits, blanks = np.flatnonzero(marks), np.flatnonzero(blank)
+    after = np.unique(np.searchsorted(blanks, hits))  # the blank that ends each marked word
+    found = {data[start + 1 - 3:end - 3].strip(b".,;:?!\"'()")
+             for start, end in zip(blanks[after - 1].tolist(), blanks[after].tolist())}
     single = ~blank[1:-1] & (blank[:-2] | (codes[:-2] < 48)) & (blank[2:] | (codes[2:] < 48))
     if (single[:-6] & single[2:-4] & single[4:-2] & single[6:]).any():
         found.update(m[0] for m in _SPACED.finditer(data))
