@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,6 @@ def opening_body_closing(text: str) -> Sections:
     return [s for s in spans if s[1] < s[2]]
 
 
-@lru_cache(maxsize=1)
 def _encoding(ranks: bytes):
     """The encoder of a rank file, and the length in bytes of each token."""
     import tiktoken

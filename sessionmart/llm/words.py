@@ -8,7 +8,6 @@ UTF-8 bytes, so they agree between workers and between runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -34,7 +33,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v ^ (v >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
 def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     """Whether a byte belongs to a word, and its random 64-bit value."""
     in_word = np.ones(256, bool)
@@ -42,15 +40,22 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return in_word, mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP)) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+_IN_WORD, _BYTE_VALUES = _byte_tables()
+# Filled as texts come; a plain dictionary, unlike a cached function, can be sent to workers by value.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2^64, and of its inverse."""
-    out = []
-    for base in (_STEP, pow(_STEP, -1, 1 << 64)):
-        row = np.full(size, base, np.uint64)
-        row[0] = 1
-        out.append(np.cumprod(row, dtype=np.uint64))
-    return out[0], out[1]
+    if size not in _POWERS:
+        rows = []
+        for base in (_STEP, pow(_STEP, -1, 1 << 64)):
+            row = np.full(size, base, np.uint64)
+            row[0] = 1
+            rows.append(np.cumprod(row, dtype=np.uint64))
+        _POWERS.clear()
+        _POWERS[size] = rows[0], rows[1]
+    return _POWERS[size]
 
 
 def _pieces(data: bytes) -> Iterator[tuple[int, bytes]]:
@@ -69,21 +74,20 @@ def _pieces(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 def spans_and_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts, byte ends and hashes of all words of an encoded text."""
-    in_word, values = _byte_tables()
     starts, ends, hashes = [], [], []
     for at, piece in _pieces(data):
         if not piece:
             continue
         codes = np.frombuffer(piece, np.uint8)
-        inside = in_word[codes]
+        inside = _IN_WORD[codes]
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         edges = np.concatenate((np.zeros(int(inside[0]), np.int64), edges,
                                 np.full(int(inside[-1]), len(codes), np.int64)))
         first, last = edges[0::2], edges[1::2]
-        size = max(1 << 12, 1 << (len(codes) - 1).bit_length())
+        size = max(PIECE_BYTES, len(codes))
         power, inverse = _powers(size)
         sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(values[codes] * power[:len(codes)], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[codes] * power[:len(codes)], out=sums[1:])
         starts.append(first + at)
         ends.append(last + at)
         hashes.append(mix((sums[last] - sums[first]) * inverse[first]))
