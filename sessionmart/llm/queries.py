@@ -67,8 +67,7 @@ def relevance_to_good_prose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-entropies of every document under a model of those labelled good and one of all (see ``domain_relevance``)."""
     docs = _table(spark, tables_dir, "documents")
     good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    # The labels grow with the documents, so they are never broadcast.
-    return cross_entropy_difference(docs, docs.select("doc_id", "text").join(good.hint("merge"), "doc_id"))
+    return cross_entropy_difference(docs, good)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

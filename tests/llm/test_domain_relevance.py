@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from math import log2
 
-import numpy as np
+import pytest
 
-from sessionmart.llm.domain_relevance import count_models, cross_entropy_difference
-from sessionmart.llm.words import word_hashes
+from sessionmart.llm.domain_relevance import PAIR_SMOOTHING, WORD_SMOOTHING, count_models, cross_entropy_difference, in_blocks
 
 
 def test_target_like_texts_score_lower(spark):
@@ -26,10 +27,37 @@ def test_target_like_texts_score_lower(spark):
     assert nothing.count() == 0
 
 
+def plain_entropy(text, texts, vocabulary):
+    """Bits per word of a text under a model counted on some texts."""
+    split = [t.lower().split() for t in texts if t]
+    single, both = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:]))
+    words, bits = text.lower().split(), 0.0
+    for i, word in enumerate(words):
+        chance = (single[word] + WORD_SMOOTHING / vocabulary) / (single.total() + WORD_SMOOTHING)
+        if i:
+            before = words[i - 1]
+            chance = (both[before, word] + PAIR_SMOOTHING * chance) / (single[before] + PAIR_SMOOTHING)
+        bits -= log2(chance)
+    return bits / len(words)
+
+
 def test_counts_equal_a_plain_count(spark):
     texts = ["the cat and the dog", "The cat", None, "dog"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    keys, counts = count_models(docs, docs.where("doc_id = 0"))
-    at = lambda word: counts[:, np.searchsorted(keys, word_hashes(word)[0])].tolist()
-    assert at("the") == [2, 3] and at("cat") == [1, 2] and at("dog") == [1, 2]
-    assert counts[:, 0].tolist() == [5, 8]
+    totals = count_models(*in_blocks(docs), docs.where("doc_id = 0")).where("block is null").groupBy().sum(
+        "vocabulary", "target_words", "every_words").first()
+    assert tuple(totals) == (4, 5, 8)
+    for r in cross_entropy_difference(docs, docs.where("doc_id = 0")).where("n_words > 0").collect():
+        assert r.target_entropy == pytest.approx(plain_entropy(texts[r.doc_id], texts[:1], 4))
+        assert r.corpus_entropy == pytest.approx(plain_entropy(texts[r.doc_id], texts, 4))
+    by_text, by_id = (cross_entropy_difference(docs, docs.where("doc_id = 0").select(c)).orderBy("doc_id").collect() for c in ("text", "doc_id"))
+    assert by_text == by_id
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    # Made-up words: two that occur once, among over two million others.
+    texts = ["rare pair", *["common words " * 55_000] * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r for r in cross_entropy_difference(docs, docs.where("doc_id = 1")).collect()}
+    assert score[0].target_entropy == pytest.approx(plain_entropy(texts[0], texts[1:2], 4))
+    assert score[0].corpus_entropy == pytest.approx(plain_entropy(texts[0], texts, 4))
