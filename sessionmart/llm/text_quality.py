@@ -104,7 +104,7 @@ def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             others.setdefault(lang, Counter()).update(classes | {"#": len(found)})
         words = {lang: _trim(counts) for lang, counts in words.items()}
     for lang in words:
-        rows = chain(((False, w.decode("utf-8", "replace"), n) for w, n in words[lang].items() if n > 1),
+        rows = chain(((False, w.decode("utf-8", "replace"), n) for w, n in words[lang].items()),
                      ((True, name, n) for name, n in others[lang].items()))
         special, names, counts = zip(*rows)
         yield pa.RecordBatch.from_arrays(

@@ -43,6 +43,14 @@ def test_labelled_prose_is_kept_and_junk_is_not(spark, mid_dir):
     assert np.mean(good) >= 0.99 and np.mean(junk) <= 0.2, (np.mean(good), np.mean(junk), len(junk))
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    texts = [("all words here occur once", "xx")] * 12
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    (together, _), = tq.language_references(docs.coalesce(1))
+    (apart, _), = tq.language_references(docs.repartition(12))
+    assert together == apart == {word: 0.2 for word in (b"all", b"words", b"here", b"occur", b"once")}
+
+
 def test_distance():
     p = np.array([1.0, 0, 0])
     assert tq.distance(p, p * 7) == 0 and tq.distance(p, p[::-1]) == 1 and tq.distance(p, p * 0) == 1
