@@ -127,18 +127,20 @@ def restore(passage: str, model: np.ndarray) -> str:
 def disguised(data: bytes) -> set[bytes]:
     """Passages of a lower-case text in which words may be disguised.
 
-    These are words with a look-alike before a letter, words with a letter three
+    These are words with a look-alike beside a letter, words with a letter three
     times in a row, and runs of single letters.
     """
     codes = np.frombuffer(b"   " + data + b"    ", np.uint8)
     letter, blank = (codes >= 97) & (codes <= 122), codes <= 32
-    marks = _LOOKS_ALIKE[codes[:-1]] & letter[1:]
+    alike = _LOOKS_ALIKE[codes]
+    marks = alike[:-1] & letter[1:] | letter[:-1] & alike[1:]
     marks[:-1] |= (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]) & letter[:-2]
     hits, blanks = np.flatnonzero(marks), np.flatnonzero(blank)
     after = np.unique(np.searchsorted(blanks, hits))  # the blank that ends each marked word
     found = {data[start + 1 - 3:end - 3].strip(b".,;:?!\"'()")
              for start, end in zip(blanks[after - 1].tolist(), blanks[after].tolist())}
-    single = ~blank[1:-1] & (blank[:-2] | (codes[:-2] < 48)) & (blank[2:] | (codes[2:] < 48))
+    between = (codes < 48) | (codes == ord("_"))
+    single = ~blank[1:-1] & between[:-2] & between[2:]
     if (single[:-6] & single[2:-4] & single[4:-2] & single[6:]).any():
         found.update(m[0] for m in _SPACED.finditer(data))
     return found

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sessionmart.llm.toxicity import character_model, restore, toxicity_scores, without_toxic
+from sessionmart.llm.toxicity import character_model, disguised, restore, toxicity_scores, without_toxic
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,13 @@ def test_disguises_are_undone(english):
             assert restore(written, model) == meant, written
 
 
+def test_disguises_are_noticed():
+    # Made-up disguised words.
+    for written in (b"i_d_i_o_t", b"i d i o t", b"i-d-i-o-t", b"idio7", b"worthle$$", b"1diot"):
+        assert written in disguised(b"you " + written + b" there"), written
+    assert not disguised(b"a plain text of 2020, with_names")
+
+
 def test_held_out_labels_are_predicted(spark, mid_dir):
     read = lambda name: spark.read.parquet(os.path.join(os.path.dirname(mid_dir), "sf0.1", f"{name}.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
