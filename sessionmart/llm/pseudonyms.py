@@ -33,6 +33,9 @@ _FOUND = re.compile(
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d){7,14}(?!\d))"
     r"|(?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))", re.ASCII)
+#: The same without cards: what a stretch of digits may start with that is no valid card number.
+_NO_CARD = re.compile(_FOUND.pattern.replace("(?P<card>", "(?P<card>(?!)"), re.ASCII)
+_GAP = re.compile(r"[ -]")
 _TRIGGER = re.compile(r"[0-9@=:]")
 
 
@@ -128,19 +131,32 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return sign + permute_characters(text[len(sign):], key, kind)
 
 
+def _first_of_several(text: str, start: int, end: int, key: bytes) -> tuple[str | None, int]:
+    """The pseudonym of what digits start with that are no card number as a whole, and where to go on."""
+    gaps = [gap.start() for gap in _GAP.finditer(text, start, end)]
+    for gap in reversed(gaps):
+        if sum(map(str.isdigit, text[start:gap])) >= 13 and (other := pseudonym("card", text[start:gap], key)):
+            return other, gap
+    if (match := _NO_CARD.match(text, start)) and (other := pseudonym(match.lastgroup, match[0], key)):
+        return other, match.end()
+    return None, gaps[0] + 1 if gaps else end
+
+
 def replace_personal(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with pseudonyms, and how many values were replaced."""
     if not text or not _TRIGGER.search(text):
         return text, 0
-    replaced = 0
-
-    def swap(match: re.Match) -> str:
-        nonlocal replaced
+    parts, replaced, done, at = [], 0, 0, 0
+    while match := _FOUND.search(text, at):
+        start, at = match.span()
         other = pseudonym(match.lastgroup, match[0], key)
-        replaced += other is not None
-        return match[0] if other is None else other
-
-    return _FOUND.sub(swap, text), replaced
+        if other is None and match.lastgroup == "card":
+            other, at = _first_of_several(text, start, at, key)
+        if other is not None:
+            parts += text[done:start], other
+            done = at
+            replaced += 1
+    return "".join([*parts, text[done:]]), replaced
 
 
 def pseudonymized(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
