@@ -36,15 +36,14 @@ DROP = 6
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of a document's seeds, each hash at its first place."""
+    """Hashes and word positions of a document's seeds, in the order of their places."""
     if len(hashes) < SEED_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     windows = window_hashes(hashes, SEED_WORDS)
     width = min(WINDOW, len(windows))
     least = np.lib.stride_tricks.sliding_window_view(windows, width).argmin(axis=1)
     at = np.unique(least + np.arange(len(least)))
-    values, first = np.unique(windows[at], return_index=True)
-    return values.view(np.int64), at[first]
+    return windows[at].view(np.int64), at
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,15 @@ def test_planted_passages(spark):
     assert shared_passages(spark.createDataFrame(docs[:0], "doc_id long, text string")).count() == 0
 
 
+def test_a_passage_held_twice_is_found_twice(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]  # made-up words
+    passage = prose(80)
+    docs = [(1, prose(30) + passage + prose(30)), (2, prose(40) + passage + prose(50) + passage + prose(20))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 40, 120, 30, 110, 1.0), (2, 1, 170, 250, 30, 110, 1.0)]
+
+
 def test_chains_rise_in_both_texts():
     a, b = [0, 5, 10, 12, 400, 405], [50, 55, 3, 62, 70, 75]
     assert best_chains(a, b) == [[0, 1, 3], [4, 5], [2]]
