@@ -4,6 +4,9 @@ Each document is sampled at seeds: the least hash among every ``WINDOW``
 consecutive word k-mers, so equal stretches of text are sampled at the same
 places.  A seed found in several documents is matched with its first document
 only, never with all of them, so a passage in n documents gives n - 1 matches.
+Two seeds in a row are matched with the first document that has both in a row,
+and then all seeds that these two documents share: parts of a passage may stand
+in different earlier documents.
 The matches of two documents that lie in the same order in both are chained:
 a Fenwick tree finds the best chain before each match, and gaps cost points.
 Chains are then aligned word by word, with the words kept around each seed,
@@ -48,19 +51,23 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, values, places, words = [], [], [], []
+        ids, values, pairs, places, words = [], [], [], [], []
         for number, text in enumerate(batch.column("text").to_pylist()):
             hashes = word_hashes(text, fold_case=True)
             found, at = seeds(hashes)
             short = hashes.astype(np.uint8).tobytes()
             ids.append(np.full(len(at), number))
             values.append(found)
+            # The last seed has none after it; its pair is the seed alone.
+            pairs.append(np.append(window_hashes(found.view(np.uint64), 2).view(np.int64), found[-1:])[:len(found)]
+                         if len(found) > 1 else found)
             places.append(at)
             words += [short[max(0, a - BEFORE):a + AFTER] for a in at.tolist()]
         join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(join(ids).astype(np.int64))), pa.array(join(values).astype(np.int64)),
-             pa.array(join(places).astype(np.int32)), pa.array(words, pa.binary())], ["doc_id", "seed", "at", "words"])
+             pa.array(join(pairs).astype(np.int64)),
+             pa.array(join(places).astype(np.int32)), pa.array(words, pa.binary())], ["doc_id", "seed", "pair", "at", "words"])
 
 
 def best_chains(a: list[int], b: list[int]) -> list[list[int]]:
@@ -174,16 +181,28 @@ def _aligner(min_words: int, identity: float):
     return run
 
 
+def _beside_first(shared: DataFrame) -> DataFrame:
+    """``doc_id, other_id, at, words, first``: seeds that a document shares with the first holder of two of
+    its seeds in a row, where the seed itself has an earlier holder."""
+    pairs = shared.groupBy("pair").agg(F.min("doc_id").alias("linked"), F.max("doc_id").alias("last_id")).where(
+        "linked < last_id").drop("last_id")
+    links = stored(shared.select("doc_id", "pair").join(pairs, "pair").where("doc_id <> linked").select(
+        "doc_id", "linked").distinct(), "linked-documents")
+    places = likely_in(shared, links.select(F.col("linked").alias("doc_id"))).groupBy(
+        F.col("doc_id").alias("linked"), "seed").agg(F.min(F.struct("at", "words")).alias("first"))
+    return shared.join(links, "doc_id").where("other_id <> linked").join(places, ["linked", "seed"]).select(
+        "doc_id", F.col("linked").alias("other_id"), "at", "words", "first")
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
     """``doc_id, other_id, start, end, other_start, other_end, identity``: passages that two documents share.
 
     Positions count words from 0, the end not included.  ``other_id`` is the
-    least ``doc_id`` among those with the same seeds, so each document that
-    holds a passage is in some row, as ``doc_id`` or as ``other_id``.  Needs
+    least ``doc_id`` among those with a same seed, or with the same two seeds in a row.  Needs
     ``doc_id, text``; rows without either, and texts of under ``SEED_WORDS``
     words, share nothing.  Rows repeated under one ``doc_id`` count as one document.
     """
-    columns = "doc_id long, seed long, at int, words binary"
+    columns = "doc_id long, seed long, pair long, at int, words binary"
     sampled = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sample, columns)
     firsts = sampled.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")).where(
@@ -191,7 +210,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
     firsts = stored(firsts, "first-documents")
     shared = stored(likely_in(sampled, firsts, "seed", SEED_FILTER_ROWS).join(firsts, "seed"), "shared-seeds")
     first = shared.where("doc_id = other_id").groupBy("seed").agg(F.min(F.struct("at", "words")).alias("first"))
-    matches = shared.where("doc_id <> other_id").join(first, "seed").groupBy("doc_id", "other_id").agg(
+    matches = shared.where("doc_id <> other_id").join(first, "seed").select("doc_id", "other_id", "at", "words", "first")
+    matches = matches.union(_beside_first(shared)).groupBy("doc_id", "other_id").agg(
         F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("other_at"), "words",
                                             F.col("first.words").alias("other_words")))).alias("matches"))
     return matches.mapInArrow(

@@ -49,6 +49,15 @@ def test_a_passage_held_twice_is_found_twice(spark):
     assert sorted(tuple(r) for r in found) == [(2, 1, 40, 120, 30, 110, 1.0), (2, 1, 170, 250, 30, 110, 1.0)]
 
 
+def test_halves_in_different_earlier_documents(spark):
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]  # made-up words
+    left, right = prose(70), prose(70)
+    docs = [prose(20) + left + prose(20), prose(20) + right + prose(20), prose(30) + left + right, left + right + prose(30)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string"))
+    assert (3, 2, 0, 140, 30, 170, 1.0) in {tuple(r) for r in found.collect()}
+
+
 def test_chains_rise_in_both_texts():
     a, b = [0, 5, 10, 12, 400, 405], [50, 55, 3, 62, 70, 75]
     assert best_chains(a, b) == [[0, 1, 3], [4, 5], [2]]
