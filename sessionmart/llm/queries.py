@@ -7,6 +7,7 @@ and derives from its output the columns named in the function's docstring.
 from __future__ import annotations
 
 import secrets
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ..sources.warehouse import table_path
 from .decontamination import benchmark_passages
 from .domain_relevance import cross_entropy_difference
+from .filter_audit import filter_effects
 from .passages import shared_passages
 from .pseudonyms import pseudonymized
 from .shingle_join import near_duplicate_groups
@@ -30,6 +32,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def comparison_sql(name: str) -> str:
+    """A statement of this folder that states a query's result in plain SQL; the tests run it beside the query."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents grouped where 3-word shingles overlap by 90%."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=3, percent=90)
@@ -90,3 +97,8 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokens_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document's opening line, body and closing line (see ``section_tokens``)."""
     return section_tokens(_table(spark, tables_dir, "documents"), rank_file())
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes, in each of their 120 orders (see ``filter_effects``)."""
+    return filter_effects(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
