@@ -19,6 +19,7 @@ from .filter_audit import filter_effects
 from .passages import shared_passages
 from .pseudonyms import pseudonymized
 from .shingle_join import near_duplicate_groups
+from .source_divergence import source_divergence
 from .source_mix import draw_mix, measured
 from .text_quality import prose_verdicts
 from .token_counts import rank_file, section_tokens
@@ -102,3 +103,8 @@ def tokens_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five filters removes, in each of their 120 orders (see ``filter_effects``)."""
     return filter_effects(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def sources_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use is from the others of its language, and by which terms (see ``source_divergence``)."""
+    return source_divergence(_table(spark, tables_dir, "documents"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from sessionmart.llm.filter_audit import filter_effects
 from sessionmart.llm.queries import comparison_sql, filter_interactions
 
