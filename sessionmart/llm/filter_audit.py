@@ -16,7 +16,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import bound, stored
 
 #: White space between words, as a regular expression.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -34,12 +34,10 @@ EFFECTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_l
 def failed_by_text(text: Column) -> Column:
     """Letters of the filters A to D that a text fails, as one string."""
     words = F.array_remove(F.split(text, SPACE), "")
-    # A one-element array binds the words, so that they are split only once.
-    sizes = F.transform(F.array(words), lambda w: F.struct(
-        F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))[0]
-    few = F.transform(F.array(sizes), lambda n: F.concat(
+    sizes = bound(words, lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))
+    few = bound(sizes, lambda n: F.concat(
         F.when(n["all"] < MIN_WORDS, "A").otherwise(""),
-        F.when(100 * n["distinct"].cast("long") < MIN_PERCENT_DISTINCT * n["all"], "B").otherwise("")))[0]
+        F.when(100 * n["distinct"].cast("long") < MIN_PERCENT_DISTINCT * n["all"], "B").otherwise("")))
     capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
     return F.concat(
         few,

@@ -18,6 +18,7 @@ from .domain_relevance import cross_entropy_difference
 from .filter_audit import filter_effects
 from .passages import shared_passages
 from .pseudonyms import pseudonymized
+from .secret_scan import BASE_RULES, secret_spans
 from .shingle_join import near_duplicate_groups
 from .source_divergence import source_divergence
 from .source_mix import draw_mix, measured
@@ -108,3 +109,17 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sources_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each source's word use is from the others of its language, and by which terms (see ``source_divergence``)."""
     return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans``: secrets of every document.
+
+    ``spans`` lists all of them as ``kind:start:end`` (see ``secret_spans``);
+    ``base_sha256`` is the digest of such a list of the three base kinds alone.
+    """
+    base = [rule.kind for rule in BASE_RULES]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    found = secret_spans(_table(spark, tables_dir, "documents")).withColumnRenamed("spans", "found")
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

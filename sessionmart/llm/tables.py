@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import new_work_dir
@@ -23,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def split_likely(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS,
                  ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` whose ``column`` has surely no value of ``ids``, and the others.
