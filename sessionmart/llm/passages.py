@@ -183,14 +183,21 @@ def _aligner(min_words: int, identity: float):
 
 def _beside_first(shared: DataFrame) -> DataFrame:
     """``doc_id, other_id, at, words, first``: seeds that a document shares with the first holder of two of
-    its seeds in a row, where the seed itself has an earlier holder."""
+    its seeds in a row, where the seed itself has an earlier holder.
+
+    Each link carries a short form of the linked document's seeds, so that nearly
+    all seeds which the two do not share are dropped where they are read.
+    """
+    brief = F.pmod("seed", F.lit(1 << 16)).cast("int")
     pairs = shared.groupBy("pair").agg(F.min("doc_id").alias("linked"), F.max("doc_id").alias("last_id")).where(
         "linked < last_id").drop("last_id")
     links = stored(shared.select("doc_id", "pair").join(pairs, "pair").where("doc_id <> linked").select(
         "doc_id", "linked").distinct(), "linked-documents")
-    places = likely_in(shared, links.select(F.col("linked").alias("doc_id"))).groupBy(
-        F.col("doc_id").alias("linked"), "seed").agg(F.min(F.struct("at", "words")).alias("first"))
-    return shared.join(links, "doc_id").where("other_id <> linked").join(places, ["linked", "seed"]).select(
+    seeds_of = likely_in(shared, links.select(F.col("linked").alias("doc_id"))).withColumnRenamed("doc_id", "linked")
+    links = links.join(seeds_of.groupBy("linked").agg(F.collect_set(brief).alias("briefs")), "linked")
+    both = shared.join(links, "doc_id").where((F.col("other_id") != F.col("linked")) & F.array_contains("briefs", brief))
+    places = seeds_of.groupBy("linked", "seed").agg(F.min(F.struct("at", "words")).alias("first"))
+    return both.select("doc_id", "linked", "seed", "at", "words").join(places, ["linked", "seed"]).select(
         "doc_id", F.col("linked").alias("other_id"), "at", "words", "first")
 
 

@@ -62,14 +62,31 @@ _LOOKS_ALIKE = np.isin(np.arange(256), [ord(c) for c in LOOK_ALIKES])
 _PLAIN = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """All texts in lower case with two spaces between them, in pieces of little more than ``PIECE_BYTES``.
+
+    Texts are taken one by one and long ones are cut, so that no batch is held
+    in memory again as a whole.  Each piece starts with the last two bytes of
+    the one before it.
+    """
+    piece = bytearray(b"  ")
+    for batch in batches:
+        for text in batch.column("text"):
+            data = encoded(text.as_py(), fold_case=True)
+            for at in range(0, len(data), PIECE_BYTES):
+                piece += data[at:at + PIECE_BYTES]
+                if len(piece) > PIECE_BYTES:
+                    yield bytes(piece)
+                    del piece[:-2]
+            piece += b"  "
+    yield bytes(piece)
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(_SYMBOLS ** 3, np.int64)
-    for batch in batches:
-        texts = [encoded(text, fold_case=True) for text in batch.column("text").to_pylist()]
-        codes = _CODES[np.frombuffer(b"  " + b"  ".join(texts) + b"  ", np.uint8)]
-        for at in range(0, len(codes) - 2, PIECE_BYTES):
-            piece = codes[at:at + PIECE_BYTES + 2].astype(np.int64)
-            total += np.bincount((piece[:-2] * _SYMBOLS + piece[1:-1]) * _SYMBOLS + piece[2:], minlength=len(total))
+    for piece in _pieces(batches):
+        codes = _CODES[np.frombuffer(piece, np.uint8)].astype(np.int32)
+        total += np.bincount((codes[:-2] * _SYMBOLS + codes[1:-1]) * _SYMBOLS + codes[2:], minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["trigram", "n"])
 
@@ -107,21 +124,29 @@ def readings(passage: str) -> list[tuple[str, ...]]:
 
 
 def restore(passage: str, model: np.ndarray) -> str:
-    """The most likely reading of a disguised passage under the character model."""
-    best = {(0, 0): (0.0, "")}
+    """The most likely reading of a disguised passage under the character model.
+
+    Each state keeps the letter that led to it and a link to the state before,
+    so time and memory grow with the passage's length.
+    """
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for place in [*readings(passage), (" ",)]:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in best.items():
             for letter in place:
                 if letter:
                     c = int(_CODES[ord(letter)]) if ord(letter) < 128 else 28
-                    state, value = (b, c), (score + float(model[a, b, c]), text + letter)
+                    state, value, way = (b, c), score + float(model[a, b, c]), (letter, path)
                 else:
-                    state, value = (a, b), (score - 1.0, text)
-                if state not in after or value > after[state]:
-                    after[state] = value
+                    state, value, way = (a, b), score - 1.0, path
+                if state not in after or value > after[state][0]:
+                    after[state] = value, way
         best = after
-    return max(best.values())[1].strip()
+    letters, path = [], max(best.values(), key=lambda found: found[0])[1]
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 def disguised(data: bytes) -> set[bytes]:
@@ -169,7 +194,7 @@ def _term_reader(model: np.ndarray, only: frozenset[str] | None = None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _reader(model)
         for batch in batches:
-            terms = [_terms_of(words(text)) for text in batch.column("text").to_pylist()]
+            terms = [_terms_of(words(text.as_py())) for text in batch.column("text")]
             terms = [list(t if only is None else t & only) for t in terms]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(terms, pa.list_(pa.string()))], ["toxic", "terms"])
@@ -234,9 +259,9 @@ def _scorer(model: np.ndarray, terms: dict[str, float], usual: float):
 
     def score(texts: pa.Array) -> pa.Array:
         scores = []
-        for text in texts.to_pylist():
+        for text in texts:
             clean = 1 - usual
-            for term in _terms_of(words(text), stems) & terms.keys():
+            for term in _terms_of(words(text.as_py()), stems) & terms.keys():
                 clean *= 1 - terms[term]
             scores.append(1 - clean)
         return pa.array(scores, pa.float64())

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sessionmart.llm.toxicity import character_model, disguised, restore, toxicity_scores, without_toxic
+from sessionmart.llm import toxicity
+from sessionmart.llm.toxicity import _CODES, character_model, disguised, readings, restore, toxicity_scores, without_toxic
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +30,35 @@ def test_disguises_are_undone(english):
             assert restore(written, model) == meant, written
 
 
+def test_the_restored_reading_is_the_likeliest_of_all(english):
+    model = character_model(english)
+    codes = lambda text: [int(_CODES[ord(c)]) for c in f"  {text} "]
+    chance = lambda text: sum(float(model[a, b, c]) for a, b, c in zip(codes(text), codes(text)[1:], codes(text)[2:]))
+    for written in ("1d10t", "$tup1d", "bo000k", "l1ll"):  # made-up disguises
+        options = [(sum(c == "" for c in way), "".join(way)) for way in product(*readings(written))]
+        best = max(chance(text) - dropped for dropped, text in options)
+        restored = restore(written, model)
+        assert max(chance(text) - dropped for dropped, text in options if text == restored) == pytest.approx(best, abs=1e-3)
+
+
+def test_long_tokens_take_time_in_proportion(english):
+    model, token = character_model(english), "a1B2" * 10_000  # made up, like an encoded image
+    times = []
+    for text in (token, token * 4):
+        start = time.process_time()
+        assert len(restore(text.lower(), model)) == len(text)
+        times.append(time.process_time() - start)
+    assert times[1] < 8 * times[0]
+
+
+def test_trigrams_are_counted_across_pieces(monkeypatch):
+    batch = pa.RecordBatch.from_arrays([pa.array(["abc" * 50, None, "", "xyz", "éa"])], ["text"])
+    whole = toxicity._count_trigrams(iter([batch]))
+    expected = [b.to_pydict() for b in whole]
+    monkeypatch.setattr(toxicity, "PIECE_BYTES", 7)
+    assert [b.to_pydict() for b in toxicity._count_trigrams(iter([batch, batch.slice(0, 0)]))] == expected
+
+
 def test_disguises_are_noticed():
     # Made-up disguised words.
     for written in (b"i_d_i_o_t", b"i d i o t", b"i-d-i-o-t", b"idio7", b"worthle$$", b"1diot"):
