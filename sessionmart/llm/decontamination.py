@@ -99,6 +99,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The documents in which no benchmark item was found, with all their columns."""
     found = stored(benchmark_passages(docs, benchmark, **settings), "leaks")
     clean, others = split_likely(docs, found)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return clean.union(others.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
-                                   & (F.xxhash64("text") == F.col("_hash")), "left_anti"))
+    return clean.union(others.join(found, others["doc_id"].eqNullSafe(found["doc_id"])
+                                   & (F.xxhash64(others["text"]) == found["text_hash"]), "left_anti"))

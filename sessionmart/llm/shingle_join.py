@@ -74,11 +74,11 @@ def _sketcher(size: int, rows: int):
         for batch in batches:
             sets = [shingle_set(text, size) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
+                batch.column("doc_id"), batch.column("key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([band_keys(s, rows) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], ["doc_id", "n_shingles", "node", "bands"])
+            ], ["doc_id", "key", "n_shingles", "node", "bands"])
     return sketch
 
 
@@ -205,22 +205,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     the least ``doc_id`` of the group; a row without ``doc_id`` takes its
     group's, or null.  Repeated rows are copies like any others.
     """
+    # ``key`` finds a row's text again; rows without an id go by a hash of their text.
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     rows = band_rows(percent)
     sketches = stored(docs.mapInArrow(
-        _sketcher(shingle, rows), "doc_id long, n_shingles long, node long, bands array<long>"), "sketches")
+        _sketcher(shingle, rows), "doc_id long, key long, n_shingles long, node long, bands array<long>"), "sketches")
     classes = stored(sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"),
+        F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.any_value("bands").alias("bands"),
         F.max("n_shingles").alias("n")), "shingle-sets")
     keys = classes.select("node", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     edges = keys.join(hubs, "band").where("a <> node").select("a", F.col("node").alias("b"))
     near = components(edges)
-    members = near.join(classes, "node").select("root", "node", "first_id", "n")
+    members = near.join(classes, "node").select("root", "node", "key", "n")
     large = members.groupBy("root").agg(F.sum("n").alias("total")).where(F.col("total") > local_shingles)
     members = stored(members.join(large, "root", "left").select(
-        "root", "node", F.col("first_id").alias("doc_id"), F.col("total").isNotNull().alias("is_large")), "neighbours")
-    texts = members.join(likely_in(docs, members), "doc_id")
+        "root", "node", "key", F.col("total").isNotNull().alias("is_large")), "neighbours")
+    texts = members.join(likely_in(docs, members, "key"), "key")
     groups = texts.where("not is_large").select("root", "node", "text").groupBy("root").applyInPandas(
         _linker(shingle, percent), "node long, component long")
     if members.where("is_large").limit(1).count():
@@ -255,5 +257,5 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     single, others = split_likely(docs, dropped.union(repeated))
     others = others.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
-    others = others.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
-    return single.union(others.select(*docs.columns))
+    rows = others.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return single.union(rows.dropDuplicates(["doc_id", "text_hash"]).select("row.*"))

@@ -201,8 +201,9 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """The training mix: the columns of ``docs`` and ``shard``, one row for each time a document is taken.
 
     A shard's rows lie together in one partition, in random order.  ``docs``
-    may have further columns of any name but ``shard``.
+    may have further columns of any name; one called ``shard`` is replaced.
     """
+    docs = docs.drop("shard")
     rows = docs.select(F.struct("*").alias("doc"), *measured(docs, seed))
     drawn = draw_mix(rows, seed=seed, **settings)
     copies = drawn.select("doc", "key", F.posexplode("shards").alias("copy", "shard"))

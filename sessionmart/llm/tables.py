@@ -38,14 +38,18 @@ def split_likely(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows:
     only the others have to be shuffled in an exact join.  The more ids there
     are, the more rows are among the others without need.
     """
-    hashed = F.xxhash64(column)
-    place, bit = F.pmod(hashed, F.lit(rows)), F.pmod(F.shiftright(hashed, 20), F.lit(64)).cast("int")
-    bits = ids.groupBy(place.alias("_place")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    tested = docs.withColumn("_place", place).withColumn("_bit", bit).join(F.broadcast(bits), "_place", "left")
-    is_set = "(shiftrightunsigned(_bits, _bit) & 1) = 1"
-    return (tested.where(f"coalesce(not {is_set}, true)").select(*docs.columns),
-            tested.where(is_set).select(*docs.columns))
+    def place(name: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(name)
+        return F.pmod(hashed, F.lit(rows)).alias("place"), F.pmod(F.shiftright(hashed, 20), F.lit(64)).cast("int").alias("bit")
+
+    bits = ids.select(*place(column)).groupBy("place").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits"))
+    # Columns are numbered meanwhile, so that no name of ``docs`` clashes.
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    tested = numbered.select("*", *place(str(docs.columns.index(column)))).join(F.broadcast(bits), "place", "left")
+    is_set = "(shiftrightunsigned(bits, bit) & 1) = 1"
+    return tuple(tested.where(those).select(*numbered.columns).toDF(*docs.columns)
+                 for those in (f"coalesce(not {is_set}, true)", is_set))
 
 
 def likely_in(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS) -> DataFrame:

@@ -19,11 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored
 from .words import encoded
 
-#: Words counted at once by a task.  What is dropped beyond it is subtracted
-#: evenly, so a count is too low by at most (words seen) / COUNTERS.
-COUNTERS = 50_000
+#: Different words a task holds before it passes its counts on.
+WORDS_IN_MEMORY = 400_000
+#: A language is a reference when it has at least this share of all words, in so
+#: many documents.  A text with a language of its own is thus never its own reference.
+REFERENCE_SHARE = 0.001
+REFERENCE_DOCUMENTS = 20
 #: A word is common when it makes up at least this share of its language.
 COMMON_SHARE = 0.002
 #: Texts with fewer words say too little for their word histogram to be judged.
@@ -83,45 +87,48 @@ def repeated_lines(data: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _trim(counts: Counter) -> Counter:
-    """Keep the most frequent words; take the count of the first one dropped from each."""
-    if len(counts) <= COUNTERS:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[COUNTERS]
-    return Counter({word: n - cut for word, n in counts.items() if n > cut})
-
-
 def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of a task by language; character classes are counted as ``#0`` to ``#7``, all words as ``#``."""
-    words: dict[str | None, Counter] = {}
-    others: dict[str | None, Counter] = {}
+    """Word counts of a task by language; character classes are counted as ``#0`` to ``#7``, all words as ``#``
+    and documents as ``##``."""
+    held: dict[str | None, tuple[Counter, Counter]] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, (words, others) in held.items():
+            found = chain(((False, w.decode("utf-8", "replace"), n) for w, n in words.items()),
+                          ((True, name, n) for name, n in others.items()))
+            special, names, counts = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(names), pa.string()), pa.array(special), pa.array(names), pa.array(counts, pa.int64())],
+                ["lang", "special", "name", "n"])
+        held.clear()
+
     for batch in batches:
-        for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-            data = encoded(text)
+        for text, lang in zip(batch.column("text"), batch.column("lang")):
+            data = encoded(text.as_py())
             found = data.lower().split()
-            words.setdefault(lang, Counter()).update(found)
+            words, others = held.setdefault(lang.as_py(), (Counter(), Counter()))
+            words.update(found)
             classes = {f"#{i}": int(n) for i, n in enumerate(character_classes(data))}
-            others.setdefault(lang, Counter()).update(classes | {"#": len(found)})
-        words = {lang: _trim(counts) for lang, counts in words.items()}
-    for lang in words:
-        rows = chain(((False, w.decode("utf-8", "replace"), n) for w, n in words[lang].items()),
-                     ((True, name, n) for name, n in others[lang].items()))
-        special, names, counts = zip(*rows)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(names), pa.string()), pa.array(special), pa.array(names), pa.array(counts, pa.int64())],
-            ["lang", "special", "name", "n"])
+            others.update(classes | {"#": len(found), "##": 1})
+        if sum(len(words) for words, _ in held.values()) > WORDS_IN_MEMORY:
+            yield from rows()
+    yield from rows()
 
 
 def language_references(docs: DataFrame) -> list[tuple[dict[bytes, float], np.ndarray]]:
-    """For each language: the shares of its common words, and its character classes.
+    """For each language with enough text: the shares of its common words, and its character classes.
 
     Needs ``text, lang``; rows without a language form one more reference.
-    What comes to the driver is bounded: at most 1 / COMMON_SHARE words for each language.
+    What comes to the driver is bounded: at most 1 / REFERENCE_SHARE languages
+    with 1 / COMMON_SHARE words each.
     """
     counts = docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(
         _count_languages, "lang string, special boolean, name string, n long")
-    totals = counts.groupBy("lang", "special", "name").agg(F.sum("n").alias("n"))
-    sizes = totals.where("special and name = '#'").select(F.col("lang").alias("of"), F.col("n").alias("words"))
+    totals = stored(counts.groupBy("lang", "special", "name").agg(F.sum("n").alias("n")), "language-counts")
+    of = lambda name: F.sum(F.when(F.col("name") == name, F.col("n")))
+    sizes = totals.where("special").groupBy(F.col("lang").alias("of")).agg(of("#").alias("words"), of("##").alias("docs"))
+    whole = sizes.agg(F.sum("words")).first()[0] or 0
+    sizes = sizes.where((F.col("words") >= REFERENCE_SHARE * whole) & (F.col("docs") >= REFERENCE_DOCUMENTS))
     kept = totals.join(sizes, F.col("lang").eqNullSafe(F.col("of"))).where(
         F.col("special") | (F.col("n") >= COMMON_SHARE * F.col("words")))
     common: dict[str | None, dict[bytes, float]] = {}
@@ -129,7 +136,7 @@ def language_references(docs: DataFrame) -> list[tuple[dict[bytes, float], np.nd
     for row in kept.select("lang", "special", "name", "n", "words").collect():
         if not row.special:
             common.setdefault(row.lang, {})[row.name.encode()] = row.n / row.words
-        elif row.name != "#":
+        elif row.name.strip("#"):
             classes.setdefault(row.lang, np.zeros(len(CLASSES)))[int(row.name[1:])] = row.n
     return [(common.get(lang, {}), classes[lang]) for lang in sorted(classes, key=str) if classes[lang].sum()]
 
@@ -182,6 +189,7 @@ def prose_verdicts(docs: DataFrame) -> DataFrame:
     texts under ``MIN_WORDS_FOR_HISTOGRAM`` are judged by characters alone and
     have a null ``word_distance``.  A null text has no words and fails.
     ``lang`` only groups the references, so a wrong or missing one does no harm.
+    In a corpus without a reference no text is kept.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _judge(language_references(docs)),

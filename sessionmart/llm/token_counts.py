@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ Sections = list[tuple[str, int, int]]
 #: How the vocabulary's texts are split before pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the pattern sees it, in runs that are long for its lookahead.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def opening_body_closing(text: str) -> Sections:
     """Character spans of a text's first line, last line and what lies between them."""
@@ -32,14 +36,27 @@ def opening_body_closing(text: str) -> Sections:
 
 
 def _encoding(ranks: bytes):
-    """The encoder of a rank file, and the length in bytes of each token."""
+    """A function from a text to its tokens by a rank file, and the length in bytes of each token."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(table.values()) + 1, np.int64)
     for token, rank in table.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
+    words, spaces = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                     for pattern in (PATTERN, r"\s+"))
+
+    def encode(text: str) -> np.ndarray:
+        # The pattern takes a run of white space as one piece, but for its last
+        # character if a word follows.  On long runs it would fail, so they are cut out alike.
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [words.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      spaces.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        return np.concatenate([*parts, words.encode_to_numpy(text[at:], disallowed_special=())])
+    return encode, lengths
 
 
 def attribute(ends: np.ndarray, starts_at: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
@@ -70,12 +87,12 @@ def section_tokens(docs: DataFrame, ranks: bytes, sections: Callable[[str], Sect
     counts of 0.  The sections' counts add up to ``doc_tokens``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lengths = _encoding(ranks)
+        encode, lengths = _encoding(ranks)
         for batch in batches:
             rows = []
             for number, text in enumerate(batch.column("text").to_pylist()):
                 text = text or ""
-                tokens = encoder.encode_to_numpy(text, disallowed_special=())
+                tokens = encode(text)
                 ends = np.cumsum(lengths[tokens])
                 spans = sections(text)
                 edges = np.array([span[1:] for span in spans], np.int64).reshape(-1, 2)

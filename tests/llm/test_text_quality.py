@@ -44,13 +44,26 @@ def test_labelled_prose_is_kept_and_junk_is_not(spark, mid_dir):
 
 
 def test_references_do_not_depend_on_partitions(spark):
-    texts = [("all words here occur once", "xx")] * 12
+    texts = [("all words here occur once", "xx")] * 30
     docs = spark.createDataFrame(texts, "text string, lang string")
     (together, _), = tq.language_references(docs.coalesce(1))
     (apart, _), = tq.language_references(docs.repartition(12))
     assert together == apart == {word: 0.2 for word in (b"all", b"words", b"here", b"occur", b"once")}
 
 
+def test_references_keep_every_word_and_pass_over_lone_languages(spark, monkeypatch):
+    # Made-up texts: 600 different words beside a common one, and junk with a language of its own.
+    texts = [(i, " ".join(f"word{i}x{j} the" for j in range(60)), "xx", 1) for i in range(40)]
+    docs = spark.createDataFrame(texts + [(99, " ".join(["#$%&|"] * 40 + ["<>*"] * 40), "junk", 1), (100, None, None, 1)],
+                                 "doc_id long, text string, lang string, n int")
+    references = tq.language_references(docs)
+    monkeypatch.setattr(tq, "WORDS_IN_MEMORY", 50)
+    assert [shares for shares, _ in references] == [shares for shares, _ in tq.language_references(docs.repartition(7))] == [
+        {b"the": 0.5}]
+    verdicts = {r.doc_id: r for r in tq.prose_verdicts(docs).collect()}
+    assert verdicts[99].character_distance > 0.5 and not verdicts[99].kept and not verdicts[100].kept
+
+
 def test_distance():
     p = np.array([1.0, 0, 0])
     assert tq.distance(p, p * 7) == 0 and tq.distance(p, p[::-1]) == 1 and tq.distance(p, p * 0) == 1

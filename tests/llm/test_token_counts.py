@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
 
+from sessionmart.llm import token_counts
 from sessionmart.llm.token_counts import PATTERN, _encoding, attribute, opening_body_closing, rank_file, section_tokens
 
 
@@ -32,7 +35,8 @@ def test_documents_equal_single_tokens(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "\n"), (-3, "été\n日本語 naïve\n\n😀"), (-4, "a" * 3000)], docs.schema)
     docs = docs.union(odd)
-    encoder: tiktoken.Encoding = _encoding(ranks)[0]
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoder = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
     expected = set()
     for doc_id, text in docs.collect():
         spans = [(len((text or "")[:s].encode()), len(text[:e].encode())) for _, s, e in opening_body_closing(text or "")]
@@ -46,3 +50,15 @@ def test_documents_equal_single_tokens(spark, small_dir):
     got = section_tokens(docs, ranks).collect()
     assert {(r.doc_id, r.section, r.n_tokens, r.doc_tokens) for r in got} == expected
     assert PATTERN and section_tokens(docs.limit(0), ranks).count() == 0
+
+
+def test_long_white_space_is_counted(spark, monkeypatch):
+    ranks = rank_file()
+    texts = ["a" + " " * 50 + "b", " \n" * 30, "a\x1c" + "\t" * 40 + "\x1cb \n" + " " * 20 + ".", "\u3000" * 30 + "1 a"]
+    whole = [_encoding(ranks)[0](text).tolist() for text in texts]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(r"[^\S\x1c-\x1f]{10,}"))
+    assert [_encoding(ranks)[0](text).tolist() for text in texts] == whole
+    monkeypatch.undo()
+    docs = spark.createDataFrame([(1, "a" + " " * 1_500_000 + "b", 5)], "doc_id long, text string, section int")
+    row, = section_tokens(docs, ranks).collect()
+    assert row.section == "opening" and row.n_tokens == row.doc_tokens > 1
