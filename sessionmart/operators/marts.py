@@ -94,6 +94,19 @@ def transactions_in_usd(payments: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def payments_with_usd(payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every payment, with its dollar value where its day has a rate (``converted``)."""
+    return _with_usd_rate(payments, rates, "left").select(
+        *S.PAYMENT_KEY, "created_at", "currency", "success", F.col("exchange_rate").isNotNull().alias("converted"),
+        usd_amount("amount", "exchange_rate").alias("amount_in_usd"))
+
+
+def converted_only(payments: DataFrame) -> DataFrame:
+    """``transactions_in_usd`` from the rows of ``payments_with_usd``."""
+    return payments.where("converted").select(
+        "amount_in_usd", "success", F.lit(USD).alias("currency"), "created_at", "user_id", "id", "project")
+
+
 def unconverted_transactions(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Payments that have no same-day rate into USD for their currency text."""
     r = usd_rates(rates).select(
@@ -168,7 +181,7 @@ def sum_of_transactions_in_session(
 
 # First successful payment ------------------------------------------------
 
-def _first_per_session_id(sessions: DataFrame, candidates: DataFrame) -> DataFrame:
+def first_per_session_id(sessions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Earliest candidate payment per (project, session id) over all users
     holding that id; ties go to the smaller user id.
 
@@ -190,12 +203,12 @@ def _first_per_session_id(sessions: DataFrame, candidates: DataFrame) -> DataFra
 def first_successful_transaction(sessions: DataFrame, payments: DataFrame) -> DataFrame:
     """Per (project, session id): the earliest successful payment, any
     currency, of any user holding that id, with no session time bound."""
-    return _first_per_session_id(sessions, successful_transactions(payments))
+    return first_per_session_id(sessions, successful_transactions(payments))
 
 
 def first_successful_transaction_in_usd(sessions: DataFrame, payments: DataFrame) -> DataFrame:
     """As ``first_successful_transaction`` over payments made in 'USD'."""
-    return _first_per_session_id(sessions, successful_usd_transactions(payments))
+    return first_per_session_id(sessions, successful_usd_transactions(payments))
 
 
 def _first_in_session(

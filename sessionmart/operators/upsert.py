@@ -6,13 +6,10 @@ several staged lines, the line staged last wins: the latest
 ``extracted_at``, then the largest ``extract_id``, then the largest
 ``line_no``.  That triple is the row's *version*.
 
-Stored rows may carry the version they were loaded with (``VERSION_COLUMNS``);
-rows loaded before any staged batch have none and lose to every staged row.
-Merging is a union followed by one aggregation per key that keeps the highest
-version, so:
+Only the staged rows are ranked, so:
 
 * applying the same batch twice changes nothing (equal versions, equal rows);
-* batches applied out of order give the same table as in order;
+* the order in which batches are added to the staged rows does not matter;
 * a key with many versions is reduced map-side before the shuffle.
 """
 
@@ -20,50 +17,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION_COLUMNS = ("extracted_at", "extract_id", "line_no")
-_APPLIED = ("applied_extracted_at", "applied_extract_id", "applied_line_no")
-
-
-def _version(cols: Sequence[str]) -> Column:
-    has = F.col(cols[0]).isNotNull().cast("int")
-    return F.struct(has.alias("v0"), *[F.col(c).alias(f"v{i + 1}") for i, c in enumerate(cols)])
 
 
 def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key: the staged line with the highest version; returns
-    ``key + columns`` plus the applied version columns."""
-    payload = [c for c in columns if c not in key]
-    best = F.max(F.struct(_version(VERSION_COLUMNS).alias("_v"),
-                          *[F.col(c) for c in VERSION_COLUMNS], *[F.col(c) for c in payload]))
-    return batch.groupBy(*key).agg(best.alias("_w")).select(
-        *key, *[F.col(f"_w.{c}").alias(c) for c in payload],
-        *[F.col(f"_w.{c}").alias(a) for c, a in zip(VERSION_COLUMNS, _APPLIED)],
-    )
-
-
-def resolve_latest(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key from rows that carry applied-version columns: the row
-    with the highest version (rows without a version lose to every staged
-    row).  Returns ``columns`` plus the applied-version columns."""
-    payload = [c for c in columns if c not in key]
-    best = F.max(F.struct(_version(_APPLIED).alias("_v"), *[F.col(c) for c in _APPLIED],
-                          *[F.col(c) for c in payload]))
-    return rows.groupBy(*key).agg(best.alias("_w")).select(
-        *[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns],
-        *[F.col(f"_w.{a}").alias(a) for a in _APPLIED],
-    )
+    """One row per key, the staged line with the highest version; returns ``columns``."""
+    others = [c for c in columns if c not in key]
+    best = F.max(F.struct(*VERSION_COLUMNS, *[F.col(c).alias(f"value_{c}") for c in others]))
+    return batch.groupBy(*key).agg(best.alias("best")).select(
+        *[F.col(c) if c in key else F.col(f"best.value_{c}").alias(c) for c in columns])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Upsert staged rows into a table without versions; returns ``columns``.
+    """Upsert staged rows into a table; returns ``columns``.
     The batch is reduced to its winners first, so the table is neither sorted
     nor aggregated: its rows with a changed key are left out."""
-    winners = latest_per_key(batch, key, columns).select(*columns)
+    winners = latest_per_key(batch, key, columns)
     kept = target.select(*columns).join(winners.select(*key), [*key], "left_anti").select(*columns)
     return kept.union(winners)
 
-
-APPLIED_VERSION_COLUMNS = _APPLIED

@@ -10,18 +10,19 @@ lines.  Each micro-batch, in ``foreachBatch``:
 2. checks these batches -- missing required fields, values that do not fit,
    keys repeated within the batch, unknown pages -- and stores refused batches'
    rows with their reasons under ``quarantine/``;
-3. casts the lines of accepted batches and upserts them into the stored
-   sessions and events tables (incoming row wins; the latest staged version
-   per key wins, ordered by ``extracted_at``, ``extract_id``, ``line_no``);
-4. rebuilds the six marts from the stored tables and from the payments, rates
-   and pages as they stand at that moment.
-
-Warehouse tables are stored merge-on-read (``sources.versioned_table``).  A
-batch that was accepted before its last file arrived, and is refused then, is
-taken out again: readers pass over the rows of batches whose latest verdict is
-a refusal.  Every write of a micro-batch goes to a folder named after it and is
-replaced whole on replay; with the stream checkpoint, a restart neither repeats
-nor loses a batch.
+3. casts the lines, adds them to the history of staged rows, and computes the
+   touched user buckets of the sessions and events tables again: the tables as
+   they were before the first load, overwritten by the latest staged row of each
+   key from an accepted batch (ordered by ``extracted_at``, ``extract_id``,
+   ``line_no``);
+4. updates the six marts for the users touched, also by payments and exchange
+   rates that changed meanwhile (``plans.mart_upkeep``).
+
+All tables are ordinary Parquet folders by project and user bucket
+(``sources.user_buckets``).  Since a bucket always follows from the history and
+the verdicts, a batch that is refused late, after its last file arrived, is taken
+out like any other, and a micro-batch that broke off is simply run again: with
+the stream checkpoint, a restart neither repeats nor loses a batch.
 """
 
 from __future__ import annotations
@@ -36,9 +37,10 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
-from ..plans import refresh
+from ..operators.upsert import VERSION_COLUMNS, upsert
+from ..plans import mart_upkeep
 from ..sources import fs, table_store
-from ..sources.versioned_table import DEFAULT_COMPACT_AFTER, VersionedTable
+from ..sources.user_buckets import Bucket, UserTable
 
 SESSIONS_TABLE = "user_sessions"
 EVENTS_TABLE = "site_events"
@@ -49,6 +51,7 @@ CurrentTable = Callable[[str], DataFrame]
 
 TABLE_SCHEMAS = {SESSIONS_TABLE: S.SESSIONS, EVENTS_TABLE: S.EVENTS}
 TABLE_KEYS = {SESSIONS_TABLE: S.SESSION_KEY, EVENTS_TABLE: S.EVENT_KEY}
+STAGED_VERSION = S.T.StructType([S.T.StructField(c, t) for c, t in zip(VERSION_COLUMNS, (S.NTZ, S.LONG, S.INT))])
 VERDICT_SCHEMA = "extract_id long, refused boolean, judged long"
 
 
@@ -61,6 +64,12 @@ class Warehouse:
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def before_loads(self, name: str) -> str:
+        return f"{self.root}/before_loads/{name}"
+
+    def staged_rows(self, name: str) -> str:
+        return f"{self.root}/staged_rows/{name}"
+
     def landed(self, batch_id: int | str) -> str:
         return f"{self.root}/landed/batch={batch_id}"
 
@@ -92,15 +101,15 @@ def refused_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
         "refused").select("extract_id")
 
 
-def stored_table(spark: SparkSession, wh: Warehouse, name: str, buckets: int = 1) -> VersionedTable:
-    """A warehouse table (base plus per-batch deltas); ``buckets`` only
-    matters for writes."""
-    return VersionedTable(spark, wh.table(name), TABLE_SCHEMAS[name], TABLE_KEYS[name], buckets)
+def stored_table(spark: SparkSession, wh: Warehouse, name: str, buckets: int = 1) -> UserTable:
+    """A warehouse table; ``buckets`` only matters for writes."""
+    return UserTable(spark, wh.table(name), buckets, TABLE_SCHEMAS[name])
 
 
-def read_current(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A warehouse table without the rows of refused batches."""
-    return stored_table(spark, wh, name).read(refused_batches(spark, wh))
+def _sources_of(spark: SparkSession, wh: Warehouse, name: str, buckets: int) -> tuple[UserTable, UserTable]:
+    """What a warehouse table follows from: its rows before any load, and the history of staged rows."""
+    return (UserTable(spark, wh.before_loads(name), buckets, TABLE_SCHEMAS[name]),
+            UserTable(spark, wh.staged_rows(name), buckets, S.T.StructType([*TABLE_SCHEMAS[name], *STAGED_VERSION])))
 
 
 def stored_buckets(spark: SparkSession, wh: Warehouse) -> int:
@@ -122,26 +131,36 @@ def seed(
     if buckets is None:
         size = events.agg(F.count("*").alias("rows"), F.countDistinct("project").alias("projects")).first()
         buckets = table_store.choose_buckets(size["rows"], size["projects"])
-    stored_table(spark, wh, SESSIONS_TABLE, buckets).create(sessions)
-    stored_table(spark, wh, EVENTS_TABLE, buckets).create(events)
+    for name, rows in ((SESSIONS_TABLE, sessions), (EVENTS_TABLE, events)):
+        before, staged = _sources_of(spark, wh, name, buckets)
+        folders = before.buckets_of(rows) or {("_", 0)}
+        before.replace(rows.select(*TABLE_SCHEMAS[name].names), folders)
+        stored_table(spark, wh, name, buckets).replace(before.read(), folders)
+        staged.replace(spark.createDataFrame([], staged.schema), {("_", 0)})
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
         wh.seeded_marker)
     return buckets
 
 
-def rebuild_marts(
-    spark: SparkSession, wh: Warehouse, current: CurrentTable,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> None:
-    """Rebuild all six marts from the tables as they stand."""
-    tables = [read_current(spark, wh, name).persist(StorageLevel.MEMORY_AND_DISK)
-              for name in (SESSIONS_TABLE, EVENTS_TABLE)]
-    try:
-        refresh.refresh_marts(spark, *tables, current("payments"), current("exchange_rates"),
-                              wh.marts, bucket_seconds)
-    finally:
-        for table in tables:
-            table.unpersist()
+def apply_staged(spark: SparkSession, wh: Warehouse, name: str, typed: DataFrame, buckets: int) -> set[Bucket]:
+    """Add typed rows to a table's history and compute the buckets they touch again; returns these buckets."""
+    before, staged = _sources_of(spark, wh, name, buckets)
+    staged.append(typed.select(*staged.schema.names))
+    touched = before.buckets_of(typed)
+    accepted = staged.read(touched).join(refused_batches(spark, wh), "extract_id", "left_anti")
+    stored_table(spark, wh, name, buckets).replace(
+        upsert(before.read(touched), accepted, TABLE_KEYS[name], TABLE_SCHEMAS[name].names), touched)
+    return touched
+
+
+def update_marts(
+    spark: SparkSession, wh: Warehouse, current: CurrentTable, buckets: int, touched: set[Bucket] = frozenset(),
+    session_ids: DataFrame | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> set[Bucket]:
+    """Bring the marts up to date for the touched buckets and for changed payments and rates."""
+    return mart_upkeep.follow_changes(
+        spark, wh.marts, *[stored_table(spark, wh, name, buckets) for name in (SESSIONS_TABLE, EVENTS_TABLE)],
+        current("payments"), current("exchange_rates"), touched, session_ids, bucket_seconds)
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,12 +186,9 @@ def whole_batches(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch_id
 def make_batch_handler(
     spark: SparkSession, wh: Warehouse, current: CurrentTable,
     buckets: int | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    compact_after: int = DEFAULT_COMPACT_AFTER,
 ):
     """The ``foreachBatch`` function of the load; ``buckets`` defaults to the
-    warehouse's own layout.  A table is compacted once it has twice
-    ``compact_after`` deltas; the latest ``compact_after`` stay as they are, so
-    that their batches can still be taken out."""
+    warehouse's own layout."""
     if buckets is None:
         buckets = stored_buckets(spark, wh)
 
@@ -190,15 +206,11 @@ def make_batch_handler(
                 refused.withColumn("refused", F.lit(True)), "extract_id", "left").select(
                 "extract_id", F.coalesce("refused", F.lit(False)).alias("refused"),
                 F.lit(batch_id).cast("long").alias("judged"))
-            for name, typed in ((SESSIONS_TABLE, extracts.cast_sessions(sx)), (EVENTS_TABLE, extracts.cast_events(ex))):
-                stored_table(spark, wh, name, buckets).apply(
-                    typed.join(refused, "extract_id", "left_anti"), batch_id)
             table_store.write_table(verdicts, wh.verdicts(batch_id))
-            rebuild_marts(spark, wh, current, bucket_seconds)
-            for name in (SESSIONS_TABLE, EVENTS_TABLE):
-                table = stored_table(spark, wh, name, buckets)
-                if len(table.live_deltas()) >= 2 * compact_after:
-                    table.compact(refused_batches(spark, wh), keep=compact_after)
+            typed = extracts.cast_sessions(sx)
+            touched = apply_staged(spark, wh, SESSIONS_TABLE, typed, buckets) | apply_staged(
+                spark, wh, EVENTS_TABLE, extracts.cast_events(ex), buckets)
+            update_marts(spark, wh, current, buckets, touched, typed, bucket_seconds)
         finally:
             lines.unpersist()
 
@@ -235,7 +247,6 @@ def start_session_load(
     max_files_per_trigger: int | None = None,
     buckets: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    compact_after: int = DEFAULT_COMPACT_AFTER,
 ):
     """Start the load.  ``once`` processes everything landed so far and stops
     (``availableNow``); otherwise it runs every ten minutes.  ``sessions`` and
@@ -246,7 +257,7 @@ def start_session_load(
     buckets = seed(spark, wh, sessions, events, buckets)
     stream = extract_stream(spark, session_path, event_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(
-        make_batch_handler(spark, wh, current, buckets, bucket_seconds, compact_after))
+        make_batch_handler(spark, wh, current, buckets, bucket_seconds))
         .option("checkpointLocation", wh.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TEN_MINUTES)
     return writer.start()
@@ -255,23 +266,23 @@ def start_session_load(
 def run_session_load(spark: SparkSession, session_path: str, event_path: str, warehouse_root: str,
                      current: CurrentTable, **kwargs) -> Warehouse:
     """Run the load once over everything landed and wait for it.  When nothing
-    new had landed, the marts are still rebuilt, as payments, rates or pages
-    may have changed."""
+    new had landed, the marts still follow changed payments and rates."""
     query = start_session_load(spark, session_path, event_path, warehouse_root, current=current, **kwargs)
     query.awaitTermination()
     wh = Warehouse(warehouse_root.rstrip("/"))
     if query.lastProgress is None or not query.lastProgress["numInputRows"]:
-        rebuild_marts(spark, wh, current, kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))
+        update_marts(spark, wh, current, stored_buckets(spark, wh),
+                     bucket_seconds=kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))
     return wh
 
 
 def final_sessions(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_current(spark, wh, SESSIONS_TABLE)
+    return stored_table(spark, wh, SESSIONS_TABLE).read()
 
 
 def final_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_current(spark, wh, EVENTS_TABLE)
+    return stored_table(spark, wh, EVENTS_TABLE).read()
 
 
 def final_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return refresh.read_mart(spark, wh.marts, name)
+    return mart_upkeep.read_mart(spark, wh.marts, name)

@@ -38,17 +38,14 @@ def test_upsert_is_idempotent_and_order_free(spark, rows):
     typed = extracts.cast_sessions(staged)
     cols = S.SESSIONS.names
 
-    def apply(table, batch):
-        winners = upsert.latest_per_key(batch, S.SESSION_KEY, cols)
-        return upsert.resolve_latest(winners if table is None else table.unionByName(winners), S.SESSION_KEY, cols)
-
-    once = apply(None, typed)
-    assert rows_of_df(once, cols) == rows_of_df(apply(once, typed), cols)
-    # Applying the batches one at a time, in reverse order, gives the same table.
-    table = None
+    empty = spark.createDataFrame([], S.SESSIONS)
+    once = upsert.upsert(empty, typed, S.SESSION_KEY, cols)
+    # Rows staged twice, and batches staged in reverse order, give the same table.
+    again = typed.unionByName(typed)
     for extract_id in sorted({r[0] for r in rows}, reverse=True):
-        table = apply(table, typed.where(typed.extract_id == extract_id))
-    assert rows_of_df(table, cols) == rows_of_df(once, cols)
+        again = again.unionByName(typed.where(typed.extract_id == extract_id))
+    assert rows_of_df(upsert.upsert(empty, again, S.SESSION_KEY, cols), cols) == rows_of_df(once, cols)
+    assert rows_of_df(upsert.upsert(once, typed, S.SESSION_KEY, cols), cols) == rows_of_df(once, cols)
     keys = [tuple(r) for r in once.select(*S.SESSION_KEY).collect()]
     assert len(keys) == len(set(keys))
 

@@ -65,21 +65,29 @@ def _rows(df):
     return Counter(map(tuple, df.collect()))
 
 
+def assert_marts_equal_a_rebuild(sessions, events, payments, rates, stored):
+    usd = marts.transactions_in_usd(payments, rates)
+    for name, rebuilt in {
+        "transactions_in_usd": usd,
+        "user_sessions_with_events_count": marts.user_sessions_with_events_count(sessions, events),
+        "sum_of_transactions_in_session": marts.sum_of_transactions_in_session(sessions, usd),
+        "first_successful_transaction": marts.first_successful_transaction(sessions, payments),
+        "first_successful_transaction_in_usd": marts.first_successful_transaction_in_usd(sessions, payments),
+        "session_analytics": marts.session_analytics(sessions, payments, rates),
+    }.items():
+        assert _rows(stored(name).select(*rebuilt.columns)) == _rows(rebuilt), name
+
+
 def _assert_marts_equal_a_rebuild(spark, wh, payments, rates):
-    sessions, events = session_load.final_sessions(spark, wh), session_load.final_events(spark, wh)
-    assert _rows(session_load.final_mart(spark, wh, "session_analytics")) == _rows(
-        marts.session_analytics(sessions, payments, rates))
-    assert _rows(session_load.final_mart(spark, wh, "user_sessions_with_events_count")) == _rows(
-        marts.user_sessions_with_events_count(sessions, events))
+    assert_marts_equal_a_rebuild(session_load.final_sessions(spark, wh), session_load.final_events(spark, wh), payments, rates,
+                                 lambda name: session_load.final_mart(spark, wh, name))
 
 
-@pytest.mark.parametrize("reverse,compact_after", [(False, 36), (True, 1)])
-def test_session_load_in_pieces_matches_one_shot(spark, small_dir, reverse, compact_after):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_session_load_in_pieces_matches_one_shot(spark, small_dir, reverse):
     landing = _landing(small_dir, reverse)
     root = tempfile.mkdtemp(prefix="warehouse-")
-    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1, buckets=3, compact_after=compact_after)
-    if compact_after == 1:
-        assert session_load.stored_table(spark, wh, session_load.EVENTS_TABLE).generation()[0] >= 1
+    wh = _load(spark, small_dir, landing, root, max_files_per_trigger=1, buckets=3)
     assert_same(session_load.final_sessions(spark, wh), small_dir, expected_sql("incremental_session_load"))
     assert_same(session_load.final_events(spark, wh), small_dir, expected_sql("incremental_event_load"))
     t = Tables(spark, small_dir)
