@@ -59,6 +59,11 @@ def epoch_to_datetime(seconds: Column | str, zone: str = "UTC") -> Column:
     return F.date_format(local, WALL_CLOCK_FORMAT)
 
 
+def full_hour(ts: str) -> Column:
+    """The start of the clock hour of an NTZ timestamp, whatever the session zone."""
+    return F.col(ts) - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), F.col(ts)))
+
+
 def day_stamp(ts: Column | str) -> Column:
     """The 'yyyy_MM_dd' day stamp of an NTZ timestamp, used to name daily files."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, DAY_STAMP_FORMAT)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import time_bucket, whole_epoch_seconds
@@ -70,6 +70,49 @@ def interval_join(
         paired(intervals.where(long), WIDE_BUCKET_SECONDS))
 
 
+def interval_totals(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    row_key: Sequence[str],
+    start: str,
+    end: str,
+    at: str,
+    values: dict[str, Column],
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """``row_key`` and the sum of each of ``values`` over the points in each interval.
+
+    No interval meets its points.  What lies in an interval is what lies before
+    its end less what lies before its start, and both are read off running sums
+    over the key's time line.  These are built in two levels: within each time
+    bucket, where the ends stand among the points, and over the totals of a
+    key's buckets.  A busy key is thus spread over as many tasks as it has
+    buckets.  Bounds are inclusive; an interval whose end lies before its start
+    holds nothing.  Intervals of one ``row_key`` are added up, and those without
+    a point have sums of 0.
+    """
+    names = [*values]
+    zero = [F.lit(0).alias(n) for n in names]
+    bounds = intervals.where(F.col(end) >= F.col(start)).select(*keys, F.struct(*row_key).alias("_row"), F.inline(F.array(
+        F.struct(F.col(start).alias("_at"), F.lit(0).alias("_order")), F.struct(F.col(end).alias("_at"), F.lit(2).alias("_order")))))
+    line = points.select(*keys, F.lit(None).alias("_row"), F.col(at).alias("_at"), F.lit(1).alias("_order"),
+                         *[value.alias(n) for n, value in values.items()]).unionByName(bounds.select("*", *zero))
+    line = line.withColumn(_BUCKET, time_bucket("_at", bucket_seconds))
+    bucket = [*keys, _BUCKET]
+    # At one instant, starts come before the points and ends after them.
+    within = Window.partitionBy(*bucket).orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    read_off = line.select(*bucket, "_row", "_order", *[F.sum(n).over(within).alias(n) for n in names]).where("_row is not null")
+    before = line.groupBy(*bucket).agg(*[F.sum(n).alias(n) for n in names]).select(
+        *bucket, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_before_{n}") for n in names])
+    # Both levels are summed as rows of their own: adding two wide decimals would cost digits.
+    signed = lambda c, n: F.when(F.col("_order") == 0, -F.col(c)).otherwise(F.col(c)).alias(n)
+    levels = F.array(F.struct(*[signed(n, n) for n in names]), F.struct(*[signed(f"_before_{n}", n) for n in names]))
+    return (read_off.join(before, bucket).select("_row", F.inline(levels)).groupBy("_row")
+            .agg(*[F.sum(n).alias(n) for n in names]).select("_row.*", *names))
+
+
 def interval_self_overlaps(
     intervals: DataFrame,
     keys: Sequence[str],

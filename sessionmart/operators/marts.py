@@ -16,7 +16,7 @@ Semantics kept on purpose:
 
 Every join between large tables is keyed by (project, user_id), so they
 share one hash partitioning.  Time-bounded pairings use the bucketed
-interval join, and "first" rankings aggregate per user before joining instead
+interval join, totals per session use running sums without any pairs, and "first" rankings aggregate per user before joining instead
 of ranking the sessions x payments product.
 """
 
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.dates import calendar_date
-from ..functions.money import USD, exact_sum, usd_amount
-from .interval_join import DEFAULT_BUCKET_SECONDS, interval_join
+from ..functions.money import USD, usd_amount
+from .interval_join import DEFAULT_BUCKET_SECONDS, interval_join, interval_totals
 
 K = S.SESSION_KEY
 U = S.USER_KEY
@@ -158,11 +158,10 @@ def user_sessions_with_events_count(
     sessions: DataFrame, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Events per session; sessions without events have no row."""
-    return (
-        session_events(sessions, events, bucket_seconds)
-        .groupBy(*K)
-        .agg(F.count(F.lit(1)).alias("amount_of_events_in_session"))
-    )
+    events = events.select(*U, F.col("created_at").alias("event_at"))
+    return interval_totals(
+        sessions, events, U, K, "created_at", "last_activity_at", "event_at",
+        {"amount_of_events_in_session": F.lit(1)}, bucket_seconds).where("amount_of_events_in_session > 0")
 
 
 def sum_of_transactions_in_session(
@@ -171,12 +170,13 @@ def sum_of_transactions_in_session(
 ) -> DataFrame:
     """Exact dollar total per session of its successful converted payments in
     [created_at, updated_at]; sessions without any have no row."""
-    return (
-        session_usd_transactions(sessions, usd_transactions, bucket_seconds)
-        .groupBy(*K)
-        .agg(exact_sum("amount_in_usd").alias("sum_in_usd"))
-        .select("user_id", "id", "project", "sum_in_usd")
-    )
+    paid = successful_transactions(usd_transactions).select(*U, F.col("created_at").alias("paid_at"), "amount_in_usd")
+    totals = interval_totals(
+        sessions, paid, U, K, "created_at", "updated_at", "paid_at",
+        {"payments": F.lit(1), "amounts": F.col("amount_in_usd").isNotNull().cast("int"), "sum_in_usd": F.col("amount_in_usd")},
+        bucket_seconds)
+    return totals.where("payments > 0").select(
+        "user_id", "id", "project", F.when(F.col("amounts") > 0, F.col("sum_in_usd")).cast(S.USD_TOTAL).alias("sum_in_usd"))
 
 
 # First successful payment ------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.dates import calendar_date, whole_epoch_seconds
+from ..functions.dates import calendar_date, full_hour, whole_epoch_seconds
 from ..functions.money import exact_sum
 from .extracts import project_tag
 from .interval_join import DEFAULT_BUCKET_SECONDS, interval_join, interval_self_overlaps
@@ -254,7 +254,7 @@ def session_load_lag(
     lag = F.col("_lag")
     return (
         accepted.withColumn("_lag", _seconds_between("extracted_at", "loaded_at"))
-        .groupBy(project_tag().alias("project"), F.date_trunc("hour", "extracted_at").cast("timestamp_ntz").alias("hour"))
+        .groupBy(project_tag().alias("project"), full_hour("extracted_at").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("accepted_batches"), F.count(lag).alias("loaded_batches"),
             F.count_if(lag > LATE_SECONDS).alias("late_batches"),

@@ -14,6 +14,7 @@ keys and first payments of all users, but no events, payments or other columns.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from .. import schemas as S
 from ..functions.money import USD
 from ..operators import marts
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
+from ..runtime import together
 from ..sources import fs
 from ..sources.user_buckets import FOLDERS, Bucket, UserTable
 
@@ -65,8 +67,8 @@ def follow_changes(
         paid = touched
     if not touched:
         return touched
-    table("converted_payments").replace(converted, paid)
-    table("first_payments").replace(_first_payments(converted), paid)
+    together(spark, lambda: table("converted_payments").replace(converted, paid),
+             lambda: table("first_payments").replace(_first_payments(converted), paid))
 
     keys = sessions.read().select(*S.SESSION_KEY)
     if not first_run:
@@ -78,14 +80,16 @@ def follow_changes(
     here, paid_here = sessions.read(touched), table("converted_payments").read(touched)
     usd = marts.converted_only(paid_here)
     first = table("first_payments").read()
-    table("transactions_in_usd").replace(usd, touched)
-    table("user_sessions_with_events_count").replace(
-        marts.user_sessions_with_events_count(here, events.read(touched), bucket_seconds), touched)
-    table("sum_of_transactions_in_session").replace(
-        marts.sum_of_transactions_in_session(here, usd, bucket_seconds), touched)
-    for name, column in (("first_successful_transaction", "any"), ("first_successful_transaction_in_usd", "usd")):
-        candidates = first.where(F.col(column).isNotNull()).select(*S.USER_KEY, F.col(column).alias("created_at"))
-        table(name).replace(marts.first_per_session_id(keys, candidates), touched)
+    earliest = lambda column: marts.first_per_session_id(keys, first.where(F.col(column).isNotNull()).select(
+        *S.USER_KEY, F.col(column).alias("created_at")))
+    rebuilt = {
+        "transactions_in_usd": usd,
+        "user_sessions_with_events_count": marts.user_sessions_with_events_count(here, events.read(touched), bucket_seconds),
+        "sum_of_transactions_in_session": marts.sum_of_transactions_in_session(here, usd, bucket_seconds),
+        "first_successful_transaction": earliest("any"),
+        "first_successful_transaction_in_usd": earliest("usd"),
+    }
+    together(spark, *[partial(table(name).replace, rows, touched) for name, rows in rebuilt.items()])
     table("session_analytics").replace(marts.session_analytics_from(*[table(name).read(touched) for name in (
         "sum_of_transactions_in_session", "first_successful_transaction", "first_successful_transaction_in_usd")]), touched)
     spark.createDataFrame([(*bucket, text) for bucket, text in prints.items()],

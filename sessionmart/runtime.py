@@ -12,7 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings this library relies on: ANSI casts, a fixed UTC session zone so
@@ -55,6 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def together(spark: SparkSession, *jobs: Callable) -> list:
+    """Run Spark jobs that do not depend on each other at the same time, so that
+    small ones do not leave the cluster idle in turn; returns their results.
+    All have ended before an error of one of them is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

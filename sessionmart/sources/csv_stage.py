@@ -83,8 +83,10 @@ def stage_batches(extracts: DataFrame, root: str, entity: str) -> None:
 
 
 def read_staged(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """Read staged files of ``entity`` back as text, exactly as staged."""
+    """Read staged files of ``entity`` back as text, exactly as staged.  The tag
+    comes from the connection in the file, as a folder cannot name an empty one."""
     rows = spark.read.schema(read_schema(entity)).options(**READ_OPTIONS).csv(f"{root}/{entity}")
+    rows = rows.withColumn("project", project_tag())
     return rows.select(*[_unescaped(c) if c in ENTITY_FIELDS[entity] else c for c in rows.columns])
 
 

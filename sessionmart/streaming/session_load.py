@@ -39,6 +39,7 @@ from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
 from ..operators.upsert import VERSION_COLUMNS, upsert
 from ..plans import mart_upkeep
+from ..runtime import together
 from ..sources import fs, table_store
 from ..sources.user_buckets import Bucket, UserTable
 
@@ -131,12 +132,15 @@ def seed(
     if buckets is None:
         size = events.agg(F.count("*").alias("rows"), F.countDistinct("project").alias("projects")).first()
         buckets = table_store.choose_buckets(size["rows"], size["projects"])
-    for name, rows in ((SESSIONS_TABLE, sessions), (EVENTS_TABLE, events)):
+
+    def write(name: str, rows: DataFrame) -> None:
         before, staged = _sources_of(spark, wh, name, buckets)
         folders = before.buckets_of(rows) or {("_", 0)}
         before.replace(rows.select(*TABLE_SCHEMAS[name].names), folders)
         stored_table(spark, wh, name, buckets).replace(before.read(), folders)
         staged.replace(spark.createDataFrame([], staged.schema), {("_", 0)})
+
+    together(spark, lambda: write(SESSIONS_TABLE, sessions), lambda: write(EVENTS_TABLE, events))
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
         wh.seeded_marker)
     return buckets
@@ -208,8 +212,9 @@ def make_batch_handler(
                 F.lit(batch_id).cast("long").alias("judged"))
             table_store.write_table(verdicts, wh.verdicts(batch_id))
             typed = extracts.cast_sessions(sx)
-            touched = apply_staged(spark, wh, SESSIONS_TABLE, typed, buckets) | apply_staged(
-                spark, wh, EVENTS_TABLE, extracts.cast_events(ex), buckets)
+            touched = set.union(*together(
+                spark, lambda: apply_staged(spark, wh, SESSIONS_TABLE, typed, buckets),
+                lambda: apply_staged(spark, wh, EVENTS_TABLE, extracts.cast_events(ex), buckets)))
             update_marts(spark, wh, current, buckets, touched, typed, bucket_seconds)
         finally:
             lines.unpersist()
