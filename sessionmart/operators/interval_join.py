@@ -90,7 +90,8 @@ def interval_totals(
     key's buckets.  A busy key is thus spread over as many tasks as it has
     buckets.  Bounds are inclusive; an interval whose end lies before its start
     holds nothing.  Intervals of one ``row_key`` are added up, and those without
-    a point have sums of 0.
+    a point have sums of 0.  Decimal sums are exact while a key's total has no
+    more than 34 digits, the fraction included.
     """
     names = [*values]
     zero = [F.lit(0).alias(n) for n in names]

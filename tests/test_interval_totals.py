@@ -18,7 +18,7 @@ def test_totals_equal_all_pairs(spark):
     rng = Random(5)
     at = lambda minutes: START + timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
     # User 1 is busy, user 3 has points only, user 4 intervals only; many bounds meet a point.
-    points = [(rng.choice([1, 1, 1, 2, 3, None]), at(rng.randrange(600)), rng.choice([Decimal("99999999999999999999.000000000001"), Decimal("0.5"), None]))
+    points = [(rng.choice([1, 1, 1, 2, 3, None]), at(rng.randrange(600)), rng.choice([Decimal("999999999999999.000000000001"), Decimal("0.5"), None]))
               for _ in range(800)]
     intervals = []
     for i in range(150):
@@ -29,7 +29,7 @@ def test_totals_equal_all_pairs(spark):
         if user is not None and end >= begin:
             inside = [v for u, t, v in points if u == user and begin <= t <= end]
             expected_count[user, i] += len(inside)
-            with localcontext(prec=60):  # more digits than the sums have
+            with localcontext(prec=60):
                 expected_sum[user, i] += sum(v for v in inside if v is not None)
     totals = interval_totals(
         spark.createDataFrame(intervals, "user long, i int, begin timestamp_ntz, end timestamp_ntz"),

@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 from sessionmart import schemas as S
+from sessionmart.functions.dates import full_hour
 from sessionmart.sources import catalog, csv_stage, readings_store, table_store
 from sessionmart.sources.jdbc import jdbc_options
 
@@ -115,3 +116,21 @@ def test_raw_rows_are_replaced_by_project_and_tags_kept(spark):
     assert {r.project for r in table_store.read_table(spark, f"{path}2", S.SESSIONS).collect()} == set(tags)
     table_store.write_user_table(spark.createDataFrame([], S.SESSIONS), f"{path}3", 2)
     assert table_store.read_table(spark, f"{path}3", S.SESSIONS).count() == 0
+
+
+def test_staged_rows_keep_an_empty_connection(spark):
+    path = tempfile.mkdtemp(prefix="staged-")
+    rows = [(i, 1, connection, datetime(2026, 3, 28), *["x"] * 7) for i, connection in enumerate(["", "lumen_app_connection"])]
+    csv_stage.stage_batches(spark.createDataFrame(rows, S.SESSION_EXTRACTS), path, "sessions")
+    assert {(r.extract_id, r.project) for r in csv_stage.read_staged(spark, path, "sessions").collect()} == {(0, ""), (1, "lumen_app_")}
+
+
+def test_full_hours_do_not_follow_the_session_zone(spark):
+    # The clocks of New York skip 02:30 on this day.
+    rows = spark.createDataFrame([(datetime(2026, 3, 8, 2, 30, 1, 5),)], "at timestamp_ntz").select(full_hour("at"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows.first()[0] == datetime(2026, 3, 8, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -196,6 +196,19 @@ def test_fetched_responses_feed_the_weather_load(spark):
     assert [(r.location_id, r.status) for r in weather_load.stored_rejects(spark, f"{work}/series").collect()] == [(2, 0)]
 
 
+def test_mistyped_weather_goes_to_the_rejects(spark):
+    # Made-up responses: one good, the others with a value of a wrong type or size.
+    good = ('{"coord": {"lat": 1, "lon": 1}, "weather": [{"main": "Clear", "description": "clear"}], '
+            '"main": {"temp": 4.5, "pressure": 1000}, "dt": 1772409600}')
+    bodies = [good, good.replace("4.5", '"n/a"'), good.replace("1772409600", '{"at": 1}'), good.replace("1000", "1" * 23)]
+    work = tempfile.mkdtemp(prefix="weather-")
+    spark.createDataFrame([(i, 1, AT, 200, body) for i, body in enumerate(bodies)], S.WEATHER_PAYLOADS).write.parquet(f"{work}/landing")
+    weather_load.run_weather_load(spark, f"{work}/landing", f"{work}/series", f"{work}/ck")
+    assert [r.temp for r in weather_load.stored_series(spark, f"{work}/series", "temperature").collect()] == [4.5]
+    rejects = weather_load.stored_rejects(spark, f"{work}/series").collect()
+    assert {(r.payload_id, r.payload, r.reason) for r in rejects} == {(i, bodies[i], "type_mismatch") for i in (1, 2, 3)}
+
+
 def test_weather_load_restart_keeps_every_reading_once(spark, mid_dir):
     staged = tempfile.mkdtemp(prefix="staged-")
     paths = _split(mid_dir, "weather_payloads", staged, "payload_id", PARTS)
