@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes hashed at once; a text is cut into pieces of about this size between words.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _STEP = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
