@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from . import schemas as S
 from .operators import extracts, marts, quality, reports, upsert, weather
-from .plans import batch_audit, refresh
+from .plans import batch_audit, refresh, source_fill, weather_run
 from .runtime import new_work_dir
 from .sources import catalog, csv_stage, readings_store, table_store
 from .sources.warehouse import Tables, read_table, table_path
@@ -473,6 +473,22 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_load.stored_series(spark, f"{work}/series", "temperature")
 
 
+def hourly_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every hour for which the service's answers are known, from request to
+    stored series; what became of each location's request."""
+    t = _t(spark, tables_dir)
+    return weather_run.run(spark, t.weather_locations, t.weather_payloads, new_work_dir(spark, "weather_run"))
+
+
+def source_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an empty warehouse from every project's sessions and events, day by day;
+    the loaded sessions with the end of the slice that brought them."""
+    t = _t(spark, tables_dir)
+    fill = source_fill.SourceFill(spark, new_work_dir(spark, "source_fill"))
+    fill.run(t.user_sessions, t.site_events, t.site_pages)
+    return fill.sessions()
+
+
 def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.event_name_variants(_t(spark, tables_dir).site_events)
 

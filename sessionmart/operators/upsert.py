@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 VERSION_COLUMNS = ("extracted_at", "extract_id", "line_no")
 
 
-def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str],
+                   version: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
     """One row per key, the staged line with the highest version; returns ``columns``."""
     others = [c for c in columns if c not in key]
-    best = F.max(F.struct(*VERSION_COLUMNS, *[F.col(c).alias(f"value_{c}") for c in others]))
+    best = F.max(F.struct(*version, *[F.col(c).alias(f"value_{c}") for c in others]))
     return batch.groupBy(*key).agg(best.alias("best")).select(
         *[F.col(c) if c in key else F.col(f"best.value_{c}").alias(c) for c in columns])
 

@@ -62,11 +62,13 @@ def read_schema(entity: str) -> T.StructType:
            T.StructField("extract_id", S.LONG)])
 
 
-def _escaped(name: str) -> Column:
+def escaped(name: str) -> Column:
+    """A text column as it is staged, so that a text ``\\N`` stays apart from NULL."""
     return F.when(F.col(name).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name)).alias(name)
 
 
-def _unescaped(name: str) -> Column:
+def unescaped(name: str) -> Column:
+    """The text that ``escaped`` was given."""
     return F.when(F.col(name).rlike(r"^\\\\+N\z"), F.substring(name, 2, 2**31 - 1)).otherwise(F.col(name)).alias(name)
 
 
@@ -74,7 +76,7 @@ def stage_batches(extracts: DataFrame, root: str, entity: str) -> None:
     """Write each distinct staged line of ``entity`` into the file group of its
     project, day and batch, replacing those groups if they exist."""
     meta = ["line_no", "connection_id", "extracted_at"]
-    cols = [*meta, *[_escaped(f) for f in ENTITY_FIELDS[entity]]]
+    cols = [*meta, *[escaped(f) for f in ENTITY_FIELDS[entity]]]
     staged = distinct_lines(extracts).select(
         *cols, project_tag().alias("project"),
         day_stamp("extracted_at").alias("day"), "extract_id")
@@ -87,7 +89,7 @@ def read_staged(spark: SparkSession, root: str, entity: str) -> DataFrame:
     comes from the connection in the file, as a folder cannot name an empty one."""
     rows = spark.read.schema(read_schema(entity)).options(**READ_OPTIONS).csv(f"{root}/{entity}")
     rows = rows.withColumn("project", project_tag())
-    return rows.select(*[_unescaped(c) if c in ENTITY_FIELDS[entity] else c for c in rows.columns])
+    return rows.select(*[unescaped(c) if c in ENTITY_FIELDS[entity] else c for c in rows.columns])
 
 
 def land_staged(spark: SparkSession, root: str, landing_root: str) -> None:
