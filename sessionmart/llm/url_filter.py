@@ -34,9 +34,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def _ngrams(text: Column, mark: str) -> Column:
     """Character n-grams of a text between end marks, told apart by ``mark``."""
     whole = F.concat(F.lit("^"), text, F.lit("$"))
-    parts = [F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(whole) - n + 1)),
-                         lambda i, n=n: F.concat(F.lit(mark), whole.substr(i, F.lit(n)))) for n in NGRAMS]
-    return F.concat(*parts)
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(whole) - n + 1))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), whole.substr(i, F.lit(n))))
+
+    return F.concat(*[of_length(n) for n in NGRAMS])
 
 
 def _featured(urls: DataFrame) -> DataFrame:

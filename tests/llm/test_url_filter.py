@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sessionmart.llm.url_filter import judged_urls
+from pyspark.sql import functions as F
+
+from sessionmart.llm.url_filter import _ngrams, judged_urls
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/")]
 
@@ -30,3 +32,8 @@ def test_rules_and_parts(spark):
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
         assert got[i].verdict == verdict or verdict is None and got[i].verdict in ("allow", "block")
     assert judged_urls(pages.limit(0), labelled, RULES).count() == 0
+
+
+def test_ngrams_have_their_lengths(spark):
+    row = spark.createDataFrame([("abcd",)], "text string").select(_ngrams(F.col("text"), "h").alias("found")).first()
+    assert row.found == ["h^ab", "habc", "hbcd", "hcd$", "h^abc", "habcd", "hbcd$", "h^abcd", "habcd$"]
