@@ -260,8 +260,10 @@ def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return batch_audit.load_batch_audit(
-        t.user_sessions, t.session_extracts, t.event_extracts, t.site_pages)
+    checked = table_store.store(
+        quality.checked_batches(t.session_extracts, t.event_extracts, t.site_pages),
+        f"{new_work_dir(spark, 'load_batch_audit')}/checked")
+    return batch_audit.load_batch_audit(t.user_sessions, t.session_extracts, checked)
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ none collects a batch into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -110,42 +113,60 @@ def batch_info(session_extracts: DataFrame, event_extracts: DataFrame) -> DataFr
 
 
 def _line_flags(df: DataFrame, entity: str, rules: dict[str, str]) -> DataFrame:
-    """One row per distinct line: whether any required field is missing,
-    whether any present value breaks its rule, and the integer key (and page
-    id for events) where valid -- all in one projection."""
+    """One row per distinct line with how often it was delivered, whether any required
+    field is missing, whether any present value breaks its rule, and the integer key
+    (and page id for events) where valid.  The texts are judged before the shuffle,
+    which carries only what was found."""
     has_null = F.lit(False)
     has_bad = F.lit(False)
     for f in rules:
         has_null = has_null | F.col(f).isNull()
         has_bad = has_bad | problem(f, rules).isNotNull()
     page = parse_int32("page_id") if "page_id" in rules else F.lit(None).cast("long")
-    return distinct_lines(df).select(
-        F.lit(entity).alias("entity"), "extract_id", "line_no",
-        has_null.alias("has_null"), has_bad.alias("has_bad"),
-        parse_int32("user_id").alias("user_id"), parse_int32("id").alias("id"),
-        page.alias("page_id"))
+    found = df.select(
+        *S.LINE_KEY, has_null.alias("has_null"), has_bad.alias("has_bad"),
+        parse_int32("user_id").alias("user_id"), parse_int32("id").alias("id"), page.alias("page_id"))
+    return found.groupBy(F.lit(entity).alias("entity"), *S.LINE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ("has_null", "has_bad", "user_id", "id", "page_id")])
 
 
-def offending_lines(
+REASONS = (NULL_FIELD, BAD_VALUE, REPEATED_KEY, UNKNOWN_PAGE)
+
+
+def checked_batches(
     session_extracts: DataFrame, event_extracts: DataFrame, pages: DataFrame
 ) -> DataFrame:
-    """(extract_id, entity, line_no, reason) for every line that makes its
-    batch unloadable; a line appears once per reason it has."""
-    line = ["extract_id", "entity", "line_no"]
-    flags = _line_flags(session_extracts, SESSIONS, SESSION_RULES).unionByName(
-        _line_flags(event_extracts, EVENTS, EVENT_RULES))
-    nulls = flags.where("has_null").select(*line, F.lit(NULL_FIELD).alias("reason"))
-    bad = flags.where("has_bad").select(*line, F.lit(BAD_VALUE).alias("reason"))
-    keyed = flags.where(F.col("user_id").isNotNull() & F.col("id").isNotNull())
-    key = ["entity", "extract_id", "user_id", "id"]
-    repeated_keys = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = keyed.join(repeated_keys.select(*key), key, "left_semi").select(
-        *line, F.lit(REPEATED_KEY).alias("reason"))
-    known = pages.select(F.col("id").alias("_page"))
-    unknown = flags.where(F.col("page_id").isNotNull()).join(
-        known, F.col("page_id") == F.col("_page"), "left_anti").select(
-        *line, F.lit(UNKNOWN_PAGE).alias("reason"))
-    return nulls.unionByName(bad).unionByName(repeated).unionByName(unknown)
+    """One row per staged batch: its connection and cut-off time, its distinct
+    session and event lines, whether it was delivered more than once, and for each
+    reason in ``REASONS`` the number of lines that refuse the batch for it.
+
+    Everything is counted in one pass: lines, then the keys within a batch, then
+    batches, so each extract table is deduplicated once."""
+    known = pages.select(F.col("id").alias("page_id"), F.lit(True).alias("is_known")).distinct()
+    lines = _line_flags(session_extracts, SESSIONS, SESSION_RULES).unionByName(
+        _line_flags(event_extracts, EVENTS, EVENT_RULES)).join(known, "page_id", "left")
+    has_unknown = F.col("page_id").isNotNull() & F.col("is_known").isNull()
+    keys = lines.groupBy("entity", "extract_id", "user_id", "id").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("copies").alias("copies"),
+        F.count_if("has_null").alias(NULL_FIELD), F.count_if("has_bad").alias(BAD_VALUE),
+        F.count_if(has_unknown).alias(UNKNOWN_PAGE))
+    is_repeated = F.col("user_id").isNotNull() & F.col("id").isNotNull() & (F.col("lines") > 1)
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    batches = keys.groupBy("extract_id").agg(
+        lines_where(F.col("entity") == SESSIONS).alias("session_rows"),
+        lines_where(F.col("entity") == EVENTS).alias("event_rows"),
+        (F.max("copies") > 1).alias("redelivered"), lines_where(is_repeated).alias(REPEATED_KEY),
+        *[F.sum(reason).alias(reason) for reason in (NULL_FIELD, BAD_VALUE, UNKNOWN_PAGE)])
+    return batch_info(session_extracts, event_extracts).join(batches, "extract_id")
+
+
+def is_accepted() -> Column:
+    """Whether a row of ``checked_batches`` has no refusing line."""
+    return reduce(and_, (F.col(reason) == 0 for reason in REASONS))
 
 
 def extract_quarantine(
@@ -153,10 +174,9 @@ def extract_quarantine(
 ) -> DataFrame:
     """One row per (extract_id, reason) that refuses the batch, with the
     number of distinct lines (both tables together) that cause it."""
-    counts = offending_lines(session_extracts, event_extracts, pages).groupBy(
-        "extract_id", "reason").agg(F.count(F.lit(1)).alias("offending_rows"))
-    return counts.join(batch_info(session_extracts, event_extracts), "extract_id").select(
-        "extract_id", "connection_id", "extracted_at", "reason", "offending_rows")
+    counts = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("offending_rows")) for r in REASONS])
+    return checked_batches(session_extracts, event_extracts, pages).select(
+        "extract_id", "connection_id", "extracted_at", F.inline(F.filter(counts, lambda c: c["offending_rows"] > 0)))
 
 
 def batch_reasons(quarantine: DataFrame) -> DataFrame:

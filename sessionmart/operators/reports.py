@@ -20,7 +20,7 @@ from .marts import (
     transactions_in_usd,
     unconverted_transactions,
 )
-from .quality import extract_quarantine
+from .quality import checked_batches, is_accepted
 
 
 def _ntz(value: datetime | str):
@@ -245,12 +245,9 @@ def session_load_lag(
     """Per project and hour, how long after its cut-off each accepted batch
     first reached the warehouse.  ``loads`` is the log of load attempts; broken
     off attempts and later reloads do not count."""
-    batches = session_extracts.select("extract_id", "connection_id", "extracted_at").union(
-        event_extracts.select("extract_id", "connection_id", "extracted_at")).groupBy("extract_id").agg(
-        F.min("connection_id").alias("connection_id"), F.min("extracted_at").alias("extracted_at"))
-    refused = extract_quarantine(session_extracts, event_extracts, pages).select("extract_id")
+    batches = checked_batches(session_extracts, event_extracts, pages).where(is_accepted())
     loaded = loads.groupBy("extract_id").agg(F.min("finished_at").alias("loaded_at"))
-    accepted = batches.join(refused, "extract_id", "left_anti").join(loaded, "extract_id", "left")
+    accepted = batches.join(loaded, "extract_id", "left")
     lag = F.col("_lag")
     return (
         accepted.withColumn("_lag", _seconds_between("extracted_at", "loaded_at"))

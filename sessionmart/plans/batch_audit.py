@@ -13,41 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators.extracts import cast_sessions, distinct_lines, project_tag
-from ..operators.quality import batch_info, extract_quarantine
+from ..operators.extracts import cast_sessions, project_tag
+from ..operators.quality import is_accepted
 
 K = S.SESSION_KEY
 
 
-def accepted_batches(
-    session_extracts: DataFrame, event_extracts: DataFrame, pages: DataFrame
-) -> DataFrame:
-    """extract_id of every batch with no refusing reason."""
-    refused = extract_quarantine(session_extracts, event_extracts, pages).select("extract_id")
-    return batch_info(session_extracts, event_extracts).select("extract_id").join(
-        refused, "extract_id", "left_anti")
-
-
-def load_batch_audit(
-    sessions: DataFrame, session_extracts: DataFrame, event_extracts: DataFrame, pages: DataFrame
-) -> DataFrame:
-    info = batch_info(session_extracts, event_extracts)
-    session_rows = distinct_lines(session_extracts).groupBy("extract_id").agg(
-        F.count(F.lit(1)).alias("session_rows"))
-    event_rows = distinct_lines(event_extracts).groupBy("extract_id").agg(
-        F.count(F.lit(1)).alias("event_rows"))
-    copies = (
-        session_extracts.select(F.lit("s").alias("_t"), *S.LINE_KEY).unionByName(
-            event_extracts.select(F.lit("e").alias("_t"), *S.LINE_KEY))
-        .groupBy("_t", *S.LINE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("extract_id").agg((F.max("_copies") > 1).alias("redelivered"))
-    )
-    accepted = accepted_batches(session_extracts, event_extracts, pages).withColumn(
-        "accepted", F.lit(True))
-
+def load_batch_audit(sessions: DataFrame, session_extracts: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per staged batch.  ``checked`` is what ``quality.checked_batches`` says of
+    the extracts, read several times here, so pass a stored copy."""
     keys = (
         cast_sessions(session_extracts)
-        .join(accepted.select("extract_id"), "extract_id")
+        .join(checked.where(is_accepted()).select("extract_id"), "extract_id")
         .select("extract_id", "extracted_at", *K).distinct()
     )
     stored = sessions.select(*K).distinct().withColumn("_stored", F.lit(True))
@@ -62,18 +39,11 @@ def load_batch_audit(
 
     zero = F.lit(0).cast("long")
     return (
-        info.join(session_rows, "extract_id", "left")
-        .join(event_rows, "extract_id", "left")
-        .join(copies, "extract_id", "left")
-        .join(accepted, "extract_id", "left")
-        .join(touched, "extract_id", "left")
+        checked.join(touched, "extract_id", "left")
         .join(inserted, "extract_id", "left")
         .select(
             "extract_id", "connection_id", project_tag().alias("project"), "extracted_at",
-            F.coalesce("session_rows", zero).alias("session_rows"),
-            F.coalesce("event_rows", zero).alias("event_rows"),
-            F.coalesce("redelivered", F.lit(False)).alias("redelivered"),
-            F.coalesce("accepted", F.lit(False)).alias("accepted"),
+            "session_rows", "event_rows", "redelivered", is_accepted().alias("accepted"),
             F.coalesce("inserted_sessions", zero).alias("inserted_sessions"),
             (F.coalesce("_keys", zero) - F.coalesce("inserted_sessions", zero)).alias(
                 "updated_sessions"),
