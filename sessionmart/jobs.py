@@ -495,6 +495,11 @@ def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.event_name_variants(_t(spark, tables_dir).site_events)
 
 
+def visits_without_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.visits_without_sessions(t.site_events, t.user_sessions)
+
+
 def currency_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.currency_text_variants(t.payments, t.exchange_rates)

@@ -114,6 +114,38 @@ def interval_totals(
             .agg(*[F.sum(n).alias(n) for n in names]).select("_row.*", *names))
 
 
+def running_max(line: DataFrame, keys: Sequence[str], at: str, value: Column, name: str,
+                with_current: bool = True, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Adds ``name``: the largest ``value`` so far on the key's time line.
+
+    It is taken over all rows up to the same instant, or, without the current row, over
+    those sorted before it.  As in ``interval_totals``, rows are only sorted within a time
+    bucket, and one row a bucket carries on what came earlier, so a busy key is spread
+    over as many tasks as it has buckets.
+    """
+    line = line.withColumn(_BUCKET, time_bucket(at, bucket_seconds)).withColumn("_value", value)
+    bucket = [*keys, _BUCKET]
+    within = Window.partitionBy(*bucket).orderBy(at)
+    within = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if with_current
+              else within.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = line.groupBy(*bucket).agg(F.max("_value").alias("_most")).select(
+        *bucket, F.max("_most").over(earlier).alias("_before"))
+    return (line.withColumn("_within", F.max("_value").over(within)).join(before, bucket)
+            .withColumn(name, F.greatest("_within", "_before")).drop(_BUCKET, "_value", "_within", "_before"))
+
+
+def points_outside(intervals: DataFrame, points: DataFrame, keys: Sequence[str], start: str, end: str, at: str) -> DataFrame:
+    """The rows of ``points`` that lie in no interval of equal ``keys``, bounds inclusive.
+
+    A point lies in one exactly when, of the intervals that have started by then, the
+    latest end is not before it.  So no interval meets its points."""
+    starts = intervals.select(*keys, F.col(start).alias(at), F.col(end).alias("_end"))
+    line = points.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    return running_max(line, keys, at, F.col("_end"), "_latest_end").where(
+        F.col("_is_point") & (F.col("_latest_end").isNull() | (F.col("_latest_end") < F.col(at)))).select(*points.columns)
+
+
 def interval_self_overlaps(
     intervals: DataFrame,
     keys: Sequence[str],

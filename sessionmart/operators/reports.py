@@ -13,7 +13,13 @@ from .. import schemas as S
 from ..functions.dates import calendar_date, full_hour, whole_epoch_seconds
 from ..functions.money import exact_sum
 from .extracts import project_tag
-from .interval_join import DEFAULT_BUCKET_SECONDS, interval_join, interval_self_overlaps
+from .interval_join import (
+    DEFAULT_BUCKET_SECONDS,
+    interval_join,
+    interval_self_overlaps,
+    points_outside,
+    running_max,
+)
 from .marts import (
     successful_transactions,
     sum_of_transactions_in_session,
@@ -259,3 +265,25 @@ def session_load_lag(
             F.max(lag).alias("max_lag_seconds"),
         )
     )
+
+
+# The longest pause within one visit.
+VISIT_PAUSE_MINUTES = 30
+
+
+def visits_without_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Visits that no stored session covers: a user's events outside all sessions, with
+    no pause of over ``VISIT_PAUSE_MINUTES`` between them.  ``known_user`` tells whether
+    the user has any session in the project at all."""
+    user = S.USER_KEY
+    alone = points_outside(sessions, events.select(*user, "page_id", "created_at"), user,
+                           "created_at", "last_activity_at", "created_at")
+    at, last = F.col("created_at"), F.col("_last")
+    pause = F.expr(f"INTERVAL {VISIT_PAUSE_MINUTES} MINUTES")
+    timed = running_max(alone, user, "created_at", at, "_last", with_current=False)
+    begun = F.when(last.isNull() | (at > last + pause), at)
+    visits = running_max(timed, user, "created_at", begun, "started_at").groupBy(*user, "started_at").agg(
+        F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        F.count_distinct("page_id").alias("pages"))
+    known = sessions.select(*user).distinct().withColumn("known_user", F.lit(True))
+    return visits.join(known, user, "left").withColumn("known_user", F.coalesce("known_user", F.lit(False)))

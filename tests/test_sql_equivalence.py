@@ -24,7 +24,8 @@ def test_job_matches_sql(spark, mid_dir, name):
                                   "extract_quarantine", "load_batch_audit",
                                   "incremental_session_load", "incremental_event_load",
                                   "streaming_event_counts",
-                                  "rejected_payloads", "parse_weather"])
+                                  "rejected_payloads", "parse_weather",
+                                  "hourly_weather_run", "source_backfill", "visits_without_sessions"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, odd_dir, expected_sql(name))
