@@ -500,6 +500,11 @@ def visits_without_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.visits_without_sessions(t.site_events, t.user_sessions)
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.page_transitions(t.user_sessions, t.site_events, t.site_pages)
+
+
 def currency_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.currency_text_variants(t.payments, t.exchange_rates)

@@ -287,3 +287,27 @@ def visits_without_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame
         F.count_distinct("page_id").alias("pages"))
     known = sessions.select(*user).distinct().withColumn("known_user", F.lit(True))
     return visits.join(known, user, "left").withColumn("known_user", F.coalesce("known_user", F.lit(False)))
+
+
+def page_transitions(sessions: DataFrame, events: DataFrame, pages: DataFrame) -> DataFrame:
+    """How often a view of one page is directly followed by a view of another within a
+    session.  Consecutive events on one page are a single view.  ``share`` is taken of all
+    views of the first page, so what its shares lack to 1 is how often it ends a session."""
+    visited = interval_join(
+        sessions.select(*S.SESSION_KEY, F.col("created_at").alias("_start"), F.col("last_activity_at").alias("_end")),
+        events.select(*S.USER_KEY, F.col("id").alias("event_id"), F.col("created_at").alias("event_at"), "page_id"),
+        S.USER_KEY, "_start", "_end", "event_at")
+    in_order = Window.partitionBy(*S.SESSION_KEY).orderBy("event_at", "event_id")
+    views = visited.withColumn("_previous", F.lag("page_id").over(in_order)).where(
+        F.col("_previous").isNull() | (F.col("_previous") != F.col("page_id")))
+    step = ["project", "from_page_id", "to_page_id"]
+    steps = views.withColumn("from_page_id", F.col("page_id")).withColumn("to_page_id", F.lead("page_id").over(in_order))
+    counted = steps.groupBy(*S.SESSION_KEY, *step[1:]).agg(F.count(F.lit(1)).alias("steps")).groupBy(*step).agg(
+        F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("sessions"))
+    # One row for each pair of pages by now; the views that end a session have no second page.
+    views_of_page = F.sum("steps").over(Window.partitionBy("project", "from_page_id"))
+    shares = counted.withColumn("share", F.col("steps") / views_of_page).where("to_page_id is not null")
+    for end in ("from", "to"):
+        shares = shares.join(pages.select(F.col("id").alias(f"{end}_page_id"), F.col("name").alias(f"{end}_page_name")),
+                             f"{end}_page_id", "left")
+    return shares.select(*step, "from_page_name", "to_page_name", "steps", "sessions", "share")
