@@ -387,6 +387,10 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_daily_summary(_t(spark, tables_dir).weather_payloads)
 
 
+def weather_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_hourly_series(_t(spark, tables_dir).weather_payloads)
+
+
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A day's temperature history (fetched before the next midnight) with the
     readings of that day that arrived later appended, duplicates kept."""
