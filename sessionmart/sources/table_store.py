@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from ..operators.extracts import project_tag
 
 USER_BUCKET = "user_bucket"
+# Loads write these tables again and again; they take less space so than with Spark's default.
+COMPRESSION = "zstd"
 # Hash buckets per project.  Each bucket is one partition folder and the unit
 # an upsert rewrites, so size it to the table: about one bucket per few
 # hundred MB of a project's rows (thousands on a large cluster).
@@ -111,7 +113,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     must not be read from ``path`` itself.  Rows are written as they come:
     data read from a clustered staging folder keeps its few files per folder."""
     (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(*partition_by).parquet(path))
 
 

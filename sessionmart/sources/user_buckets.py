@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .table_store import TAG_FOLDER, USER_BUCKET, clustered_for_write, replace_partitions, tag_folder, user_bucket
+from .table_store import COMPRESSION, TAG_FOLDER, USER_BUCKET, clustered_for_write, replace_partitions, tag_folder, user_bucket
 
 #: A project's folder and the number of a bucket in it.
 Bucket = tuple[str, int]
@@ -61,19 +61,25 @@ class UserTable:
         replace_partitions(clustered_for_write(kept.unionByName(empty, allowMissingColumns=True), FOLDERS, spread),
                            self.path, FOLDERS)
 
+    def copy(self, source: UserTable, buckets: Iterable[Bucket]) -> None:
+        """Let the given buckets hold what they hold in ``source``, a table of the same layout.
+        Its files lie in their buckets already, so no row is shuffled."""
+        replace_partitions(source._stored(buckets), self.path, FOLDERS)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their buckets."""
         kept = self.dealt(rows).withColumn(_HELD, F.lit(True))
-        clustered_for_write(kept, FOLDERS).write.mode("append").partitionBy(*FOLDERS).parquet(self.path)
+        clustered_for_write(kept, FOLDERS).write.mode("append").option("compression", COMPRESSION).partitionBy(*FOLDERS).parquet(self.path)
 
     def read(self, buckets: Iterable[Bucket] | None = None) -> DataFrame:
         """The rows of the given buckets (all), without the folder columns."""
+        return self._stored(buckets).where(_HELD).drop(_HELD, *FOLDERS)
+
+    def _stored(self, buckets: Iterable[Bucket] | None) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(T.StructType([
                 *self.schema.fields, T.StructField(_HELD, T.BooleanType()),
                 T.StructField(TAG_FOLDER, T.StringType()), T.StructField(USER_BUCKET, T.IntegerType())]))
         rows = reader.parquet(self.path)
-        if buckets is not None:
-            rows = rows.where(within(buckets))
-        return rows.where(_HELD).drop(_HELD, *FOLDERS)
+        return rows if buckets is None else rows.where(within(buckets))

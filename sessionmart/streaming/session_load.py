@@ -137,7 +137,7 @@ def seed(
         before, staged = _sources_of(spark, wh, name, buckets)
         folders = before.buckets_of(rows) or {("_", 0)}
         before.replace(rows.select(*TABLE_SCHEMAS[name].names), folders)
-        stored_table(spark, wh, name, buckets).replace(before.read(), folders)
+        stored_table(spark, wh, name, buckets).copy(before, folders)
         staged.replace(spark.createDataFrame([], staged.schema), {("_", 0)})
 
     together(spark, lambda: write(SESSIONS_TABLE, sessions), lambda: write(EVENTS_TABLE, events))
