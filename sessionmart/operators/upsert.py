@@ -32,11 +32,17 @@ def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str],
         *[F.col(c) if c in key else F.col(f"best.value_{c}").alias(c) for c in columns])
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Upsert staged rows into a table; returns ``columns``.
+def kept_and_winners(target: DataFrame, batch: DataFrame, key: Sequence[str],
+                     columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that an upsert leaves as they are, and the staged rows that it brings in.
     The batch is reduced to its winners first, so the table is neither sorted
     nor aggregated: its rows with a changed key are left out."""
     winners = latest_per_key(batch, key, columns)
     kept = target.select(*columns).join(winners.select(*key), [*key], "left_anti").select(*columns)
-    return kept.union(winners)
+    return kept, winners
+
 
+def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Upsert staged rows into a table; returns ``columns``."""
+    kept, winners = kept_and_winners(target, batch, key, columns)
+    return kept.union(winners)

@@ -59,7 +59,7 @@ WRITE_SPREAD = 8
 
 
 def clustered_for_write(
-    df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = (),
+    df: DataFrame, partition_by: Sequence[str | Column], spread_by: Sequence[str] = (),
     spread: int = WRITE_SPREAD,
 ) -> DataFrame:
     """Rows clustered by the output partition columns, so a folder gets one
@@ -67,7 +67,7 @@ def clustered_for_write(
     row key), a salt from the key splits each folder over up to ``spread``
     tasks, so a heavy folder (a hot user's bucket) is not written by one
     task; no sampling pass is needed, unlike range partitioning."""
-    cols = [F.col(c) for c in partition_by]
+    cols = list(partition_by)
     if spread_by:
         cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(spread)))
     return df.repartition(*cols)

@@ -50,16 +50,20 @@ class UserTable:
         """The buckets that hold the users of ``rows``; there are no more than the table has folders."""
         return {tuple(row) for row in self.dealt(rows.select("project", "user_id")).select(*FOLDERS).distinct().collect()}
 
-    def replace(self, rows: DataFrame, buckets: Iterable[Bucket]) -> None:
-        """Let the given buckets hold those of ``rows`` that belong there, and nothing else."""
+    def replace(self, rows: DataFrame, buckets: Iterable[Bucket], as_they_lie: DataFrame | None = None) -> None:
+        """Let the given buckets hold those of ``rows`` that belong there, and nothing else.
+        ``as_they_lie`` are further rows of these buckets, read from a table of the same layout: they
+        are written by the tasks that have them, without another shuffle."""
         buckets = sorted(buckets)
         if not buckets:
             return
         empty = self.spark.createDataFrame(buckets, f"{TAG_FOLDER} string, {USER_BUCKET} int")
-        kept = self.dealt(rows).where(within(buckets)).withColumn(_HELD, F.lit(True))
+        kept = self.dealt(rows).where(within(buckets)).select(*rows.columns)
         spread = [c for c in ("user_id", "id", "created_at") if c in rows.columns]
-        replace_partitions(clustered_for_write(kept.unionByName(empty, allowMissingColumns=True), FOLDERS, spread),
-                           self.path, FOLDERS)
+        stored = self._clustered(kept, spread)
+        if as_they_lie is not None:
+            stored = stored.unionByName(self._in_folders(as_they_lie))
+        replace_partitions(stored.unionByName(empty, allowMissingColumns=True), self.path, FOLDERS)
 
     def copy(self, source: UserTable, buckets: Iterable[Bucket]) -> None:
         """Let the given buckets hold what they hold in ``source``, a table of the same layout.
@@ -68,13 +72,20 @@ class UserTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their buckets."""
-        kept = self.dealt(rows).withColumn(_HELD, F.lit(True))
-        clustered_for_write(kept, FOLDERS).write.mode("append").option("compression", COMPRESSION).partitionBy(*FOLDERS).parquet(self.path)
+        self._clustered(rows).write.mode("append").option("compression", COMPRESSION).partitionBy(*FOLDERS).parquet(self.path)
 
     def read(self, buckets: Iterable[Bucket] | None = None) -> DataFrame:
         """The rows of the given buckets (all), without the folder columns."""
         return self._stored(buckets).where(_HELD).drop(_HELD, *FOLDERS)
 
+    def _clustered(self, rows: DataFrame, spread_by: Iterable[str] = ()) -> DataFrame:
+        """Rows in the tasks that write their buckets.  What follows from a row's own columns is
+        added after the shuffle, which so moves nothing but the rows."""
+        return self._in_folders(clustered_for_write(rows, [tag_folder(), user_bucket(self.buckets)], list(spread_by)))
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        return self.dealt(rows).withColumn(_HELD, F.lit(True))
+
     def _stored(self, buckets: Iterable[Bucket] | None) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import extracts, quality
 from ..operators.interval_join import DEFAULT_BUCKET_SECONDS
-from ..operators.upsert import VERSION_COLUMNS, upsert
+from ..operators.upsert import VERSION_COLUMNS, kept_and_winners
 from ..plans import mart_upkeep
 from ..runtime import together
 from ..sources import fs, table_store
@@ -152,8 +152,8 @@ def apply_staged(spark: SparkSession, wh: Warehouse, name: str, typed: DataFrame
     staged.append(typed.select(*staged.schema.names))
     touched = before.buckets_of(typed)
     accepted = staged.read(touched).join(refused_batches(spark, wh), "extract_id", "left_anti")
-    stored_table(spark, wh, name, buckets).replace(
-        upsert(before.read(touched), accepted, TABLE_KEYS[name], TABLE_SCHEMAS[name].names), touched)
+    kept, winners = kept_and_winners(before.read(touched), accepted, TABLE_KEYS[name], TABLE_SCHEMAS[name].names)
+    stored_table(spark, wh, name, buckets).replace(winners, touched, as_they_lie=kept)
     return touched
 
 
