@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import likely_in, stored
+from .tables import in_small_batches, likely_in, stored
 from .words import window_hashes, word_hashes
 
 #: Words in a seed, and seeds from which one is chosen.
@@ -210,8 +210,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
     words, share nothing.  Rows repeated under one ``doc_id`` count as one document.
     """
     columns = "doc_id long, seed long, pair long, at int, words binary"
-    sampled = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sample, columns)
+    sampled = in_small_batches(docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInArrow(_sample, columns)
     firsts = sampled.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")).where(
         "other_id < last_id").drop("last_id")
     firsts = stored(firsts, "first-documents")

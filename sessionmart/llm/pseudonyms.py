@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from .tables import in_small_batches
+
 ROUNDS = 8
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -183,4 +185,4 @@ def pseudonymized(docs: DataFrame, key: bytes, count: str | None = None) -> Data
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = StructType([*docs.schema.fields, *([StructField(count, IntegerType())] if count else [])])
-    return docs.mapInArrow(run, schema)
+    return in_small_batches(docs).mapInArrow(run, schema)

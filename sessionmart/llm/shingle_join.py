@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .graph import components
-from .tables import likely_in, split_likely, stored
+from .tables import in_small_batches, likely_in, split_likely, stored
 from .words import mix, shingle_set
 
 #: Highest probability that a pair at the threshold shares no band.
@@ -209,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     rows = band_rows(percent)
-    sketches = stored(docs.mapInArrow(
+    sketches = stored(in_small_batches(docs).mapInArrow(
         _sketcher(shingle, rows), "doc_id long, key long, n_shingles long, node long, bands array<long>"), "sketches")
     classes = stored(sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.any_value("bands").alias("bands"),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import in_small_batches, stored
 
 #: Documents of a language that must hold a term for it to count.
 LEAST_DOCUMENTS = 30
@@ -81,7 +81,7 @@ def term_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in GROUP],
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(_count_terms, "lang string, source string, term binary, n long, docs long")
+    counts = stored(in_small_batches(texts).mapInArrow(_count_terms, "lang string, source string, term binary, n long, docs long")
                     .groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
     by_term = Window.partitionBy("lang", "term")
     index = (counts.where("term <> X''")

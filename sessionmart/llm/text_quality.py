@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import in_small_batches, stored
 from .words import encoded
 
 #: Different words a task holds before it passes its counts on.
@@ -122,7 +122,7 @@ def language_references(docs: DataFrame) -> list[tuple[dict[bytes, float], np.nd
     What comes to the driver is bounded: at most 1 / REFERENCE_SHARE languages
     with 1 / COMMON_SHARE words each.
     """
-    counts = docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(
+    counts = in_small_batches(docs.select("text", F.col("lang").cast("string").alias("lang"))).mapInArrow(
         _count_languages, "lang string, special boolean, name string, n long")
     totals = stored(counts.groupBy("lang", "special", "name").agg(F.sum("n").alias("n")), "language-counts")
     of = lambda name: F.sum(F.when(F.col("name") == name, F.col("n")))
@@ -191,7 +191,7 @@ def prose_verdicts(docs: DataFrame) -> DataFrame:
     ``lang`` only groups the references, so a wrong or missing one does no harm.
     In a corpus without a reference no text is kept.
     """
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         _judge(language_references(docs)),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " base_failed boolean, kept boolean, character_distance double, word_distance double")

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .tables import in_small_batches
+
 Sections = list[tuple[str, int, int]]
 
 #: How the vocabulary's texts are split before pairs are merged.
@@ -111,7 +113,7 @@ def section_tokens(docs: DataFrame, ranks: bytes, sections: Callable[[str], Sect
                 [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), *map(pa.array, columns[1:], types)],
                 ["doc_id", "section", "start", "end", "n_tokens", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         run, "doc_id long, section string, start int, end int, n_tokens int, doc_tokens int")
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import in_small_batches, stored
 from .words import PIECE_BYTES, encoded
 
 #: Labelled documents that the terms are learned from, at most.
@@ -96,7 +96,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
     The table has a fixed size (64^3), whatever the corpus.
     """
-    rows = docs.select("text").mapInArrow(_count_trigrams, "trigram long, n long").groupBy("trigram").agg(F.sum("n"))
+    rows = in_small_batches(docs.select("text")).mapInArrow(_count_trigrams, "trigram long, n long").groupBy("trigram").agg(F.sum("n"))
     counts = np.zeros(_SYMBOLS ** 3)
     for trigram, n in rows.collect():
         counts[trigram] = n
@@ -215,11 +215,11 @@ def learn_terms(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: int
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).withColumn(
         "hash", F.xxhash64("text")).dropDuplicates(["hash"]).select("toxic", "text"), "labelled-texts")
     terms = "toxic int, terms array<string>"
-    counts = texts.mapInArrow(_term_reader(model), terms).select("toxic", F.explode("terms").alias("term")).groupBy(
+    counts = in_small_batches(texts).mapInArrow(_term_reader(model), terms).select("toxic", F.explode("terms").alias("term")).groupBy(
         "term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
     useful = {r.term: (r.bad, r.clean) for r in counts.where(
         (F.col("bad") >= LEAST_SUPPORT) & (F.col("bad") >= PURITY * F.col("clean"))).collect()}
-    toxic = [set(r.terms) for r in texts.where("toxic = 1").mapInArrow(
+    toxic = [set(r.terms) for r in in_small_batches(texts.where("toxic = 1")).mapInArrow(
         _term_reader(model, frozenset(useful)), terms).toLocalIterator()]
     return choose_terms(toxic, useful)
 
@@ -287,7 +287,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), score(batch.column("text"))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -301,4 +301,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
         for batch in batches:
             yield batch.filter(pc.less(score(batch.column(place)), threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
