@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.likely_rows import likely_in, split_likely
 from ..runtime import new_work_dir
 
-#: Rows of 64 bits in the filter of ``likely_in``; its size does not depend on the data.
-FILTER_ROWS = 1 << 17
+__all__ = ["bound", "in_small_batches", "likely_in", "split_likely", "stored"]
+
 #: Bytes of a batch that Spark hands to Python.
 BATCH_BYTES = 1 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,30 +46,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
-
-
-def split_likely(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS,
-                 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose ``column`` has surely no value of ``ids``, and the others.
-
-    A bit table of fixed size is broadcast and tested against each row, so that
-    only the others have to be shuffled in an exact join.  The more ids there
-    are, the more rows are among the others without need.
-    """
-    def place(name: str) -> tuple[Column, Column]:
-        hashed = F.xxhash64(name)
-        return F.pmod(hashed, F.lit(rows)).alias("place"), F.pmod(F.shiftright(hashed, 20), F.lit(64)).cast("int").alias("bit")
-
-    bits = ids.select(*place(column)).groupBy("place").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits"))
-    # Columns are numbered meanwhile, so that no name of ``docs`` clashes.
-    numbered = docs.toDF(*map(str, range(len(docs.columns))))
-    tested = numbered.select("*", *place(str(docs.columns.index(column)))).join(F.broadcast(bits), "place", "left")
-    is_set = "(shiftrightunsigned(bits, bit) & 1) = 1"
-    return tuple(tested.where(those).select(*numbered.columns).toDF(*docs.columns)
-                 for those in (f"coalesce(not {is_set}, true)", is_set))
-
-
-def likely_in(docs: DataFrame, ids: DataFrame, column: str = "doc_id", rows: int = FILTER_ROWS) -> DataFrame:
-    """The rows of ``docs`` whose ``column`` may have a value of ``ids``."""
-    return split_likely(docs, ids, column, rows)[1]

@@ -20,7 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .likely_rows import split_likely
+
 VERSION_COLUMNS = ("extracted_at", "extract_id", "line_no")
+#: Size of the filter for changed keys: 15 million keys still spare four of five stored rows the shuffle.
+CHANGED_KEYS_ROWS = 1 << 20
 
 
 def latest_per_key(batch: DataFrame, key: Sequence[str], columns: Sequence[str],
@@ -36,9 +40,14 @@ def kept_and_winners(target: DataFrame, batch: DataFrame, key: Sequence[str],
                      columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of a table that an upsert leaves as they are, and the staged rows that it brings in.
     The batch is reduced to its winners first, so the table is neither sorted
-    nor aggregated: its rows with a changed key are left out."""
+    nor aggregated: its rows with a changed key are left out.  Only rows that
+    may have one are shuffled to find these."""
     winners = latest_per_key(batch, key, columns)
-    kept = target.select(*columns).join(winners.select(*key), [*key], "left_anti").select(*columns)
+    changed = winners.select(*key)
+    untouched, others = split_likely(target.select(*columns), changed, key, CHANGED_KEYS_ROWS)
+    # An anti join would be moved before the filter and shuffle every row again.
+    met = others.join(changed.withColumn("_is_changed", F.lit(True)), [*key], "left")
+    kept = untouched.union(met.where("_is_changed is null").select(*columns))
     return kept, winners
 
 
