@@ -83,13 +83,14 @@ def follow_changes(
     earliest = lambda column: marts.first_per_session_id(keys, first.where(F.col(column).isNotNull()).select(
         *S.USER_KEY, F.col(column).alias("created_at")))
     rebuilt = {
-        "transactions_in_usd": usd,
         "user_sessions_with_events_count": marts.user_sessions_with_events_count(here, events.read(touched), bucket_seconds),
         "sum_of_transactions_in_session": marts.sum_of_transactions_in_session(here, usd, bucket_seconds),
         "first_successful_transaction": earliest("any"),
         "first_successful_transaction_in_usd": earliest("usd"),
     }
-    together(spark, *[partial(table(name).replace, rows, touched) for name, rows in rebuilt.items()])
+    # Converted payments lie in their users' buckets already.
+    together(spark, partial(table("transactions_in_usd").replace, usd.limit(0), touched, as_they_lie=usd),
+             *[partial(table(name).replace, rows, touched) for name, rows in rebuilt.items()])
     table("session_analytics").replace(marts.session_analytics_from(*[table(name).read(touched) for name in (
         "sum_of_transactions_in_session", "first_successful_transaction", "first_successful_transaction_in_usd")]), touched)
     spark.createDataFrame([(*bucket, text) for bucket, text in prints.items()],

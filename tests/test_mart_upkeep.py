@@ -105,3 +105,17 @@ def test_a_run_that_broke_off_is_repeated(warehouse, monkeypatch):
         warehouse.follow()
     monkeypatch.undo()
     assert len(warehouse.follow()) == 1
+
+
+def test_converted_payments_are_stored_by_the_tasks_that_read_them(warehouse, monkeypatch):
+    in_place, replace = [], UserTable.replace
+
+    def watched(self, rows, buckets, as_they_lie=None):
+        if as_they_lie is not None:
+            in_place.append(self.path.rsplit("/", 1)[-1])
+        replace(self, rows, buckets, as_they_lie)
+
+    monkeypatch.setattr(UserTable, "replace", watched)
+    warehouse.payments[7] = (*warehouse.payments[7][:4], Decimal(70), *warehouse.payments[7][5:])
+    assert warehouse.follow()
+    assert in_place == ["transactions_in_usd"]
